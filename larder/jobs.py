@@ -196,3 +196,113 @@ def approx_daily_distinct_counts(spark: SparkSession, root: str) -> DataFrame:
 def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and p90 order value per restaurant."""
     return marts.approx_order_value_quantiles(silver_orders(spark, root))
+
+
+# ---------------------------------------------------------------- reviews
+
+def review_prompts(spark: SparkSession, root: str) -> DataFrame:
+    """Classifier request text per review."""
+    from larder.plans import reviews
+
+    return reviews.review_prompts(read_table(spark, root, "reviews", ["review_id", "review_text"]))
+
+
+def parse_review_answers(spark: SparkSession, root: str) -> DataFrame:
+    """Typed fields of every stored classifier answer."""
+    from larder.plans import reviews
+
+    return reviews.parse_review_answers(read_table(spark, root, "review_answers"))
+
+
+def reviews_without_valid_answer(spark: SparkSession, root: str) -> DataFrame:
+    """Reviews lost from the review fact, with the reason."""
+    from larder.plans import reviews
+
+    use_utc(spark)
+    return reviews.reviews_without_valid_answer(read_table(spark, root, "reviews"), read_table(spark, root, "review_answers"))
+
+
+def review_answer_retry_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Classifier calls and failures per model and answer date."""
+    from larder.plans import reviews
+
+    use_utc(spark)
+    return reviews.review_answer_retry_stats(read_table(spark, root, "review_answers"))
+
+
+def quality_rule_report(spark: SparkSession, root: str) -> DataFrame:
+    """Pass and fail counts of every fact rule."""
+    from larder.plans import reviews
+
+    return reviews.quality_rule_report(
+        bronze(spark, root), read_table(spark, root, "reviews"), read_table(spark, root, "review_answers")
+    )
+
+
+# ---------------------------------------------------------------- monitoring
+
+def profile_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze order profile per source."""
+    from larder.plans import monitor
+
+    return monitor.profile_orders(bronze(spark, root))
+
+
+def order_value_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze rows and amounts per source, status and type."""
+    from larder.plans import monitor
+
+    return monitor.order_value_distribution(bronze(spark, root))
+
+
+def profile_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Review profile per rating value."""
+    from larder.plans import monitor
+
+    use_utc(spark)
+    return monitor.profile_reviews(read_table(spark, root, "reviews"))
+
+
+def latest_flow_events(spark: SparkSession, root: str) -> DataFrame:
+    """Ten newest refresh-log events with planning information."""
+    from larder.plans import monitor
+
+    use_utc(spark)
+    return monitor.latest_flow_events(read_table(spark, root, "flow_event_log"))
+
+
+def flow_status_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh-log progress events per dataset and status."""
+    from larder.plans import monitor
+
+    use_utc(spark)
+    return monitor.flow_status_summary(read_table(spark, root, "flow_event_log"))
+
+
+def repeated_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Order ids present more than once in bronze."""
+    from larder.plans import monitor
+
+    return monitor.repeated_orders(bronze(spark, root))
+
+
+def orphan_order_references(spark: SparkSession, root: str) -> DataFrame:
+    """Valid orders referring to unknown restaurants or customers."""
+    from larder.plans import monitor
+
+    return monitor.orphan_order_references(
+        silver_orders(spark, root), read_table(spark, root, "restaurants"), read_table(spark, root, "customers")
+    )
+
+
+def late_message_report(spark: SparkSession, root: str) -> DataFrame:
+    """Late live order messages per order date."""
+    from larder.plans import monitor
+
+    use_utc(spark)
+    return monitor.late_message_report(read_table(spark, root, "order_messages", ["value", "timestamp"]))
+
+
+def nest_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Order documents rebuilt from valid order lines."""
+    return marts.nest_order_lines(silver_order_items(spark, root))

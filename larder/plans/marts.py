@@ -386,3 +386,29 @@ def approx_order_value_quantiles(fact_orders: DataFrame, accuracy: int = 10000)
         F.percentile_approx("total_amount", 0.5, accuracy).cast(MONEY).alias("median_value"),
         F.percentile_approx("total_amount", 0.9, accuracy).cast(MONEY).alias("p90_value"),
     )
+
+
+def nest_order_lines(fact_order_items: DataFrame) -> DataFrame:
+    """Order documents rebuilt from valid lines: sorted line array, count and total.
+
+    Lines are sorted by the whole struct (nulls first), so the document does
+    not depend on the order rows arrive in; repeated lines stay repeated.
+    """
+    line = F.struct(
+        "item_id",
+        F.col("item_name").alias("name"),
+        F.col("item_category").alias("category"),
+        "quantity",
+        "unit_price",
+        "subtotal",
+    )
+    return fact_order_items.groupBy("order_id").agg(
+        F.sort_array(F.collect_list(line)).alias("lines"),
+        F.count(F.lit(1)).alias("line_count"),
+        money_sum(F.col("subtotal")).alias("total_amount"),
+    )
+
+
+def explode_order_lines(documents: DataFrame) -> DataFrame:
+    """Inverse of :func:`nest_order_lines`: one row per line of each document."""
+    return documents.select("order_id", F.inline("lines"))
