@@ -306,3 +306,100 @@ def late_message_report(spark: SparkSession, root: str) -> DataFrame:
 def nest_order_lines(spark: SparkSession, root: str) -> DataFrame:
     """Order documents rebuilt from valid order lines."""
     return marts.nest_order_lines(silver_order_items(spark, root))
+
+
+# ---------------------------------------------------------------- landing and files
+
+def land_source_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Land the five extracts in bronze and report rows per table."""
+    from larder.plans import landing
+    from larder.session import work_path
+
+    use_utc(spark)
+    return landing.land_source_snapshots(spark, root, work_path(spark, "bronze", fresh=True))
+
+
+def export_orders_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Write the conformed history as CSV and return it read back as text."""
+    from larder.plans import landing
+    from larder.session import work_path
+
+    use_utc(spark)
+    path = work_path(spark, "exports", "orders_csv", fresh=True)
+    landing.export_orders_csv(ingest.conform_order_history(read_table(spark, root, "historical_orders")), path)
+    return landing.read_back_sorted(spark, path, "order_timestamp", "order_id")
+
+
+def export_reviews_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Write the reviews as CSV and return them read back as text."""
+    from larder.plans import landing
+    from larder.session import work_path
+
+    use_utc(spark)
+    path = work_path(spark, "exports", "reviews_csv", fresh=True)
+    landing.export_reviews_csv(read_table(spark, root, "reviews"), path)
+    return landing.read_back_sorted(spark, path, "review_timestamp", "review_id")
+
+
+# ---------------------------------------------------------------- dimensions and change data
+
+def _landed(spark: SparkSession, root: str, name: str) -> DataFrame:
+    return ingest.stamp_lineage(read_table(spark, root, name), name)
+
+
+def upsert_dim_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Customer dimension after upserting the landed snapshot."""
+    from larder.plans import dimensions
+    from larder.session import work_path
+
+    use_utc(spark)
+    path = work_path(spark, "silver", "dim_customers", fresh=True)
+    return dimensions.upsert_dimension(spark, _landed(spark, root, "customers"), path, ["customer_id"])
+
+
+def upsert_dim_restaurants(spark: SparkSession, root: str) -> DataFrame:
+    """Restaurant dimension after upserting the landed snapshot."""
+    from larder.plans import dimensions
+    from larder.session import work_path
+
+    use_utc(spark)
+    path = work_path(spark, "silver", "dim_restaurants", fresh=True)
+    return dimensions.upsert_dimension(spark, _landed(spark, root, "restaurants"), path, ["restaurant_id"])
+
+
+def upsert_dim_menu_items(spark: SparkSession, root: str) -> DataFrame:
+    """Menu dimension after upserting each extract in date order, current last."""
+    from larder.plans import dimensions
+
+    return dimensions.menu_dimension(read_table(spark, root, "menu_snapshots"), read_table(spark, root, "menu_items"))
+
+
+def diff_menu_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Inserts, updates and deletes from the last menu extract to the current menu."""
+    from larder.plans import dimensions
+
+    return dimensions.diff_menu(read_table(spark, root, "menu_snapshots"), read_table(spark, root, "menu_items"))
+
+
+def menu_price_history(spark: SparkSession, root: str) -> DataFrame:
+    """Price of each menu item in every extract."""
+    from larder.plans import dimensions
+
+    return dimensions.menu_price_history(read_table(spark, root, "menu_snapshots"), read_table(spark, root, "menu_items"))
+
+
+def apply_customer_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Customers after applying the captured changes."""
+    from larder.plans import dimensions
+
+    return dimensions.apply_customer_changes(
+        read_table(spark, root, "customers"), read_table(spark, root, "customer_change_log")
+    )
+
+
+def merge_customer_change_logs(spark: SparkSession, root: str) -> DataFrame:
+    """The new capture instance completed with the old one's missing rows."""
+    from larder.plans import dimensions
+
+    use_utc(spark)
+    return dimensions.merge_customer_change_logs(read_table(spark, root, "customer_change_log"))
