@@ -403,3 +403,99 @@ def merge_customer_change_logs(spark: SparkSession, root: str) -> DataFrame:
 
     use_utc(spark)
     return dimensions.merge_customer_change_logs(read_table(spark, root, "customer_change_log"))
+
+
+# ---------------------------------------------------------------- streaming
+
+def _stream_base(spark: SparkSession) -> str:
+    from larder.session import work_path
+
+    use_utc(spark)
+    return work_path(spark, "streams", fresh=True)
+
+
+def _run_bronze(spark: SparkSession, root: str, base: str) -> str:
+    from larder.streaming import orders
+    from larder.streaming.runner import stream_glob, topic_records
+
+    orders.land_unseen_history(spark, history(spark, root), f"{base}/history")
+    live = topic_records(spark, files=stream_glob(root, "order_messages"))
+    target = f"{base}/orders"
+    orders.run_bronze_orders(spark, live, f"{base}/history", target, f"{base}/_checkpoints/orders")
+    return target
+
+
+def bronze_orders(spark: SparkSession, root: str) -> DataFrame:
+    """The bronze order table built by the two order streams."""
+    base = _stream_base(spark)
+    return spark.read.parquet(_run_bronze(spark, root, base))
+
+
+def land_unseen_history(spark: SparkSession, root: str) -> DataFrame:
+    """Rows appended to an empty streamed-history folder by a first landing."""
+    from larder.streaming import orders
+
+    base = _stream_base(spark)
+    return orders.land_unseen_history(spark, ingest.conform_order_history(read_table(spark, root, "historical_orders")), f"{base}/history")
+
+
+def stream_fact_orders(spark: SparkSession, root: str) -> DataFrame:
+    """The order fact built incrementally from the bronze order stream."""
+    from larder.streaming import orders
+
+    base = _stream_base(spark)
+    bronze_path = _run_bronze(spark, root, base)
+    orders.run_fact_orders(spark, bronze_path, f"{base}/fact_orders", f"{base}/_checkpoints/fact_orders")
+    return spark.read.parquet(f"{base}/fact_orders")
+
+
+def stream_fact_order_items(spark: SparkSession, root: str) -> DataFrame:
+    """The order-line fact built incrementally from the bronze order stream."""
+    from larder.streaming import orders
+
+    base = _stream_base(spark)
+    bronze_path = _run_bronze(spark, root, base)
+    orders.run_fact_order_items(spark, bronze_path, f"{base}/fact_order_items", f"{base}/_checkpoints/fact_order_items")
+    return spark.read.parquet(f"{base}/fact_order_items")
+
+
+def stream_fact_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """The review fact built incrementally from the review stream."""
+    from larder.streaming import orders
+    from larder.streaming.runner import stream_glob, table_stream
+
+    base = _stream_base(spark)
+    schema = read_table(spark, root, "reviews").schema
+    reviews = table_stream(spark, stream_glob(root, "reviews"), schema)
+    orders.run_fact_reviews(
+        spark, reviews, read_table(spark, root, "review_answers"), f"{base}/fact_reviews", f"{base}/_checkpoints/fact_reviews"
+    )
+    return spark.read.parquet(f"{base}/fact_reviews")
+
+
+def stream_customer_changes(spark: SparkSession, root: str) -> DataFrame:
+    """The customer dimension after streaming the whole change log into it."""
+    from larder.streaming import customers
+    from larder.streaming.runner import stream_glob, table_stream
+
+    base = _stream_base(spark)
+    schema = read_table(spark, root, "customer_change_log").schema
+    changes = table_stream(spark, stream_glob(root, "customer_change_log"), schema)
+    customers.run_customer_changes(
+        spark, read_table(spark, root, "customers"), changes, f"{base}/customer_state", f"{base}/_checkpoints/customers"
+    )
+    return customers.current_dimension(spark, f"{base}/customer_state")
+
+
+def incremental_daily_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Daily sales refreshed as orders arrive: landed history first, then live orders."""
+    from larder.plans import incremental
+    from pyspark.sql import functions as F
+
+    base = _stream_base(spark)
+    b = bronze(spark, root)
+    landed = b.filter(F.col("_source_table") == "historical_orders")
+    live = b.filter(F.col("_source_table").isNull())
+    for arrived in (landed, live):
+        incremental.refresh_daily_sales(spark, facts.fact_orders(arrived), f"{base}/fact_orders", f"{base}/daily_sales")
+    return incremental.read_daily_sales(spark, f"{base}/daily_sales")
