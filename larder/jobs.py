@@ -499,3 +499,31 @@ def incremental_daily_sales(spark: SparkSession, root: str) -> DataFrame:
     for arrived in (landed, live):
         incremental.refresh_daily_sales(spark, facts.fact_orders(arrived), f"{base}/fact_orders", f"{base}/daily_sales")
     return incremental.read_daily_sales(spark, f"{base}/daily_sales")
+
+
+# ---------------------------------------------------------------- text models
+
+def classify_review_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """Train, store and apply the text model for review sentiment."""
+    from larder.plans import textmodels
+    from larder.session import work_path
+
+    fact = silver_reviews(spark, root)
+    model = textmodels.fit_sentiment(fact)
+    model.write().overwrite().save(work_path(spark, "models", "review_sentiment", fresh=True))
+    return textmodels.predict_sentiment(model, read_table(spark, root, "reviews", ["review_id", "review_text"]))
+
+
+def classify_review_issues(spark: SparkSession, root: str) -> DataFrame:
+    """Train, store and apply the text models for the four issue flags."""
+    from larder.plans import textmodels
+    from larder.schemas import ISSUES
+    from larder.session import work_path
+
+    fact = silver_reviews(spark, root)
+    base = work_path(spark, "models", "review_issues", fresh=True)
+    models = {}
+    for issue in ISSUES:
+        models[issue] = textmodels.fit_issue(fact, issue)
+        models[issue].write().overwrite().save(f"{base}/{issue}")
+    return textmodels.predict_issues(models, read_table(spark, root, "reviews", ["review_id", "review_text"]))
