@@ -527,3 +527,11 @@ def classify_review_issues(spark: SparkSession, root: str) -> DataFrame:
         models[issue] = textmodels.fit_issue(fact, issue)
         models[issue].write().overwrite().save(f"{base}/{issue}")
     return textmodels.predict_issues(models, read_table(spark, root, "reviews", ["review_id", "review_text"]))
+
+
+def refresh_all(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh every table from landing to gold; rows per table written."""
+    from larder.plans import refresh
+    from larder.session import work_path
+
+    return refresh.refresh_all(spark, root, work_path(spark, "warehouse", fresh=True))
