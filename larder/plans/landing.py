@@ -104,6 +104,11 @@ def read_order_csv(spark: SparkSession, path: str) -> DataFrame:
 
     Header names are trimmed, every cell is read as text (the text ``None``
     stays text), quoted JSON cells come back whole, and times and totals are
-    parsed as for the conformed history; ``created_at`` is dropped.
+    parsed as for the conformed history; ``created_at`` is dropped. Both the
+    history's export (time column ``timestamp``) and :func:`export_orders_csv`
+    output (``order_timestamp``) are accepted.
     """
-    return conform_order_history(trim_headers(read_csv_text(spark, path)))
+    df = trim_headers(read_csv_text(spark, path))
+    if "timestamp" not in df.columns and "order_timestamp" in df.columns:
+        df = df.withColumnRenamed("order_timestamp", "timestamp")
+    return conform_order_history(df)
