@@ -86,3 +86,37 @@ def quality_rule_report(orders: DataFrame, reviews: DataFrame, answers: DataFram
         .unionByName(rule_report(facts.order_line_candidates(orders), facts.fact_order_item_rules(), "fact_order_items"))
         .unionByName(rule_report(facts.review_candidates(reviews, answers), facts.fact_review_rules(), "fact_reviews"))
     )
+
+
+ANSWER_LOG_SCHEMA = "review_id string, attempt int, answered_at timestamp, model string, analysis_json string"
+
+
+def classify_reviews(prompts: DataFrame, backend, model: str, attempt: int = 1) -> DataFrame:
+    """Send each prompt to a model and return its raw answer per review and attempt.
+
+    ``backend`` takes a pandas Series of prompts and returns a Series of answer
+    texts of the same length; it runs once per Arrow batch inside the tasks, so
+    a client can be created per partition and calls are spread over the
+    cluster. A batch whose call fails yields null answers, which later
+    attempts can retry. Store the result before using it: Spark may evaluate
+    a plan more than once, and each evaluation would call the model again.
+    """
+    import pandas as pd
+
+    def call(batches):
+        for pdf in batches:
+            try:
+                answers = pd.Series(backend(pdf["prompt"])).reset_index(drop=True)
+            except Exception:
+                answers = pd.Series([None] * len(pdf), dtype="object")
+            yield pd.DataFrame(
+                {
+                    "review_id": pdf["review_id"].reset_index(drop=True),
+                    "attempt": attempt,
+                    "answered_at": pd.Timestamp.now(tz="UTC"),
+                    "model": model,
+                    "analysis_json": answers,
+                }
+            )
+
+    return prompts.filter(F.col("prompt").isNotNull()).mapInPandas(call, ANSWER_LOG_SCHEMA)

@@ -70,3 +70,18 @@ def test_text_model_ignores_case_and_blanks(spark):
                                 ("X3", "", 1), ("X4", None, 1)])
     got = {r.review_id: r.predicted_sentiment for r in textmodels.predict_sentiment(model, probe).collect()}
     assert set(got) == {"X1", "X2"} and got["X1"] == got["X2"] == "negative"
+
+
+def test_model_calls_store_one_answer_per_review_and_survive_failures(spark):
+    # The backends below are made up for the test: one echoes a fixed answer, one always fails.
+    revs = review_rows(spark, [("A", "great", 5), ("B", "late", 1), ("C", None, 2)])
+    prompts = reviews.review_prompts(revs)
+    fixed = ANSWER % ("positive", "false")
+    answered = reviews.classify_reviews(prompts, lambda s: s.map(lambda _: fixed), model="stub", attempt=1).collect()
+    assert sorted((r.review_id, r.attempt, r.analysis_json) for r in answered) == [("A", 1, fixed), ("B", 1, fixed)]
+
+    def failing(_):
+        raise RuntimeError("endpoint unavailable")
+
+    failed = reviews.classify_reviews(prompts, failing, model="stub", attempt=2).collect()
+    assert sorted((r.review_id, r.analysis_json) for r in failed) == [("A", None), ("B", None)]
