@@ -1,8 +1,8 @@
 """Landing extracts in bronze, exporting them as CSV and reading CSV exports back.
 
 Landing writes each source table with lineage columns, replacing earlier
-contents; the row count of each write is taken from an ``Observation`` on the
-written DataFrame, so the source is read once. A table that fails to land is
+contents; the row count of each write is taken from the written files' footers,
+so the source is read once. A table that fails to land is
 reported and does not stop the others.
 """
 
@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,11 +32,13 @@ LANDING_REPORT = T.StructType(
 
 
 def land_table(df: DataFrame, name: str, target: str, loaded_at: dt.datetime) -> int:
-    """Write one extract with lineage to ``target``, returning rows written."""
-    obs = Observation(f"land_{name}")
-    stamped = stamp_lineage(df, name, F.lit(loaded_at)).observe(obs, F.count(F.lit(1)).alias("rows"))
-    write_table(stamped, target)
-    return int(obs.get["rows"])
+    """Write one extract with lineage to ``target``, returning rows written.
+
+    The count comes from the written files' Parquet footers, so the source
+    (which may be a remote database) is read once, by the write.
+    """
+    write_table(stamp_lineage(df, name, F.lit(loaded_at)), target)
+    return df.sparkSession.read.parquet(target).count()
 
 
 def land_source_snapshots(
