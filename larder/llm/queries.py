@@ -11,6 +11,14 @@ from pyspark.sql import functions as F
 
 from larder.llm import quality
 from larder.llm.bpe import ByteBpe, rank_file
+from larder.llm.cosine import near_vectors
+from larder.llm.ctw import scored
+from larder.llm.jaccard import near_documents
+from larder.llm.lines import without_repeated_lines
+from larder.llm.mixing import mixed
+from larder.llm.passages import repeated_passages
+from larder.llm.topk import quantized, top_k
+from larder.llm.webpages import main_text
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -41,3 +49,46 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(bpe.decode(F.col("ids")), 256).alias("decoded_sha256"),
     )
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and components of all vectors whose cosine is at least 0.9."""
+    return near_vectors(_table(spark, folder, "embeddings").select("vec_id", F.col("embedding").alias("vector")))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Five highest inner products of every fiftieth vector with all others, in steps of 1/256."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", quantized(F.col("embedding")).alias("vector"))
+    return top_k(vectors, F.col("vec_id") % 50 == 0, k=5)
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Class and number of links of every document, by five-word n-grams at a similarity of 0.8."""
+    return near_documents(_table(spark, folder, "documents"))
+
+
+def document_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier one, and how many went."""
+    return without_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents as the source mixture takes them: each at least once, none of a source over twice as often."""
+    return mixed(_table(spark, folder, "documents"), most_repeats=2.0).select("doc_id", "source", "epoch", "block", "weight")
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document by a context tree and by word counts; fold 1 is held out."""
+    held_out = _fold(F.col("doc_id")) == 1
+    documents = _table(spark, folder, "documents").select("doc_id", "text", held_out.alias("held_out"), (~held_out).alias("training"))
+    return scored(documents).drop("training")
+
+
+def copied_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of every document that repeat an earlier place of the corpus."""
+    return repeated_passages(_table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page and its length in characters."""
+    return main_text(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
