@@ -10,21 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from larder.functions.jsontext import whole_json
 from larder.schemas import CLASSIFIER_ANSWER, ISSUES, SENTIMENTS
 
 
-def is_bare_json_object(text: Column) -> Column:
-    """True when the text is one complete JSON object and nothing else."""
-    parsed = F.try_parse_json(text)
-    whole = F.rtrim(text).endswith("}")
-    return F.coalesce(
-        F.schema_of_variant(parsed).startswith("OBJECT") & whole, F.lit(False)
-    )
-
-
 def parse_answer(text: Column) -> Column:
     """The answer as a struct of text fields; all null unless a bare object."""
-    return F.when(is_bare_json_object(text), F.from_json(text, CLASSIFIER_ANSWER))
+    return whole_json(text, CLASSIFIER_ANSWER)
 
 
 def text_flag(text: Column) -> Column:

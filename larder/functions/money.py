@@ -1,8 +1,8 @@
 """Money and mean helpers that keep amounts exact.
 
 Amounts are held as ``decimal(10,2)`` per row and ``decimal(18,2)`` for sums.
-Means are computed as an exact decimal quotient and then rounded half-up once,
-avoiding the double rounding of a decimal ``avg``.
+Means are computed from whole cents and rounded half-up once, avoiding the double
+rounding of a decimal ``avg``.
 """
 
 from __future__ import annotations
@@ -23,14 +23,20 @@ def money_sum(value: Column) -> Column:
     return F.sum(value.cast(BIG_MONEY)).cast(BIG_MONEY)
 
 
-def half_up_mean(value: Column, places: int = 2) -> Column:
-    """Mean of non-null values, exact quotient rounded half-up to ``places``.
+def half_up_ratio(total: Column, count: Column) -> Column:
+    """An amount with two places divided by a count, rounded half-up once to two places.
 
-    Integers and decimals are both summed as decimals so that the quotient is
-    exact to 20 places before the single rounding step.
+    Works on whole cents; a count of zero gives null.
     """
-    total = F.sum(value.cast("decimal(38,2)"))
-    return F.round(total / F.count(value), places)
+    cents = (total.cast("decimal(18,2)") * 100).cast("long")
+    size = F.nullif(count.cast("long"), F.lit(0).cast("long"))
+    rounded = F.call_function("div", 2 * F.abs(cents) + size, 2 * size) * F.signum(cents).cast("long")
+    return (rounded.cast("decimal(18,0)") / 100).cast("decimal(18,2)")
+
+
+def half_up_mean(value: Column) -> Column:
+    """Mean of non-null values with at most two places, rounded half-up once to two places."""
+    return half_up_ratio(F.sum(value.cast("decimal(18,2)")), F.count(value))
 
 
 def mean_money(value: Column) -> Column:

@@ -22,20 +22,22 @@ def favorite(
     weight: Column | None = None,
     choice_alias: str | None = None,
     weight_alias: str = "weight",
+    keep_unnamed: bool = False,
 ) -> DataFrame:
     """Per ``key``, the ``choice`` with the largest total ``weight``.
 
     ``weight`` defaults to one per row. Ties go to the smallest choice in
-    binary order; null keys and null choices are ignored.
+    binary order; null keys are ignored. Null choices are ignored too, unless
+    ``keep_unnamed``: then a key with no other choice gets a row with null.
     """
     w = weight if weight is not None else F.lit(1)
     totals = (
-        df.filter(F.col(key).isNotNull() & F.col(choice).isNotNull())
+        df.filter(F.col(key).isNotNull() & (F.col(choice).isNotNull() | F.lit(keep_unnamed)))
         .groupBy(key, choice)
         .agg(F.sum(w).cast("long").alias("__w"))
     )
     best = totals.groupBy(key).agg(
-        F.min(F.struct((-F.col("__w")).alias("neg"), F.col(choice).alias("c"))).alias("__best")
+        F.min(F.struct(F.col(choice).isNull().alias("unnamed"), (-F.col("__w")).alias("neg"), F.col(choice).alias("c"))).alias("__best")
     )
     return best.select(
         key,

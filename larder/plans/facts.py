@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.answers import answer_columns, parse_answer
+from larder.functions.jsontext import whole_json
 from larder.functions.money import to_money
 from larder.functions.timeparse import calendar_fields
 from larder.operators.quality import enforce
@@ -23,39 +24,10 @@ ORDER_STATUSES = ["completed", "pending", "ready", "delivered", "preparing", "co
 # Payment methods accepted by the order rules.
 PAYMENT_METHODS = ["cash", "card", "wallet"]
 
-FACT_ORDER_COLUMNS = [
-    "order_id",
-    "order_timestamp",
-    "order_date",
-    "order_hour",
-    "day_of_week",
-    "is_weekend",
-    "restaurant_id",
-    "customer_id",
-    "order_type",
-    "item_count",
-    "total_amount",
-    "payment_method",
-    "order_status",
-]
-
-FACT_ORDER_ITEM_COLUMNS = [
-    "order_id",
-    "item_id",
-    "restaurant_id",
-    "order_timestamp",
-    "order_date",
-    "item_name",
-    "item_category",
-    "quantity",
-    "unit_price",
-    "subtotal",
-]
-
 
 def parse_lines(items: Column) -> Column:
     """``items`` JSON text to an array of lines; null unless it is a JSON array."""
-    return F.when(F.ltrim(items).startswith("["), F.from_json(items, ORDER_LINES))
+    return whole_json(items, ORDER_LINES)
 
 
 def fact_order_rules() -> dict[str, Column]:
@@ -101,7 +73,9 @@ def order_candidates(orders: DataFrame) -> DataFrame:
     """
     lines = parse_lines(F.col("items"))
     cal = calendar_fields(F.col("order_timestamp"))
-    return orders.select(
+    # The generator keeps the rules above it, so the lines are parsed once per row.
+    counted = orders.withColumn("item_count", F.explode(F.array(F.size(lines))))
+    return counted.select(
         "order_id",
         "order_timestamp",
         cal["order_date"].alias("order_date"),
@@ -111,7 +85,7 @@ def order_candidates(orders: DataFrame) -> DataFrame:
         "restaurant_id",
         "customer_id",
         "order_type",
-        F.when(lines.isNotNull(), F.size(lines)).cast("int").alias("item_count"),
+        "item_count",
         F.col("total_amount").cast("decimal(10,2)").alias("total_amount"),
         "payment_method",
         "order_status",

@@ -2,8 +2,7 @@
 
 New fact rows are appended to the order fact, stored partitioned by
 ``order_date``. Only the touched dates are recomputed: the fact is read back
-through a semi-join with those dates, which prunes the scan to their
-partitions, and the daily table is rewritten with dynamic partition overwrite,
+for the list of those dates, which prunes the scan to their partitions, and the daily table is rewritten with dynamic partition overwrite,
 so every other date's partition is left as it is. Late orders for old dates
 simply touch those dates again.
 """
@@ -27,8 +26,9 @@ def refresh_daily_sales(spark: SparkSession, new_rows: DataFrame, fact_path: str
     shared_root(spark)
     batch = new_rows.checkpoint(eager=True)
     batch.write.mode("append").partitionBy("order_date").parquet(fact_path)
-    touched = batch.select("order_date").distinct()
-    rows = spark.read.parquet(fact_path).join(touched, "order_date", "left_semi")
+    # At most one value per calendar day; a literal list prunes the scan to their partitions.
+    touched = [row.order_date for row in batch.select("order_date").distinct().collect()]
+    rows = spark.read.parquet(fact_path).where(F.col("order_date").isin(touched))
     (
         daily_sales_summary(rows)
         .write.mode("overwrite")

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from larder.functions.jsontext import is_json_object, whole_json
 from larder.functions.money import to_money
 from larder.functions.timeparse import parse_iso_utc
 from larder.schemas import LINEAGE_COLUMNS, ORDER_COLUMNS, ORDER_MESSAGE
@@ -62,8 +63,9 @@ def decode_order_messages(records: DataFrame) -> DataFrame:
     A value that is not a JSON object yields a row of nulls; a field of the
     wrong JSON type becomes null by itself. Transport fields are dropped.
     """
-    envelope = F.from_json(message_text(F.col("value")), ORDER_MESSAGE)
-    msg = records.select(envelope.alias("m"))
+    # The generator keeps filters above it, so the JSON is parsed once per record.
+    envelope = whole_json(message_text(F.col("value")), ORDER_MESSAGE)
+    msg = records.select(F.explode(F.array(envelope)).alias("m"))
     return msg.select(
         F.col("m.order_id").alias("order_id"),
         parse_iso_utc(F.col("m.timestamp")).alias("order_timestamp"),
@@ -97,7 +99,7 @@ def undecodable_messages(records: DataFrame) -> DataFrame:
     parsed = F.try_parse_json(text)
     order_id = F.try_variant_get(parsed, "$.order_id", "variant")
     stamp = F.try_variant_get(parsed, "$.timestamp", "variant")
-    is_object = F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
+    is_object = is_json_object(text)
     has_id = F.coalesce(F.schema_of_variant(order_id) == "STRING", F.lit(False))
     stamp_text = F.when(F.schema_of_variant(stamp) == "STRING", F.try_variant_get(stamp, "$", "string"))
     good_time = parse_iso_utc(stamp_text).isNotNull()

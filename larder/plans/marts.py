@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.money import mean_as_double, mean_money, money_sum
+from larder.functions.money import half_up_ratio, mean_as_double, mean_money, money_sum
 from larder.operators.ranking import favorite, top_n
 from larder.schemas import BIG_MONEY, ISSUES, MONEY
 
@@ -28,10 +28,6 @@ DEFAULT_TIER = "Bronze"
 VIP_SPEND = 5000
 
 
-def _ratio_half_up(total: Column, count: Column, places: int = 2) -> Column:
-    return F.round(total.cast("decimal(38,2)") / count, places)
-
-
 def daily_sales_summary(fact_orders: DataFrame) -> DataFrame:
     """Sales per order date.
 
@@ -60,7 +56,7 @@ def daily_sales_summary(fact_orders: DataFrame) -> DataFrame:
         "order_date",
         "total_orders",
         "total_revenue",
-        _ratio_half_up(F.col("total_revenue"), F.col("amounts")).cast(MONEY).alias("avg_order_value"),
+        half_up_ratio(F.col("total_revenue"), F.col("amounts")).cast(MONEY).alias("avg_order_value"),
         "unique_customers",
         "unique_restaurants",
         *[f"{t}_orders" for t in ORDER_TYPES],
@@ -129,13 +125,14 @@ def favorite_restaurant(fact_orders: DataFrame, restaurants: DataFrame) -> DataF
     """Per customer, the restaurant name with the most order rows.
 
     Rows are counted per ``(customer, restaurant_id)`` before the join, so the
-    join sees at most one row per pair; names then merge in the top-1 step.
+    join sees at most one row per pair; names then merge in the top-1 step. A
+    customer whose restaurants all lack a name gets a row with null.
     """
     per_restaurant = fact_orders.groupBy("customer_id", "restaurant_id").agg(F.count(F.lit(1)).alias("n"))
     named = per_restaurant.join(
         restaurants.select("restaurant_id", F.col("name").alias("restaurant_name")), "restaurant_id"
     )
-    return favorite(named, "customer_id", "restaurant_name", F.col("n"), weight_alias="order_rows")
+    return favorite(named, "customer_id", "restaurant_name", F.col("n"), weight_alias="order_rows", keep_unnamed=True)
 
 
 def favorite_item(fact_orders: DataFrame, fact_order_items: DataFrame) -> DataFrame:
@@ -340,7 +337,7 @@ def restaurant_reviews_by_day(fact_reviews: DataFrame) -> DataFrame:
 
 def normalized_city(city: Column) -> Column:
     """City lower-cased with surrounding white space removed; blank gives null."""
-    cleaned = F.lower(F.regexp_replace(city, r"^\s+|\s+$", ""))
+    cleaned = F.lower(F.regexp_replace(city, r"(?U)^\s+|\s+\z", ""))
     return F.when(cleaned != "", cleaned)
 
 

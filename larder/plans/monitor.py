@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from larder.functions.answers import is_bare_json_object
+from larder.functions.jsontext import whole_json
 from larder.functions.money import money_sum
 from larder.functions.timeparse import parse_iso_utc
 from larder.plans.ingest import message_text
@@ -63,7 +63,7 @@ def order_value_distribution(orders: DataFrame) -> DataFrame:
 
 def profile_reviews(reviews: DataFrame) -> DataFrame:
     """Count, time range, empty texts and mean text length per rating value."""
-    blank = F.col("review_text").isNull() | F.col("review_text").rlike(r"^\s*$")
+    blank = F.col("review_text").isNull() | F.col("review_text").rlike(r"(?U)^\s*\z")
     return reviews.groupBy("rating").agg(
         F.count(F.lit(1)).alias("reviews"),
         F.min("review_timestamp").alias("first_review_time"),
@@ -74,8 +74,7 @@ def profile_reviews(reviews: DataFrame) -> DataFrame:
 
 
 def _flow_details(log: DataFrame) -> DataFrame:
-    ok = is_bare_json_object(F.col("details"))
-    return log.select("*", F.when(ok, F.from_json("details", FLOW_DETAILS)).alias("d"))
+    return log.select("*", whole_json(F.col("details"), FLOW_DETAILS).alias("d"))
 
 
 def latest_flow_events(log: DataFrame, n: int = 10) -> DataFrame:

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.answers import answer_columns, is_bare_json_object, parse_answer, usable_sentiment
+from larder.functions.answers import answer_columns, parse_answer, usable_sentiment
+from larder.functions.jsontext import is_json_object
 from larder.operators.quality import rule_report
 from larder.plans import facts
 
@@ -54,7 +55,7 @@ def reviews_without_valid_answer(reviews: DataFrame, answers: DataFrame) -> Data
     labelled = facts.label_reviews(reviews, answers)
     reason = (
         F.when(F.col("analysis_json").isNull(), F.lit("no_answer"))
-        .when(~is_bare_json_object(F.col("analysis_json")), F.lit("not_json"))
+        .when(~is_json_object(F.col("analysis_json")), F.lit("not_json"))
         .when(~usable_sentiment(F.col("sentiment")), F.lit("bad_sentiment"))
         .when(~F.coalesce(F.col("rating") > 0, F.lit(False)), F.lit("bad_rating"))
     )

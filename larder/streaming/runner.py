@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.schemas import TOPIC_RECORD
 
+# Files are read however old they are: by default Spark skips, without an error, files a
+# week older than the newest one seen.
+MAX_FILE_AGE = "36500d"
 # Records read from the order topic per micro-batch.
 MAX_RECORDS_PER_BATCH = 50_000
 
@@ -43,12 +46,13 @@ def topic_records(
             .options(**kafka_options)
             .load()
         )
-    return spark.readStream.schema(TOPIC_RECORD).option("maxFilesPerTrigger", 1).parquet(files)
+    return spark.readStream.schema(TOPIC_RECORD).option("maxFilesPerTrigger", 1).option("maxFileAge", MAX_FILE_AGE).parquet(files)
 
 
 def table_stream(spark: SparkSession, path: str, schema, files_per_batch: int = 16) -> DataFrame:
     """Rows appended to the Parquet table at ``path``, as a stream."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return stream.option("maxFileAge", MAX_FILE_AGE).parquet(path)
 
 
 def run_to_table(stream: DataFrame, target: str, checkpoint: str, name: str | None = None) -> None:
