@@ -14,6 +14,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import ahocorasick
@@ -31,7 +32,7 @@ PATTERN = (
 #: A space at which a text can't be cut: one before white space or the end.
 LOOSE_SPACE = re.compile(r" (?![^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000])")
 #: Words, pieces and token pairs whose answers one Python process remembers at most.
-REMEMBERED, REMEMBERED_PIECES, REMEMBERED_PAIRS = 400_000, 200_000, 600_000
+REMEMBERED, REMEMBERED_PIECES, REMEMBERED_PAIRS = 300_000, 700_000, 700_000
 
 
 class BytePairEncoder(dict):
@@ -81,10 +82,12 @@ class BytePairEncoder(dict):
     def _encode_all(self, text: str) -> bytes:
         """Ids of a text by the pattern's pieces."""
         out = []
-        for piece in self.split(text):
+        # Latin letters after a space are one piece; that needs no pattern.
+        plain = text[:1] == " " and text[1:].isalpha() and max(text) < "\u0250"
+        for piece in (text,) if plain else self.split(text):
             ids = self.pieces.get(piece)
             if ids is None:
-                ids = np.array(self._encode_piece(piece.encode("utf-8")), np.int32).tobytes()
+                ids = array("i", self._encode_piece(piece.encode("utf-8"))).tobytes()
                 if len(self.pieces) < REMEMBERED_PIECES:
                     self.pieces[piece] = ids
             out.append(ids)
