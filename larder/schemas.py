@@ -57,18 +57,6 @@ ORDER_LINE = T.StructType(
 )
 ORDER_LINES = T.ArrayType(ORDER_LINE)
 
-# Lines after typing: what order documents hold.
-TYPED_ORDER_LINE = T.StructType(
-    [
-        T.StructField("item_id", T.StringType()),
-        T.StructField("name", T.StringType()),
-        T.StructField("category", T.StringType()),
-        T.StructField("quantity", T.IntegerType()),
-        T.StructField("unit_price", MONEY),
-        T.StructField("subtotal", MONEY),
-    ]
-)
-
 # The four issue kinds the review classifier reports on.
 ISSUES = ["delivery", "food_quality", "pricing", "portion_size"]
 
