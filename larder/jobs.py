@@ -4,17 +4,25 @@ Every job takes a ``SparkSession`` and the folder holding the source tables
 (``restaurants``, ``menu_items``, ``menu_snapshots``, ``customers``,
 ``customer_change_log``, ``historical_orders``, ``order_messages``,
 ``reviews``, ``review_answers``, ``flow_event_log`` as Parquet) and returns a
-DataFrame. Jobs that must store something (dimensions, stream progress,
-models, exports) write under the session's shared checkpoint folder.
+DataFrame. Jobs that store something take the folder to write to as ``target`` and
+return the stored table; a second run on the same folder updates its dimensions and
+resumes its streams. Without one, a run gets a new folder under the session's shared
+checkpoint folder.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.plans import facts, ingest, marts
-from larder.session import use_utc
-from larder.sources.tables import read_table
+from larder.plans import facts, ingest, marts, trends
+from larder.session import use_utc, work_path
+from larder.sources.tables import read_table, store_table
+
+
+def warehouse(spark: SparkSession, target: str | None) -> str:
+    """The folder to store tables in: ``target``, or a new one."""
+    use_utc(spark)
+    return target or work_path(spark, "warehouse", fresh=True)
 
 
 # ---------------------------------------------------------------- inputs
@@ -63,10 +71,10 @@ def decode_order_messages(spark: SparkSession, root: str) -> DataFrame:
     return live_orders(spark, root)
 
 
-def undecodable_messages(spark: SparkSession, root: str) -> DataFrame:
+def undecodable_messages(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Topic records that cannot become an order, with the first reason."""
-    use_utc(spark)
-    return ingest.undecodable_messages(read_table(spark, root, "order_messages"))
+    found = ingest.undecodable_messages(read_table(spark, root, "order_messages"))
+    return store_table(found, warehouse(spark, target), "undecodable_messages")
 
 
 def message_partition_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -78,43 +86,48 @@ def message_partition_summary(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- silver
 
-def fact_orders(spark: SparkSession, root: str) -> DataFrame:
+def fact_orders(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Valid orders with calendar fields and line counts."""
-    return silver_orders(spark, root)
+    return store_table(silver_orders(spark, root), warehouse(spark, target), "fact_orders")
 
 
-def fact_order_items(spark: SparkSession, root: str) -> DataFrame:
+def fact_order_items(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Valid order lines."""
-    return silver_order_items(spark, root)
+    return store_table(silver_order_items(spark, root), warehouse(spark, target), "fact_order_items")
 
 
-def fact_reviews(spark: SparkSession, root: str) -> DataFrame:
+def fact_reviews(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Reviews labelled from the stored classifier answers."""
-    return silver_reviews(spark, root)
+    return store_table(silver_reviews(spark, root), warehouse(spark, target), "fact_reviews")
 
 
 # ---------------------------------------------------------------- gold
 
-def daily_sales_summary(spark: SparkSession, root: str) -> DataFrame:
+def daily_sales_summary(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Sales per order date."""
-    return marts.daily_sales_summary(silver_orders(spark, root))
+    target = warehouse(spark, target)
+    daily = marts.daily_sales_summary(fact_orders(spark, root, target))
+    return store_table(daily, target, "daily_sales_summary", partition_by=["order_date"])
 
 
-def restaurant_reviews(spark: SparkSession, root: str) -> DataFrame:
+def restaurant_reviews(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Review scorecard per restaurant."""
-    return marts.restaurant_reviews(silver_reviews(spark, root), read_table(spark, root, "restaurants"))
+    target = warehouse(spark, target)
+    scorecard = marts.restaurant_reviews(fact_reviews(spark, root, target), read_table(spark, root, "restaurants"))
+    return store_table(scorecard, target, "restaurant_reviews")
 
 
-def customer_360(spark: SparkSession, root: str) -> DataFrame:
+def customer_360(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """One profile per customer."""
-    b = bronze(spark, root)
-    return marts.customer_360(
+    target = warehouse(spark, target)
+    profiles = marts.customer_360(
         read_table(spark, root, "customers"),
         read_table(spark, root, "restaurants"),
-        facts.fact_orders(b),
-        facts.fact_order_items(b),
-        silver_reviews(spark, root),
+        fact_orders(spark, root, target),
+        fact_order_items(spark, root, target),
+        fact_reviews(spark, root, target),
     )
+    return store_table(profiles, target, "customer_360")
 
 
 def favorite_restaurant(spark: SparkSession, root: str) -> DataFrame:
@@ -155,7 +168,7 @@ def hourly_order_heatmap(spark: SparkSession, root: str) -> DataFrame:
 
 def payment_mix_daily(spark: SparkSession, root: str) -> DataFrame:
     """Orders, revenue and share per order date and payment method."""
-    return marts.payment_mix_daily(silver_orders(spark, root))
+    return marts.payment_mix_daily(fact_orders(spark, root))
 
 
 def order_type_mix_by_restaurant(spark: SparkSession, root: str) -> DataFrame:
@@ -313,7 +326,6 @@ def nest_order_lines(spark: SparkSession, root: str) -> DataFrame:
 def land_source_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Land the five extracts in bronze and report rows per table."""
     from larder.plans import landing
-    from larder.session import work_path
 
     use_utc(spark)
     return landing.land_source_snapshots(spark, root, work_path(spark, "bronze", fresh=True))
@@ -322,7 +334,6 @@ def land_source_snapshots(spark: SparkSession, root: str) -> DataFrame:
 def export_orders_csv(spark: SparkSession, root: str) -> DataFrame:
     """Write the conformed history as CSV and return it read back as text."""
     from larder.plans import landing
-    from larder.session import work_path
 
     use_utc(spark)
     path = work_path(spark, "exports", "orders_csv", fresh=True)
@@ -333,7 +344,6 @@ def export_orders_csv(spark: SparkSession, root: str) -> DataFrame:
 def export_reviews_csv(spark: SparkSession, root: str) -> DataFrame:
     """Write the reviews as CSV and return them read back as text."""
     from larder.plans import landing
-    from larder.session import work_path
 
     use_utc(spark)
     path = work_path(spark, "exports", "reviews_csv", fresh=True)
@@ -347,31 +357,29 @@ def _landed(spark: SparkSession, root: str, name: str) -> DataFrame:
     return ingest.stamp_lineage(read_table(spark, root, name), name)
 
 
-def upsert_dim_customers(spark: SparkSession, root: str) -> DataFrame:
+def upsert_dim_customers(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Customer dimension after upserting the landed snapshot."""
     from larder.plans import dimensions
-    from larder.session import work_path
 
-    use_utc(spark)
-    path = work_path(spark, "silver", "dim_customers", fresh=True)
-    return dimensions.upsert_dimension(spark, _landed(spark, root, "customers"), path, ["customer_id"])
+    target = warehouse(spark, target)
+    return dimensions.upsert_dimension(spark, _landed(spark, root, "customers"), f"{target}/dim_customers", ["customer_id"])
 
 
-def upsert_dim_restaurants(spark: SparkSession, root: str) -> DataFrame:
+def upsert_dim_restaurants(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Restaurant dimension after upserting the landed snapshot."""
     from larder.plans import dimensions
-    from larder.session import work_path
 
-    use_utc(spark)
-    path = work_path(spark, "silver", "dim_restaurants", fresh=True)
-    return dimensions.upsert_dimension(spark, _landed(spark, root, "restaurants"), path, ["restaurant_id"])
+    target = warehouse(spark, target)
+    return dimensions.upsert_dimension(spark, _landed(spark, root, "restaurants"), f"{target}/dim_restaurants", ["restaurant_id"])
 
 
-def upsert_dim_menu_items(spark: SparkSession, root: str) -> DataFrame:
+def upsert_dim_menu_items(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Menu dimension after upserting each extract in date order, current last."""
     from larder.plans import dimensions
+    from larder.sources.versions import write_next
 
-    return dimensions.menu_dimension(read_table(spark, root, "menu_snapshots"), read_table(spark, root, "menu_items"))
+    menu = dimensions.menu_dimension(read_table(spark, root, "menu_snapshots"), read_table(spark, root, "menu_items"))
+    return write_next(menu, f"{warehouse(spark, target)}/dim_menu_items")
 
 
 def diff_menu_snapshots(spark: SparkSession, root: str) -> DataFrame:
@@ -388,32 +396,26 @@ def menu_price_history(spark: SparkSession, root: str) -> DataFrame:
     return dimensions.menu_price_history(read_table(spark, root, "menu_snapshots"), read_table(spark, root, "menu_items"))
 
 
-def apply_customer_changes(spark: SparkSession, root: str) -> DataFrame:
+def apply_customer_changes(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Customers after applying the captured changes."""
     from larder.plans import dimensions
 
-    return dimensions.apply_customer_changes(
+    applied = dimensions.apply_customer_changes(
         read_table(spark, root, "customers"), read_table(spark, root, "customer_change_log")
     )
+    return store_table(applied, warehouse(spark, target), "customers_current")
 
 
-def merge_customer_change_logs(spark: SparkSession, root: str) -> DataFrame:
+def merge_customer_change_logs(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """The new capture instance completed with the old one's missing rows."""
     from larder.plans import dimensions
 
-    use_utc(spark)
-    return dimensions.merge_customer_change_logs(read_table(spark, root, "customer_change_log"))
+    merged = dimensions.merge_customer_change_logs(read_table(spark, root, "customer_change_log"))
+    return store_table(merged, warehouse(spark, target), "customer_change_log")
 
 
 # ---------------------------------------------------------------- streaming
 
-def _stream_base(spark: SparkSession) -> str:
-    from larder.session import work_path
-
-    use_utc(spark)
-    return work_path(spark, "streams", fresh=True)
-
-
 def _run_bronze(spark: SparkSession, root: str, base: str) -> str:
     from larder.streaming import orders
     from larder.streaming.runner import stream_glob, topic_records
@@ -425,46 +427,46 @@ def _run_bronze(spark: SparkSession, root: str, base: str) -> str:
     return target
 
 
-def bronze_orders(spark: SparkSession, root: str) -> DataFrame:
+def bronze_orders(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """The bronze order table built by the two order streams."""
-    base = _stream_base(spark)
+    base = f"{warehouse(spark, target)}/streams"
     return spark.read.parquet(_run_bronze(spark, root, base))
 
 
-def land_unseen_history(spark: SparkSession, root: str) -> DataFrame:
+def land_unseen_history(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Rows appended to an empty streamed-history folder by a first landing."""
     from larder.streaming import orders
 
-    base = _stream_base(spark)
+    base = f"{warehouse(spark, target)}/streams"
     return orders.land_unseen_history(spark, ingest.conform_order_history(read_table(spark, root, "historical_orders")), f"{base}/history")
 
 
-def stream_fact_orders(spark: SparkSession, root: str) -> DataFrame:
+def stream_fact_orders(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """The order fact built incrementally from the bronze order stream."""
     from larder.streaming import orders
 
-    base = _stream_base(spark)
+    base = f"{warehouse(spark, target)}/streams"
     bronze_path = _run_bronze(spark, root, base)
     orders.run_fact_orders(spark, bronze_path, f"{base}/fact_orders", f"{base}/_checkpoints/fact_orders")
     return spark.read.parquet(f"{base}/fact_orders")
 
 
-def stream_fact_order_items(spark: SparkSession, root: str) -> DataFrame:
+def stream_fact_order_items(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """The order-line fact built incrementally from the bronze order stream."""
     from larder.streaming import orders
 
-    base = _stream_base(spark)
+    base = f"{warehouse(spark, target)}/streams"
     bronze_path = _run_bronze(spark, root, base)
     orders.run_fact_order_items(spark, bronze_path, f"{base}/fact_order_items", f"{base}/_checkpoints/fact_order_items")
     return spark.read.parquet(f"{base}/fact_order_items")
 
 
-def stream_fact_reviews(spark: SparkSession, root: str) -> DataFrame:
+def stream_fact_reviews(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """The review fact built incrementally from the review stream."""
     from larder.streaming import orders
     from larder.streaming.runner import stream_glob, table_stream
 
-    base = _stream_base(spark)
+    base = f"{warehouse(spark, target)}/streams"
     schema = read_table(spark, root, "reviews").schema
     reviews = table_stream(spark, stream_glob(root, "reviews"), schema)
     orders.run_fact_reviews(
@@ -473,65 +475,111 @@ def stream_fact_reviews(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{base}/fact_reviews")
 
 
-def stream_customer_changes(spark: SparkSession, root: str) -> DataFrame:
+def stream_customer_changes(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """The customer dimension after streaming the whole change log into it."""
     from larder.streaming import customers
     from larder.streaming.runner import stream_glob, table_stream
 
-    base = _stream_base(spark)
+    base = f"{warehouse(spark, target)}/streams"
     schema = read_table(spark, root, "customer_change_log").schema
     changes = table_stream(spark, stream_glob(root, "customer_change_log"), schema)
     customers.run_customer_changes(
         spark, read_table(spark, root, "customers"), changes, f"{base}/customer_state", f"{base}/_checkpoints/customers"
     )
-    return customers.current_dimension(spark, f"{base}/customer_state")
+    return store_table(customers.current_dimension(spark, f"{base}/customer_state"), base, "dim_customers_streamed")
 
 
-def incremental_daily_sales(spark: SparkSession, root: str) -> DataFrame:
+def incremental_daily_sales(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Daily sales refreshed as orders arrive: landed history first, then live orders."""
     from larder.plans import incremental
     from pyspark.sql import functions as F
 
-    base = _stream_base(spark)
+    base = f"{warehouse(spark, target)}/incremental"
     b = bronze(spark, root)
     landed = b.filter(F.col("_source_table") == "historical_orders")
     live = b.filter(F.col("_source_table").isNull())
-    for arrived in (landed, live):
-        incremental.refresh_daily_sales(spark, facts.fact_orders(arrived), f"{base}/fact_orders", f"{base}/daily_sales")
+    for batch, arrived in enumerate((landed, live)):
+        incremental.refresh_daily_sales(spark, facts.fact_orders(arrived), batch, f"{base}/order_batches", f"{base}/daily_sales")
+    return incremental.read_daily_sales(spark, f"{base}/daily_sales")
+
+
+def stream_daily_sales(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Daily sales kept current while the bronze orders stream in."""
+    from larder.plans import incremental
+    from larder.streaming.runner import table_stream
+
+    base = f"{warehouse(spark, target)}/streams"
+    path = _run_bronze(spark, root, base)
+    orders = table_stream(spark, path, spark.read.parquet(path).schema)
+    incremental.stream_daily_sales(orders, f"{base}/order_batches", f"{base}/daily_sales", f"{base}/_checkpoints/daily_sales")
     return incremental.read_daily_sales(spark, f"{base}/daily_sales")
 
 
 # ---------------------------------------------------------------- text models
 
-def classify_review_sentiment(spark: SparkSession, root: str) -> DataFrame:
+def classify_review_sentiment(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Train, store and apply the text model for review sentiment."""
     from larder.plans import textmodels
-    from larder.session import work_path
 
-    fact = silver_reviews(spark, root)
-    model = textmodels.fit_sentiment(fact)
-    model.write().overwrite().save(work_path(spark, "models", "review_sentiment", fresh=True))
-    return textmodels.predict_sentiment(model, read_table(spark, root, "reviews", ["review_id", "review_text"]))
+    target = warehouse(spark, target)
+    model = textmodels.fit_sentiment(fact_reviews(spark, root, target))
+    model.write().overwrite().save(f"{target}/models/review_sentiment")
+    predicted = textmodels.predict_sentiment(model, read_table(spark, root, "reviews", ["review_id", "review_text"]))
+    return store_table(predicted, target, "review_sentiment")
 
 
-def classify_review_issues(spark: SparkSession, root: str) -> DataFrame:
+def classify_review_issues(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Train, store and apply the text models for the four issue flags."""
     from larder.plans import textmodels
     from larder.schemas import ISSUES
-    from larder.session import work_path
 
-    fact = silver_reviews(spark, root)
-    base = work_path(spark, "models", "review_issues", fresh=True)
+    target = warehouse(spark, target)
+    fact = fact_reviews(spark, root, target)
     models = {}
     for issue in ISSUES:
         models[issue] = textmodels.fit_issue(fact, issue)
-        models[issue].write().overwrite().save(f"{base}/{issue}")
-    return textmodels.predict_issues(models, read_table(spark, root, "reviews", ["review_id", "review_text"]))
+        models[issue].write().overwrite().save(f"{target}/models/review_issues/{issue}")
+    predicted = textmodels.predict_issues(models, read_table(spark, root, "reviews", ["review_id", "review_text"]))
+    return store_table(predicted, target, "review_issues")
 
 
-def refresh_all(spark: SparkSession, root: str) -> DataFrame:
+def refresh_all(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Refresh every table from landing to gold; rows per table written."""
     from larder.plans import refresh
-    from larder.session import work_path
 
-    return refresh.refresh_all(spark, root, work_path(spark, "warehouse", fresh=True))
+    return refresh.refresh_all(spark, root, warehouse(spark, target))
+
+
+def publish_catalog_tables(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Store every table of the three layers under its catalog name; layer tag and rows per table."""
+    from larder.plans import catalog
+
+    return catalog.publish_catalog_tables(spark, root, warehouse(spark, target))
+
+
+# ---------------------------------------------------------------- trends
+
+def menu_item_daily_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Units and revenue per menu item and order date."""
+    return trends.menu_item_daily_sales(silver_order_items(spark, root))
+
+
+def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Customers who keep ordering, per month of first order."""
+    return trends.customer_cohort_retention(silver_orders(spark, root))
+
+
+def customer_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each customer with its period of validity."""
+    use_utc(spark)
+    return trends.customer_history(read_table(spark, root, "customers"), read_table(spark, root, "customer_change_log"))
+
+
+def item_review_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Ratings and complaints per menu item."""
+    return trends.item_review_scorecard(silver_order_items(spark, root), silver_reviews(spark, root))
+
+
+def items_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of items ordered together, with their lift."""
+    return trends.items_bought_together(fact_order_items(spark, root))
\ No newline at end of file

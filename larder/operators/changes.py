@@ -94,8 +94,7 @@ def apply_changes(
 ) -> DataFrame:
     """Apply the latest change per key to ``base``.
 
-    ``changes`` must already hold one row per change identity. Rows matching
-    neither ``deletes`` nor ``upserts`` (such as before-images) are ignored.
+    Repeated copies of a change do no harm. Rows matching neither ``deletes`` nor ``upserts`` (such as before-images) are ignored.
     The latest change wins: a delete removes the key, an insert or update sets
     ``values`` and adds the key if absent.
     """

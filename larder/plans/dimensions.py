@@ -1,9 +1,8 @@
 """Dimensions kept current from landed extracts, and change-log jobs.
 
-A stored dimension is replaced in place only after its new contents have
-been materialized with ``checkpoint()`` in the shared checkpoint folder, so a
-job never overwrites the files it is still reading, and a failed check (such as
-a repeated key) leaves the stored dimension unchanged.
+A stored dimension is replaced by version: each load writes its result as a new
+version and readers switch to it once it is complete, so a stopped write or a failed
+check (such as a repeated key) leaves the dimension as it was.
 """
 
 from __future__ import annotations
@@ -23,8 +22,7 @@ from larder.operators.changes import (
     upsert,
 )
 from larder.schemas import CUSTOMER_COLUMNS, MENU_KEY, MENU_VALUE_COLUMNS
-from larder.session import shared_root
-from larder.sources.tables import read_stored, write_table
+from larder.sources.versions import newest_path, write_next
 
 CUSTOMER_KEY = ["customer_id"]
 CHANGE_IDENTITY = ["start_lsn", "seqval", "operation"]
@@ -32,13 +30,6 @@ CHANGE_IDENTITY = ["start_lsn", "seqval", "operation"]
 OP_DELETE, OP_INSERT, OP_BEFORE_UPDATE, OP_AFTER_UPDATE = 1, 2, 3, 4
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def upsert_dimension(spark: SparkSession, snapshot: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
     """Upsert a landed snapshot into the dimension stored at ``path``.
 
@@ -46,14 +37,8 @@ def upsert_dimension(spark: SparkSession, snapshot: DataFrame, path: str, keys:
     when the snapshot repeats a key. Returns the stored dimension.
     """
     require_unique(snapshot, keys)
-    if not _exists(spark, path):
-        write_table(snapshot, path)
-        return read_stored(spark, path)
-    shared_root(spark)
-    current = read_stored(spark, path)
-    merged = upsert(current, snapshot, keys).checkpoint(eager=True)
-    write_table(merged, path)
-    return read_stored(spark, path)
+    current = newest_path(spark, path)
+    return write_next(upsert(spark.read.parquet(current), snapshot, keys) if current else snapshot, path)
 
 
 def menu_extracts(snapshots: DataFrame, current: DataFrame) -> DataFrame:
@@ -108,17 +93,15 @@ def menu_price_history(snapshots: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
-def distinct_changes(log: DataFrame) -> DataFrame:
-    """One row per change identity, whichever capture instance holds it."""
-    return log.dropDuplicates(CHANGE_IDENTITY)
-
-
 def apply_customer_changes(customers: DataFrame, log: DataFrame) -> DataFrame:
-    """The customer table after applying the latest captured change per customer."""
+    """The customer table after applying the latest captured change per customer.
+
+    Copies of a change in two capture instances need no removal: the latest stays the latest.
+    """
     op = F.col("operation")
     return apply_changes(
         customers.select(*CUSTOMER_COLUMNS),
-        distinct_changes(log),
+        log,
         CUSTOMER_KEY,
         ["start_lsn", "seqval"],
         "operation",

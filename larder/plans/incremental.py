@@ -1,10 +1,10 @@
 """Refreshing the daily sales table for the dates a batch of new orders touches.
 
-New fact rows are appended to the order fact, stored partitioned by
-``order_date``. Only the touched dates are recomputed: the fact is read back
-for the list of those dates, which prunes the scan to their partitions, and the daily table is rewritten with dynamic partition overwrite,
-so every other date's partition is left as it is. Late orders for old dates
-simply touch those dates again.
+Every batch of fact rows is stored in its own folder of the order fact, partitioned by
+``order_date``; a repeated batch replaces its folder, so a restart neither loses nor
+doubles orders. Only the touched dates are recomputed: a literal list of them prunes the
+scan of the fact, and dynamic partition overwrite leaves every other date of the daily
+table as it is. Late orders for old dates simply touch those dates again.
 """
 
 from __future__ import annotations
@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.plans import facts
 from larder.plans.marts import daily_sales_summary
-from larder.session import shared_root
 
 DAILY_COLUMNS = [
     "order_date", "total_orders", "total_revenue", "avg_order_value", "unique_customers",
@@ -21,13 +21,15 @@ DAILY_COLUMNS = [
 ]
 
 
-def refresh_daily_sales(spark: SparkSession, new_rows: DataFrame, fact_path: str, daily_path: str) -> None:
-    """Append ``new_rows`` to the stored fact and recompute their dates' sales."""
-    shared_root(spark)
-    batch = new_rows.checkpoint(eager=True)
-    batch.write.mode("append").partitionBy("order_date").parquet(fact_path)
-    # At most one value per calendar day; a literal list prunes the scan to their partitions.
+def refresh_daily_sales(spark: SparkSession, new_rows: DataFrame, batch_id: int, fact_path: str, daily_path: str) -> None:
+    """Store ``new_rows`` as batch ``batch_id`` of the order fact and recompute their dates' sales."""
+    batch_path = f"{fact_path}/batch={batch_id}"
+    new_rows.write.mode("overwrite").partitionBy("order_date").parquet(batch_path)
+    # At most one value per calendar day.
+    batch = spark.read.schema(new_rows.schema).parquet(batch_path)
     touched = [row.order_date for row in batch.select("order_date").distinct().collect()]
+    if not touched:
+        return
     rows = spark.read.parquet(fact_path).where(F.col("order_date").isin(touched))
     (
         daily_sales_summary(rows)
@@ -38,6 +40,22 @@ def refresh_daily_sales(spark: SparkSession, new_rows: DataFrame, fact_path: str
     )
 
 
+def stream_daily_sales(orders: DataFrame, fact_path: str, daily_path: str, checkpoint: str) -> None:
+    """Refresh daily sales after each micro-batch of the bronze order stream ``orders``."""
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        refresh_daily_sales(batch.sparkSession, facts.fact_orders(batch), batch_id, fact_path, daily_path)
+
+    (
+        orders.writeStream.foreachBatch(refresh)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .queryName("daily_sales")
+        .start()
+        .awaitTermination()
+    )
+
+
 def read_daily_sales(spark: SparkSession, daily_path: str) -> DataFrame:
     """The stored daily sales table, columns in published order."""
     return spark.read.parquet(daily_path).select(*[F.col(c) for c in DAILY_COLUMNS])

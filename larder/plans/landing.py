@@ -1,24 +1,27 @@
 """Landing extracts in bronze, exporting them as CSV and reading CSV exports back.
 
 Landing writes each source table with lineage columns, replacing earlier
-contents; the row count of each write is taken from the written files' footers,
-so the source is read once. A table that fails to land is
-reported and does not stop the others.
+contents, and counts the rows while writing them. A table that fails to land is
+logged, reported and does not stop the others.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from larder.plans.ingest import conform_order_history, stamp_lineage, trim_headers
+from larder.session import use_utc
 from larder.sources.csvfiles import iso_utc_text, read_csv_text, write_csv
 from larder.sources.tables import read_table, write_table
 
+log = logging.getLogger(__name__)
+
 # The relational extracts landed in bronze.
 SOURCE_TABLES = ["restaurants", "menu_items", "customers", "historical_orders", "reviews"]
 
@@ -32,13 +35,10 @@ LANDING_REPORT = T.StructType(
 
 
 def land_table(df: DataFrame, name: str, target: str, loaded_at: dt.datetime) -> int:
-    """Write one extract with lineage to ``target``, returning rows written.
-
-    The count comes from the written files' Parquet footers, so the source
-    (which may be a remote database) is read once, by the write.
-    """
-    write_table(stamp_lineage(df, name, F.lit(loaded_at)), target)
-    return df.sparkSession.read.parquet(target).count()
+    """Write one extract with lineage to ``target``, returning the rows counted by the write."""
+    written = Observation()
+    write_table(stamp_lineage(df, name, F.lit(loaded_at)).observe(written, F.count(F.lit(1)).alias("rows")), target)
+    return written.get["rows"]
 
 
 def land_source_snapshots(
@@ -47,14 +47,20 @@ def land_source_snapshots(
     bronze_root: str,
     tables: Sequence[str] = SOURCE_TABLES,
 ) -> DataFrame:
-    """Land every extract under ``bronze_root/<table>`` and report rows per table."""
+    """Land every extract under ``bronze_root/<table>`` and report rows per table.
+
+    Tables load in a session of their own: a session that has observed a write can't
+    serialize later machine-learning jobs.
+    """
+    loader = use_utc(spark.newSession())
     loaded_at = dt.datetime.now(dt.timezone.utc)
     report = []
     for name in tables:
         try:
-            rows = land_table(read_table(spark, source_root, name), name, f"{bronze_root}/{name}", loaded_at)
+            rows = land_table(read_table(loader, source_root, name), name, f"{bronze_root}/{name}", loaded_at)
             report.append((name, rows, "ok"))
         except Exception:
+            log.exception("%s failed to land", name)
             report.append((name, 0, "failed"))
     return spark.createDataFrame(report, LANDING_REPORT)
 

@@ -12,7 +12,7 @@ Design rules applied throughout:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.money import half_up_ratio, mean_as_double, mean_money, money_sum
@@ -306,20 +306,22 @@ def issue_rates_by_restaurant(fact_reviews: DataFrame) -> DataFrame:
 def rating_sentiment_crosstab(fact_reviews: DataFrame) -> DataFrame:
     """Labelled reviews per rating and sentiment, with the share within the rating."""
     pairs = fact_reviews.groupBy("rating", "sentiment").agg(F.count(F.lit(1)).alias("reviews"))
-    per_rating = fact_reviews.groupBy("rating").agg(F.count(F.lit(1)).alias("rating_reviews"))
-    return pairs.join(per_rating, pairs["rating"].eqNullSafe(per_rating["rating"])).select(
-        pairs["rating"],
-        "sentiment",
-        "reviews",
-        (F.col("reviews") / F.col("rating_reviews")).cast("double").alias("share_of_rating"),
-    )
+    of_rating = F.sum("reviews").over(Window.partitionBy("rating"))
+    return pairs.withColumn("share_of_rating", F.col("reviews") / of_rating)
 
 
 def top_items_per_restaurant(fact_order_items: DataFrame, n: int = 5) -> DataFrame:
-    """The ``n`` best-selling items of each restaurant by units, ties by item id."""
-    per_item = fact_order_items.groupBy("restaurant_id", "item_id").agg(
-        F.sum("quantity").cast("long").alias("units"),
-        money_sum(F.col("subtotal")).alias("revenue"),
+    """The ``n`` best-selling items of each restaurant by units, ties by item id.
+
+    Lines are summed per name first: the smallest name, which Spark finds by sorting, is
+    then taken from a few rows per item.
+    """
+    per_name = fact_order_items.groupBy("restaurant_id", "item_id", "item_name").agg(
+        F.sum("quantity").alias("units"), money_sum(F.col("subtotal")).alias("revenue")
+    )
+    per_item = per_name.groupBy("restaurant_id", "item_id").agg(
+        F.sum("units").alias("units"),
+        F.sum("revenue").cast(BIG_MONEY).alias("revenue"),
         F.min("item_name").alias("item_name"),
     )
     ranked = top_n(per_item, ["restaurant_id"], [F.col("units").desc(), F.col("item_id").asc()], n)

@@ -112,10 +112,10 @@ REPEAT_COMPARED = ["order_timestamp", "restaurant_id", "customer_id", "total_amo
 def repeated_orders(orders: DataFrame) -> DataFrame:
     """Order ids present in two or more bronze rows, with copies per source.
 
-    ``same_values`` compares the smallest and largest value tuple of the id's
-    rows (nulls compare equal), which needs no distinct count.
+    ``same_values`` compares the smallest and largest hash of the id's value tuples
+    (nulls compare equal): fixed-size measures, which need no sort of the rows.
     """
-    values = F.struct(*[F.col(c) for c in REPEAT_COMPARED])
+    values = F.struct(*[F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in REPEAT_COMPARED])
     history = F.col("_source_table") == "historical_orders"
     grouped = (
         orders.filter(F.col("order_id").isNotNull())
@@ -123,8 +123,8 @@ def repeated_orders(orders: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.count_if(F.coalesce(history, F.lit(False))).alias("history_copies"),
-            F.min(values).alias("lo"),
-            F.max(values).alias("hi"),
+            F.min(F.xxhash64(values)).alias("lo"),
+            F.max(F.xxhash64(values)).alias("hi"),
         )
         .filter(F.col("copies") >= 2)
     )
@@ -133,7 +133,7 @@ def repeated_orders(orders: DataFrame) -> DataFrame:
         "copies",
         "history_copies",
         (F.col("copies") - F.col("history_copies")).alias("live_copies"),
-        F.col("lo").eqNullSafe(F.col("hi")).alias("same_values"),
+        (F.col("lo") == F.col("hi")).alias("same_values"),
     )
 
 

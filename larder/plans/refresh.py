@@ -2,8 +2,9 @@
 
 Steps run in a fixed order; each writes its tables under one warehouse folder
 and later steps read what earlier ones stored, so gold never recomputes silver
-from raw JSON. A step whose inputs failed is skipped, and the report lists the
-tables written with their row counts (Parquet counts come from file footers).
+from raw JSON. A step whose inputs failed is skipped; once all others have run, the
+refresh fails and names the tables that are missing. Otherwise it reports the rows of
+every table.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from larder.plans import dimensions, facts, landing, marts
 from larder.plans.ingest import conform_order_history
 from larder.session import use_utc
 from larder.sources.tables import read_table, write_table
+from larder.sources.versions import newest_path, write_next
 from larder.streaming import orders as order_streams
 from larder.streaming.runner import stream_glob, topic_records
 
@@ -26,6 +28,10 @@ log = logging.getLogger(__name__)
 REPORT = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("rows", T.LongType())])
 
 
+class RefreshError(RuntimeError):
+    """Some tables could not be refreshed; those that don't need them are up to date."""
+
+
 class Refresh:
     """One refresh run over ``source_root`` into ``warehouse``."""
 
@@ -67,11 +73,11 @@ class Refresh:
             for name, source, key in (("dim_customers", "customers", ["customer_id"]), ("dim_restaurants", "restaurants", ["restaurant_id"])):
                 path = self.path("silver", name)
                 dimensions.upsert_dimension(spark, self.table(source), path, key)
-                out[name] = path
+                out[name] = newest_path(spark, path)
             path = self.path("silver", "dim_menu_items")
             menu = dimensions.menu_dimension(read_table(spark, src, "menu_snapshots"), self.table("menu_items"))
-            write_table(menu.checkpoint(eager=True), path)
-            out["dim_menu_items"] = path
+            write_next(menu, path)
+            out["dim_menu_items"] = newest_path(spark, path)
             return out
 
         self.step(["dim_customers", "dim_restaurants", "dim_menu_items"], ["customers", "restaurants", "menu_items"], dims)
@@ -135,6 +141,8 @@ class Refresh:
             profiles,
         )
 
+        if self.failed:
+            raise RefreshError(f"not refreshed: {', '.join(sorted(self.failed))}")
         counts = [(name, spark.read.parquet(path).count()) for name, path in self.written.items()]
         return spark.createDataFrame(counts, REPORT)
 

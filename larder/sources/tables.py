@@ -36,6 +36,8 @@ def write_table(
     writer.parquet(path)
 
 
-def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    """Read back a table written by :func:`write_table`."""
-    return spark.read.parquet(path)
+def store_table(df: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Replace table ``name`` under ``folder`` with ``df`` and return the stored table."""
+    path = f"{folder.rstrip('/')}/{name}"
+    write_table(df, path, partition_by=partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

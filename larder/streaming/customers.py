@@ -14,32 +14,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.plans.dimensions import CUSTOMER_KEY, OP_AFTER_UPDATE, OP_DELETE, OP_INSERT, distinct_changes
+from larder.plans.dimensions import CUSTOMER_KEY, OP_AFTER_UPDATE, OP_DELETE, OP_INSERT
 from larder.schemas import CUSTOMER_COLUMNS
+from larder.sources.versions import complete_versions, newest_path, version_path
 
 VALUES = [c for c in CUSTOMER_COLUMNS if c not in CUSTOMER_KEY]
 POSITION = ["start_lsn", "seqval", "operation"]
 STATE_COLUMNS = CUSTOMER_KEY + POSITION + ["deleted"] + VALUES
 
 
-def _version_dir(root: str, version: int) -> str:
-    return f"{root}/v={version:012d}"
-
-
-def _complete_versions(spark: SparkSession, root: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    base = jvm.org.apache.hadoop.fs.Path(root)
-    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(base):
-        return []
-    versions = []
-    for status in fs.listStatus(base):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            versions.append(int(name[2:]))
-    return sorted(versions)
-
-
 def initial_state(customers: DataFrame) -> DataFrame:
     """State before any change: every customer, at no log position."""
     return customers.select(
@@ -56,8 +39,7 @@ def merge_changes(state: DataFrame, changes: DataFrame) -> DataFrame:
     """State after a batch of change rows: the latest position per customer wins."""
     op = F.col("operation")
     relevant = (
-        distinct_changes(changes)
-        .filter(op.isin(OP_DELETE, OP_INSERT, OP_AFTER_UPDATE))
+        changes.filter(op.isin(OP_DELETE, OP_INSERT, OP_AFTER_UPDATE))
         .select(*CUSTOMER_KEY, *POSITION, (op == OP_DELETE).alias("deleted"), *VALUES)
     )
     both = state.select(*STATE_COLUMNS).unionByName(relevant)
@@ -75,15 +57,15 @@ class CustomerChangeWriter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         target = batch_id + 1
-        earlier = [v for v in _complete_versions(spark, self.state_root) if v < target]
-        state = spark.read.parquet(_version_dir(self.state_root, earlier[-1]))
-        merge_changes(state, batch).write.mode("overwrite").parquet(_version_dir(self.state_root, target))
+        earlier = [v for v in complete_versions(spark, self.state_root) if v < target]
+        state = spark.read.parquet(version_path(self.state_root, earlier[-1]))
+        merge_changes(state, batch).write.mode("overwrite").parquet(version_path(self.state_root, target))
 
 
 def start_state(spark: SparkSession, customers: DataFrame, state_root: str) -> None:
     """Write the initial state version unless one exists."""
-    if not _complete_versions(spark, state_root):
-        initial_state(customers).write.mode("overwrite").parquet(_version_dir(state_root, 0))
+    if not complete_versions(spark, state_root):
+        initial_state(customers).write.mode("overwrite").parquet(version_path(state_root, 0))
 
 
 def run_customer_changes(
@@ -103,6 +85,5 @@ def run_customer_changes(
 
 def current_dimension(spark: SparkSession, state_root: str) -> DataFrame:
     """The customer dimension from the newest complete state version."""
-    latest = _complete_versions(spark, state_root)[-1]
-    state = spark.read.parquet(_version_dir(state_root, latest))
+    state = spark.read.parquet(newest_path(spark, state_root))
     return state.filter(~F.col("deleted")).select(*CUSTOMER_COLUMNS)

@@ -14,16 +14,10 @@ from pyspark.sql import functions as F
 
 from larder.plans import facts, ingest
 from larder.session import shared_root
+from larder.sources.versions import path_exists
 from larder.streaming.runner import run_to_table, table_stream
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def land_unseen_history(spark: SparkSession, snapshot: DataFrame, folder: str) -> DataFrame:
     """Append snapshot rows whose ``order_id`` the folder does not hold; return them.
 
@@ -32,7 +26,7 @@ def land_unseen_history(spark: SparkSession, snapshot: DataFrame, folder: str) -
     Files already in the folder are never rewritten.
     """
     candidates = snapshot.filter(F.col("order_id").isNotNull())
-    if _exists(spark, folder):
+    if path_exists(spark, folder):
         held = spark.read.parquet(folder).select("order_id")
         candidates = candidates.join(held, "order_id", "left_anti").select(*snapshot.columns)
     shared_root(spark)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from larder.operators.changes import DuplicateKeyError, diff_snapshots, upsert
 from larder.plans import dimensions
 from larder.schemas import MENU_KEY, MENU_VALUE_COLUMNS
+from larder.sources.versions import newest_path
 
 CUST = "customer_id string, name string, email string, phone string, city string, join_date date"
 LOG = ("capture_instance string, start_lsn bigint, seqval bigint, operation int, update_mask int, commit_time timestamp, "
@@ -33,7 +34,7 @@ def test_repeated_snapshot_key_fails_and_leaves_dimension(spark, tmp_path):
     bad = spark.createDataFrame([("B", "x"), ("B", "y")], "customer_id string, city string")
     with pytest.raises(DuplicateKeyError):
         dimensions.upsert_dimension(spark, bad, path, ["customer_id"])
-    assert [tuple(r) for r in spark.read.parquet(path).collect()] == [("A", "Pune")]
+    assert [tuple(r) for r in spark.read.parquet(newest_path(spark, path)).collect()] == [("A", "Pune")]
 
 
 def menu(spark, rows):

@@ -64,8 +64,10 @@ def test_incremental_daily_sales_equals_full_refresh(spark, tmp_path):
     rows = [order("O1", ts="2024-01-01T10:00:00", total=5.0), order("O2", ts="2024-01-02T10:00:00", total=7.0),
             order("O3", ts="2024-01-01T12:00:00", total=9.0, order_type="takeaway"), order("O1", ts="2024-01-01T10:00:00", total=5.0)]
     all_facts = facts.fact_orders(bronze_of(spark, rows))
-    for part in ([rows[1]], [rows[0], rows[3]], [rows[2]]):
-        incremental.refresh_daily_sales(spark, facts.fact_orders(bronze_of(spark, part)), f"{base}/fo", f"{base}/daily")
+    # The second batch runs twice, as after a stop.
+    parts = [(0, [rows[1]]), (1, [rows[0], rows[3]]), (1, [rows[0], rows[3]]), (2, [rows[2]])]
+    for batch, part in parts:
+        incremental.refresh_daily_sales(spark, facts.fact_orders(bronze_of(spark, part)), batch, f"{base}/fo", f"{base}/daily")
     got = incremental.read_daily_sales(spark, f"{base}/daily")
     want = marts.daily_sales_summary(all_facts).select(*incremental.DAILY_COLUMNS)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
