@@ -20,6 +20,8 @@ from larder.llm.storage import stored
 
 #: Pages that must show a node before its entropy counts, and the importance that it then needs.
 LEAST_PAGES, LEAST_IMPORTANCE = 8, 0.3
+#: Parts that each site's pages are dealt into when they meet the site's tree, so that no task gets a whole large site.
+PARTS = 32
 
 #: Tags whose content is never text of the page.
 RAW = ("script", "style", "noscript", "template", "textarea", "title", "svg", "iframe", "object")
@@ -126,7 +128,8 @@ def main_text(pages: DataFrame) -> DataFrame:
         .groupBy("host", "path").agg((1 - F.avg(F.log("n") / F.log("pages"))).alias("importance"))
         .where(F.col("importance") < LEAST_IMPORTANCE)
         .groupBy("host").agg(F.collect_set("path").alias("weak"))
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
     )
     kept = F.filter("blocks", lambda b: F.when(F.col("framed"), b["article"]).otherwise(~F.coalesce(F.array_contains("weak", b["path"]), F.lit(False))))
-    return parsed.join(weak, "host", "left").select(
+    return parsed.withColumn("part", F.pmod(F.hash("row"), F.lit(PARTS))).join(weak, ["host", "part"], "left").select(
         "page_id", "url", F.array_join(F.transform(kept, lambda b: b["text"]), "\n\n").alias("text"))
