@@ -27,6 +27,8 @@ from larder.llm.storage import stored
 SHORTEST = 30
 #: Edits between lines that count as the same.
 EDITS = 1
+#: Parts that each class of repeated lines is dealt into.
+PARTS = 8
 
 
 def segments(length: int, edits: int) -> list[tuple[int, int]]:
@@ -163,8 +165,11 @@ def repeated_lines(documents: DataFrame, edits: int = EDITS) -> DataFrame:
         "line_places",
     )
     repeated = places.groupBy("class").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first < last")
+    # A class may hold a large share of all lines, so its places are dealt into parts.
+    parts = repeated.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
     return (
-        places.join(repeated, "class").where("place <> first").select("place.*")
+        places.withColumn("part", F.pmod(F.hash("place"), F.lit(PARTS)))
+        .join(parts, ["class", "part"]).where("place <> first").select("place.*")
         .groupBy("doc_id").agg(F.collect_set("line_no").alias("lines"))
     )
 
