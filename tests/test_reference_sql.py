@@ -20,7 +20,8 @@ def test_job_matches_reference_sql(spark, sample_dir, name):
 
 ODD_NAMES = ["fact_orders", "fact_order_items", "fact_reviews", "daily_sales_summary", "customer_360",
              "quality_rule_report", "repeated_orders", "orphan_order_references", "undecodable_messages",
-             "apply_customer_changes", "menu_price_history"]
+             "apply_customer_changes", "menu_price_history", "customer_cohort_retention", "customer_history",
+             "item_review_scorecard", "items_bought_together", "menu_item_daily_sales"]
 
 
 @pytest.mark.parametrize("name", ODD_NAMES)
