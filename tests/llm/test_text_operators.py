@@ -91,6 +91,26 @@ def test_repeated_passages_survive_insertions(documents, spark):
     assert chunks("x" * 100_000)[1][-1] == 100_000
 
 
+def test_every_copied_passage_of_fifty_words_is_found(spark):
+    rows = [(2 * i + side, f"{phrase(1000 + 2 * i + side, 30)} {phrase(5000 + i, 51)} {phrase(9000 + 2 * i + side, 30)}")
+            for i in range(500) for side in (0, 1)]
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.first_doc_id) for r in found} == {(2 * i + 1, 2 * i) for i in range(500)}
+
+
+def test_chunks_that_are_copied_from_many_places_are_no_passage(spark):
+    parts = [phrase(i, 8) for i in range(40)]
+    rows = [*enumerate(parts), (100, " ".join(parts))]
+    assert repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).count() == 0
+
+
+def test_passages_without_white_space(spark):
+    rng = random.Random(4)
+    one, two, copied = ("".join(chr(rng.randint(0x4E00, 0x9FFF)) for _ in range(60)) for _ in range(3))
+    (found,) = repeated_passages(spark.createDataFrame([(1, one + copied), (2, copied + two)], "doc_id long, text string")).collect()
+    assert found.doc_id == 2 and (copied + two)[found.start : found.end] in copied
+
+
 def test_tokens_match_the_public_tokenizer(documents):
     file = rank_file()
     encoder = BytePairEncoder(open(file, "rb").read())
