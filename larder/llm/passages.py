@@ -84,6 +84,8 @@ def repeated_passages(documents: DataFrame, least_words: int = LEAST_WORDS) -> D
     pieces = stored(texts.mapInPandas(cut, "doc_id long, digest long, end int, start int, last_word int, first_word int"), "chunks")
     place = F.struct("doc_id", "start")
     repeated = pieces.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").select("digest", "first")
+    # Read from a table, both sides of the join are plain shuffles, which Spark splits where one digest has very many rows.
+    repeated = stored(repeated, "repeated_chunks")
     copied = pieces.join(repeated, "digest").where(place > F.col("first")).dropDuplicates(["doc_id", "start"])
     in_order = Window.partitionBy("doc_id").orderBy("start")
     apart = F.coalesce(F.col("start") > F.lag("end").over(in_order), F.lit(True))
