@@ -98,18 +98,27 @@ def classify_reviews(prompts: DataFrame, backend, model: str, attempt: int = 1)
     ``backend`` takes a pandas Series of prompts and returns a Series of answer
     texts of the same length; it runs once per Arrow batch inside the tasks, so
     a client can be created per partition and calls are spread over the
-    cluster. A batch whose call fails yields null answers, which later
-    attempts can retry. Store the result before using it: Spark may evaluate
+    cluster. If the call for a batch fails, its prompts are sent one by one;
+    those that fail again are logged and get null answers, which later attempts can retry. Store the result before using it: Spark may evaluate
     a plan more than once, and each evaluation would call the model again.
     """
+    import logging
+
     import pandas as pd
 
+    def one(prompt: str) -> str | None:
+        try:
+            return pd.Series(backend(pd.Series([prompt]))).iloc[0]
+        except Exception:
+            logging.getLogger("larder.reviews").exception("A model call failed")
+            return None
+
     def call(batches):
         for pdf in batches:
             try:
                 answers = pd.Series(backend(pdf["prompt"])).reset_index(drop=True)
             except Exception:
-                answers = pd.Series([None] * len(pdf), dtype="object")
+                answers = pd.Series([one(prompt) for prompt in pdf["prompt"]], dtype="object")
             yield pd.DataFrame(
                 {
                     "review_id": pdf["review_id"].reset_index(drop=True),
