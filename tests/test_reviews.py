@@ -85,3 +85,11 @@ def test_model_calls_store_one_answer_per_review_and_survive_failures(spark):
 
     failed = reviews.classify_reviews(prompts, failing, model="stub", attempt=2).collect()
     assert sorted((r.review_id, r.analysis_json) for r in failed) == [("A", None), ("B", None)]
+
+    def failing_for_one(batch):
+        if batch.str.endswith("late").any():
+            raise RuntimeError("prompt refused")
+        return batch.map(lambda _: fixed)
+
+    partly = reviews.classify_reviews(prompts.coalesce(1), failing_for_one, model="stub", attempt=3).collect()
+    assert sorted((r.review_id, r.analysis_json) for r in partly) == [("A", fixed), ("B", None)]
