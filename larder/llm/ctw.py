@@ -3,24 +3,32 @@
 Bytes are predicted bit by bit. Every context of up to five preceding bytes counts the
 bits that followed it in the training texts, and Krichevsky-Trofimov estimates from
 these counts are mixed over all depths with the weights of context-tree weighting.
-Contexts are told apart by 64 classes of bytes. The ``NODES`` most frequent contexts have
-nodes of their own, so the tree's size is bounded whatever the input; what follows rarer
-contexts is counted in a rest node of their parent. All training texts are counted.
+Contexts are told apart by 64 classes of bytes. Every context that the training texts
+hold is a node, so the tree grows with them. It is a stored table: contexts that share
+their nearest ``SHARED`` bytes are weighted in one task, and only sums over shorter
+contexts, whose number is bounded by the classes, meet in one place. Texts are scored
+in chunks, each joined with the probabilities of the bytes and contexts that it holds.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from larder.llm.storage import stored
 
-#: Longest context in bytes, nodes of the tree and words sent to every task at most.
-DEPTH, NODES, WORDS = 5, 32_000, 100_000
+#: Longest context in bytes, nearest bytes that one task's contexts share, and words sent to every task at most.
+DEPTH, SHARED, WORDS = 5, 3, 100_000
+#: Bytes of text for each part of the tree, and parts at most: every chunk has a row for each.
+PART, MOST_PARTS = 4_000_000, 4096
+#: Bytes of text that are scored together, and such chunks that look up a part of the tree together.
+CHUNK, TOGETHER = 8_000_000, 64
 #: End of a text: it can't occur inside a word.
 END = b"\n"
 
@@ -60,106 +68,94 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.9189385332046727 + 1 / (12 * y) - 1 / (360 * y**3) - np.log(product)
 
 
-def _bits(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Zeros and ones after each of the 255 bit prefixes of a byte, from byte counts."""
-    parts = [counts.reshape(len(counts), 1 << level, 2, -1).sum(axis=3) for level in range(8)]
-    both = np.concatenate(parts, axis=1)
-    return both[..., 0], both[..., 1]
+def _within(depth: int) -> int:
+    """Mask that cuts the context of a node to ``depth`` bytes."""
+    return (1 << 6 * depth + 8) - 1
 
 
-def _block(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Log probability of all bits by the estimator, and its next probability of a one."""
-    zeros, ones = _bits(counts)
-    total = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - np.log(np.pi)
-    return total, (ones + 0.5) / (zeros + ones + 1)
+def _steps(keys: np.ndarray):
+    """Node and next bit of each of the eight bits of a byte; a node is a context and the bits before."""
+    byte = keys & 255
+    for level in range(8):
+        yield keys - byte + (1 << level | byte >> (8 - level)), byte >> (7 - level) & 1
 
 
-def weigh(levels: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    """Log10 probability of every byte after every node, nodes in the order of ``levels``.
+def leaves(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted nodes of full depth with their zeros and ones, from contexts with a next byte."""
+    node, bit = (np.concatenate(x) for x in zip(*_steps(keys), strict=True))
+    node, row = np.unique(node, return_inverse=True)
+    n = np.tile(n, 8)
+    return node, np.bincount(row, n * (1 - bit), len(node)), np.bincount(row, n * bit, len(node))
 
-    ``levels`` has for each depth the sorted contexts and their byte counts; the parent
-    of a context is the one without its farthest byte.
+
+def weigh(node: np.ndarray, zeros: np.ndarray, ones: np.ndarray, split: np.ndarray | None, depth: int, last: int):
+    """Levels of the tree from depth ``last`` to ``depth``, and the sums that the level above needs.
+
+    A level has its sorted nodes, the weight of each against its longer contexts and its
+    own probability of a one. ``split`` is the log probability by longer contexts.
     """
-    parents = [None] + [np.searchsorted(levels[d - 1][0], levels[d][0] & np.uint64((1 << 6 * (d - 1)) - 1)) for d in range(1, len(levels))]
-    shares, below = [None] * len(levels), None
-    for depth in range(len(levels) - 1, -1, -1):
-        counts = levels[depth][1]
-        own, next_one = _block(counts)
-        if below is None:
-            shares[depth] = (np.ones_like(own, np.float32), next_one.astype(np.float32), next_one.astype(np.float32))
-            below = own
-            continue
-        rest, split = counts.copy(), np.zeros_like(own)
-        np.subtract.at(rest, parents[depth + 1], levels[depth + 1][1])
-        np.add.at(split, parents[depth + 1], below)
-        rest_own, rest_one = _block(rest)
-        split += rest_own
-        both = np.logaddexp(own, split)
-        shares[depth] = (np.exp(own - both).astype(np.float32), next_one.astype(np.float32), rest_one.astype(np.float32))
-        below = both - np.log(2)
-    out, mixed, left = [], np.zeros((1, 255), np.float32), np.ones((1, 255), np.float32)
-    for depth, (share, one, rest) in enumerate(shares):
-        if depth:
-            mixed, left = mixed[parents[depth]], left[parents[depth]]
-        mixed, left = mixed + left * share * one, left * (1 - share)
-        chance = np.clip(mixed + left * rest, 1e-12, 1 - 1e-7)
-        logs = np.zeros((len(share), 1))
-        for level in range(8):
-            ones = chance[:, (1 << level) - 1 : (2 << level) - 1].astype(np.float64)
-            logs = (logs[..., None] + np.log10(np.stack([1 - ones, ones], axis=2))).reshape(len(share), -1)
-        out.append(logs.astype(np.float32))
-    return np.concatenate(out)
-
-
-def branches(nodes: list[np.ndarray]) -> np.ndarray:
-    """Node reached from each node by the class of one more preceding byte.
-
-    ``nodes`` has the contexts by depth. Where no deeper node exists, the way ends in a
-    second copy of the node, which every further byte leads back to.
+    levels = []
+    while True:
+        own = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - np.log(np.pi)
+        both = own if split is None else np.logaddexp(own, split)
+        levels.append((node, np.exp(own - both), (ones + 0.5) / (zeros + ones + 1)))
+        below = own if split is None else both - np.log(2)
+        if depth == last:
+            return levels[::-1], (node, zeros, ones, below)
+        depth -= 1
+        node, row = np.unique(node & _within(depth), return_inverse=True)
+        zeros, ones, split = (np.bincount(row, x, len(node)) for x in (zeros, ones, below))
+
+
+def log_chances(keys: np.ndarray, levels: list) -> np.ndarray:
+    """Log10 probability of the byte after the context of each key.
+
+    ``levels`` starts at depth 0. Where a longer context was never met, the longest one
+    that was speaks for it.
     """
-    count = sum(map(len, nodes))
-    ended = np.arange(2 * count) % count + count
-    out = np.repeat(ended[:, None], 64, axis=1).astype(np.int32)
-    first = 0
-    for depth in range(1, len(nodes)):
-        parent = np.searchsorted(nodes[depth - 1], nodes[depth] & np.uint64((1 << 6 * (depth - 1)) - 1)) + first
-        first += len(nodes[depth - 1])
-        out[parent, (nodes[depth] >> np.uint64(6 * (depth - 1))).astype(np.int64)] = first + np.arange(len(nodes[depth]))
+    out = np.zeros(len(keys))
+    for wanted, bit in _steps(keys):
+        mixed, left, rest = np.zeros(len(keys)), np.ones(len(keys)), np.full(len(keys), 0.5)
+        for depth, (node, share, one) in enumerate(levels):
+            if not len(node):
+                continue
+            cut = wanted & _within(depth)
+            at = np.minimum(np.searchsorted(node, cut), len(node) - 1)
+            met = node[at] == cut
+            weight = np.where(met, share[at], 0)
+            mixed += left * weight * one[at]
+            left *= 1 - weight
+            rest = np.where(met, one[at], rest)
+        chance = mixed + left * rest
+        out += np.log10(np.where(bit == 1, chance, 1 - chance))
     return out
 
 
-def score(tokens: list[bytes], logs: np.ndarray, tree: np.ndarray) -> float:
-    """Log10 probability of words joined by single spaces, and of the end after them."""
-    data = np.frombuffer(b" ".join(tokens) + END, dtype=np.uint8)
-    codes = np.concatenate([np.full(DEPTH, CLASSES[END[0]]), CLASSES[data]])
-    node = np.zeros(len(data), dtype=np.int32)
-    for back in range(1, DEPTH + 1):
-        node = tree[node, codes[DEPTH - back : len(codes) - back]]
-    return float(logs[node % len(logs), data].sum(dtype=np.float64))
+def byte_keys(text: str | None) -> np.ndarray:
+    """Context and byte, in the lowest eight bits, of every byte of a text's words and its end."""
+    data = np.frombuffer(b" ".join(words(text)) + END, dtype=np.uint8)
+    return (contexts(data) << np.uint64(8) | data).astype(np.int64)
 
 
-def _count_bytes(frames):
-    """Occurrences of every context with its next byte, one row each for a partition."""
-    keys, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
-    waiting, size = [], 0
+def _packed(keys: np.ndarray) -> bytes:
+    """Sorted numbers as their differences, which compress well."""
+    return np.diff(keys, prepend=0).tobytes()
 
-    def merged():
-        new = np.sort(np.concatenate([np.empty(0, np.uint64), *waiting]))
-        starts = np.flatnonzero(np.concatenate([[len(new) > 0], new[1:] != new[:-1]]))
-        new, times = new[starts], np.diff(starts, append=len(new))
-        both, where = np.unique(np.concatenate([keys, new]), return_inverse=True)
-        return both, np.bincount(where, np.concatenate([counts, times]), len(both)).astype(np.int64)
 
-    for frame in frames:
-        for text in frame["text"]:
-            data = np.frombuffer(b" ".join(words(text)) + END, dtype=np.uint8)
-            waiting.append(contexts(data) << np.uint64(8) | data)
-            size += len(data)
-            if size > 8_000_000:
-                keys, counts = merged()
-                waiting, size = [], 0
-    keys, counts = merged()
-    yield pd.DataFrame({"key": keys.astype(np.int64), "n": counts})
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(data, np.int64))
+
+
+def _part(keys: np.ndarray, parts: int) -> np.ndarray:
+    """Part of the tree that holds the context of each key, by its nearest ``SHARED`` bytes."""
+    shared = (keys >> 8 & (1 << 6 * SHARED) - 1).astype(np.uint64)
+    return ((shared * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
+
+
+def _merged(keys: list[np.ndarray], n: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Different keys in order, with the sums of their counts."""
+    found, row = np.unique(np.concatenate(keys), return_inverse=True)
+    return found, np.bincount(row, np.concatenate(n), len(found)).astype(np.int64)
 
 
 def _count_words(frames):
@@ -175,26 +171,102 @@ def _count_words(frames):
     yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
 
 
-def train_tree(texts: DataFrame) -> tuple[list[np.ndarray], np.ndarray]:
-    """Contexts by depth and the log10 probabilities after them, from all of ``text``."""
-    counts = stored(texts.select("text").mapInPandas(_count_bytes, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "byte_counts")
-    context = F.shiftright("key", 8)
-    by_depth = F.explode(F.array(*[F.struct(F.lit(d).alias("depth"), context.bitwiseAND(F.lit((1 << 6 * d) - 1)).alias("context")) for d in range(DEPTH + 1)]))
-    # A shorter context is at least as frequent, so every chosen node has its parent.
-    chosen = counts.select(by_depth.alias("c"), "n").groupBy("c").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "c").limit(NODES)
-    chosen = stored(chosen.select("c.*"), "tree_nodes")
-    levels = []
-    for depth in range(DEPTH + 1):
-        here = counts.select(context.bitwiseAND(F.lit((1 << 6 * depth) - 1)).alias("context"), F.col("key").bitwiseAND(F.lit(255)).alias("byte"), "n")
-        found = here.join(F.broadcast(chosen.where(F.col("depth") == depth)), "context").groupBy("context", "byte").agg(F.sum("n").alias("n")).toArrow()
-        node, byte, n = (found.column(i).to_numpy() for i in range(3))
-        nodes, row = np.unique(node.astype(np.uint64), return_inverse=True)
-        if not depth and not len(nodes):
-            nodes = np.zeros(1, np.uint64)
-        table = np.zeros((len(nodes), 256))
-        table[row, byte] = n
-        levels.append((nodes, table))
-    return [nodes for nodes, _ in levels], weigh(levels)
+def tree_scores(texts: DataFrame) -> DataFrame:
+    """``(id, score)``: log10 probability of every text by the tree of those with ``training``.
+
+    ``texts`` is a stored table of ``id``, ``chunk``, ``text`` and ``training``.
+    """
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = min(size // PART + 1, MOST_PARTS)
+
+    def count(frames):
+        """Contexts with a next byte of each chunk by part, and how often training texts have them."""
+
+        def counted(chunk, texts, training):
+            keys = [byte_keys(text) for text in texts]
+            learned = np.repeat(np.array(training, dtype=bool), [len(k) for k in keys])
+            # The lowest bit tells training texts, so that one sort does for both.
+            both = np.sort(np.concatenate(keys) << 1 | learned)
+            starts = np.flatnonzero(np.concatenate([[True], both[1:] >> 1 != both[:-1] >> 1]))
+            keys, n = both[starts] >> 1, np.add.reduceat(both & 1, starts)
+            part = _part(keys, parts)
+            order = np.argsort(part, kind="stable")
+            cuts = np.flatnonzero(np.diff(part[order])) + 1
+            return pd.DataFrame([(chunk, part[rows[0]], _packed(keys[rows]), n[rows].tobytes()) for rows in np.split(order, cuts)],
+                                columns=["chunk", "part", "keys", "n"])
+
+        waiting, held, training = None, [], []
+        for frame in frames:
+            for chunk, text, learn in zip(frame["chunk"], frame["text"], frame["training"], strict=True):
+                if chunk != waiting and held:
+                    yield counted(waiting, held, training)
+                    held, training = [], []
+                waiting = chunk
+                held.append(text)
+                training.append(learn)
+        if held:
+            yield counted(waiting, held, training)
+
+    def merge(rows: pd.DataFrame) -> pd.DataFrame:
+        keys, n = [_unpacked(k) for k in rows["keys"]], [np.frombuffer(x, np.int64) for x in rows["n"]]
+        keys, n = _merged([k[m > 0] for k, m in zip(keys, n, strict=True)], [m[m > 0] for m in n])
+        return pd.DataFrame({"part": rows["part"].iloc[:1], "keys": [_packed(keys)], "n": [n.tobytes()]})
+
+    def subtree(rows: pd.DataFrame):
+        return weigh(*leaves(_unpacked(rows["keys"].iloc[0]), np.frombuffer(rows["n"].iloc[0], np.int64)), None, DEPTH, SHARED)
+
+    def sums(frames):
+        for frame in frames:
+            for i in range(len(frame)):
+                node, zeros, ones, split = subtree(frame.iloc[i : i + 1])[1]
+                yield pd.DataFrame({"node": node & _within(SHARED - 1), "zeros": zeros, "ones": ones, "split": split}).groupby("node", as_index=False).sum()
+
+    packed = "part long, keys binary, n binary"
+    keys = stored(texts.select("chunk", "text", "training").mapInPandas(count, f"chunk long, {packed}"), "chunk_bytes")
+    # A part that all chunks have is merged, and later looked up, for some chunks at a time.
+    groups = (keys.select("chunk").distinct().count() // TOGETHER) + 1
+    keys = keys.withColumn("group", F.pmod(F.xxhash64("chunk"), F.lit(groups)).cast("int"))
+    tree = keys.groupBy("part", "group").applyInPandas(merge, packed)
+    tree = stored(tree.groupBy("part").applyInPandas(merge, packed) if groups > 1 else tree, "tree")
+    found = (
+        tree.mapInPandas(sums, "node long, zeros double, ones double, split double")
+        .groupBy("node").agg(F.sum("zeros"), F.sum("ones"), F.sum("split")).orderBy("node").toArrow()
+    )
+    top = weigh(*(found.column(i).to_numpy() for i in range(4)), SHARED - 1, 0)[0]
+    sent = texts.sparkSession.sparkContext.broadcast(top)
+
+    def look_up(nodes: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
+        if not len(wanted):
+            return pd.DataFrame({"chunk": [], "keys": [], "logs": []})
+        levels = sent.value + subtree(nodes)[0]
+        lists = [_unpacked(k) for k in wanted["keys"]]
+        different, row = np.unique(np.concatenate(lists), return_inverse=True)
+        logs = np.split(log_chances(different, levels).astype(np.float32)[row], np.cumsum([len(k) for k in lists])[:-1])
+        return pd.DataFrame({"chunk": wanted["chunk"], "keys": wanted["keys"], "logs": [x.tobytes() for x in logs]})
+
+    def add(rows: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        key = np.concatenate([_unpacked(k) for k in known["keys"]])
+        log = np.concatenate([np.frombuffer(x, np.float32) for x in known["logs"]])
+        order = np.argsort(key, kind="stable")
+        key, log = key[order], log[order]
+        return pd.DataFrame({"id": rows["id"], "score": [log[np.searchsorted(key, byte_keys(text))].sum(dtype=np.float64) for text in rows["text"]]})
+
+    spread = tree.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+    logs = (
+        spread.groupBy("part", "group").cogroup(keys.select("part", "group", "chunk", "keys").groupBy("part", "group"))
+        .applyInPandas(look_up, "chunk long, keys binary, logs binary")
+    )
+    return texts.select("chunk", "id", "text").groupBy("chunk").cogroup(logs.groupBy("chunk")).applyInPandas(add, "id long, score double")
+
+
+@F.pandas_udf(LongType())
+def _chunk(sizes: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """Number of the chunk of each text within its partition, from the sizes of the texts."""
+    total = 0
+    for size in sizes:
+        until = total + size.cumsum()
+        yield until // CHUNK
+        total = int(until.iloc[-1]) if len(until) else total
 
 
 def scored(documents: DataFrame, training: str = "training") -> DataFrame:
@@ -208,19 +280,22 @@ def scored(documents: DataFrame, training: str = "training") -> DataFrame:
     replaced.
     """
     spark = documents.sparkSession
-    learn = documents.where(training)
-    nodes, logs = train_tree(learn)
+    others = [c for c in documents.columns if c not in ("text", "n_tokens", "n_known", "train_tokens", "base_score", "score")]
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    texts = stored(
+        documents.select(F.struct(*others).alias("row"), "text", F.coalesce(F.col(training), F.lit(False)).alias("training"),
+                         F.monotonically_increasing_id().alias("id"), (F.shiftleft(F.spark_partition_id().cast("long"), 32) + _chunk(size)).alias("chunk")),
+        "texts")
+    learn = texts.where("training")
     counts = stored(learn.select("text").mapInPandas(_count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")), "word_counts")
     total, different = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     frequent = counts.where(F.col("n") * WORDS >= total).toArrow()
     common = dict(zip(frequent.column(0).to_pylist(), np.log10(frequent.column(1).to_numpy() + 0.5).tolist(), strict=True))
-    sent = spark.sparkContext.broadcast((logs, nodes, common))
+    sent = spark.sparkContext.broadcast(common)
 
-    @F.pandas_udf("n_tokens long, common long, logs double, score double, rare array<binary>, times array<int>")
+    @F.pandas_udf("n_tokens long, common long, logs double, rare array<binary>, times array<int>")
     def measure(texts: pd.Series) -> pd.DataFrame:
-        logs, _, known = sent.value
-        tree = _branches(sent)
-        out = []
+        known, out = sent.value, []
         for text in texts:
             tokens = words(text)
             sure, value, rare, times = 0, 0.0, [], []
@@ -232,11 +307,10 @@ def scored(documents: DataFrame, training: str = "training") -> DataFrame:
                 else:
                     sure += n
                     value += n * log
-            out.append((len(tokens) + 1, sure, value, score(tokens, logs, tree), rare, times))
-        return pd.DataFrame(out, columns=["n_tokens", "common", "logs", "score", "rare", "times"])
+            out.append((len(tokens) + 1, sure, value, rare, times))
+        return pd.DataFrame(out, columns=["n_tokens", "common", "logs", "rare", "times"])
 
-    others = [c for c in documents.columns if c not in ("text", "n_tokens", "n_known", "train_tokens", "base_score", "score")]
-    rows = stored(documents.select(F.struct(*others).alias("row"), measure("text").alias("m"), F.monotonically_increasing_id().alias("id")), "measured")
+    rows = stored(texts.select("row", measure("text").alias("m"), "id"), "measured")
     rare = (
         rows.select("id", F.explode(F.arrays_zip("m.rare", "m.times")).alias("w")).select("id", F.col("w.rare").alias("word"), "w.times")
         .join(counts, "word", "left")
@@ -244,18 +318,7 @@ def scored(documents: DataFrame, training: str = "training") -> DataFrame:
                            F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("known"))
     )
     scale = float(np.log10(total + 0.5 * (different + 1)))
-    return rows.join(rare, "id", "left").select(
+    return rows.join(tree_scores(texts), "id").join(rare, "id", "left").select(
         "row.*", "m.n_tokens", (F.col("m.common") + F.coalesce("known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("m.logs") + F.coalesce(rare["logs"], F.lit(0.0)) - F.col("m.n_tokens") * scale).alias("base_score"), "m.score")
-
-
-_BRANCHES: dict = {}
-
-
-def _branches(sent) -> np.ndarray:
-    """The branches of a broadcast tree, made once in each Python process."""
-    nodes = sent.value[1]
-    if _BRANCHES.get("nodes") is not nodes:
-        _BRANCHES.update(nodes=nodes, rows=branches(nodes))
-    return _BRANCHES["rows"]
+        (F.col("m.logs") + F.coalesce(rare["logs"], F.lit(0.0)) - F.col("m.n_tokens") * scale).alias("base_score"), "score")

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from larder.llm.bpe import ByteBpe, BytePairEncoder, rank_file
 from larder.llm.components import connected_components
-from larder.llm.ctw import branches, contexts, score, scored, weigh, words
+from larder.llm import ctw
+from larder.llm.ctw import DEPTH, byte_keys, leaves, log_chances, scored, weigh, words
 from larder.llm.jaccard import near_documents
 from larder.llm.lines import SHORTEST, segment_keys, within, without_repeated_lines
 from larder.llm.mixing import bisect_exponent, mixed
@@ -128,16 +129,11 @@ def test_tokens_match_the_public_tokenizer(documents):
 
 
 def test_tree_gives_probabilities_and_beats_word_counts(spark):
-    data = np.frombuffer(b"abracadabra abracadabra\n" * 30, np.uint8)
-    depths = []
-    for depth in range(3):
-        nodes, row = np.unique(contexts(data) & np.uint64((1 << 6 * depth) - 1), return_inverse=True)
-        table = np.zeros((len(nodes), 256))
-        np.add.at(table, (row, data), 1)
-        depths.append((nodes, table))
-    logs = weigh(depths)
-    assert np.allclose((10.0**logs).sum(axis=1), 1, atol=1e-3)
-    assert score([b"abracadabra"], logs, branches([n for n, _ in depths])) > score([b"bacarbadara"], logs, branches([n for n, _ in depths]))
+    keys, n = np.unique(byte_keys("abracadabra abracadabra " * 30), return_counts=True)
+    levels = weigh(*leaves(keys, n), None, DEPTH, 0)[0]
+    for context in [*np.unique(keys >> 8)[:20], 12345]:
+        assert (10.0 ** log_chances(np.arange(256) + (int(context) << 8), levels)).sum() == pytest.approx(1)
+    assert log_chances(byte_keys("abracadabra"), levels).sum() > log_chances(byte_keys("bacarbadara"), levels).sum()
     rows = spark.createDataFrame([(i, phrase(i % 40, 60) if i % 9 else None, i % 5 != 1) for i in range(200)], "doc_id long, text string, training boolean")
     found = {r.doc_id: r for r in scored(rows).collect()}
     counts = Counter(w for r in rows.collect() if r.training for w in [*words(r.text), b"\n"])
@@ -149,6 +145,21 @@ def test_tree_gives_probabilities_and_beats_word_counts(spark):
         assert got.base_score == pytest.approx(sum(log10(counts[t] + 0.5) - scale for t in tokens))
 
 
+def test_every_context_of_the_training_texts_counts(spark, monkeypatch):
+    for name, value in (("PART", 20_000), ("TOGETHER", 2)):
+        monkeypatch.setattr(ctw, name, value)
+    rng = random.Random(8)
+    # Random made-up letters: far more than 32,000 contexts, nearly all of them met once.
+    texts = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=2000)) for _ in range(60)]
+    rows = spark.createDataFrame([(i, t, i < 50) for i, t in enumerate([*texts, texts[0]])], "doc_id long, text string, training boolean")
+    found = {r.doc_id: r.score for r in scored(rows).collect()}
+    keys, n = np.unique(np.concatenate([byte_keys(t) for t in texts[:50]]), return_counts=True)
+    levels = weigh(*leaves(keys, n), None, DEPTH, 0)[0]
+    assert len(np.unique(keys >> 8)) > 32_000
+    assert found == {i: pytest.approx(log_chances(byte_keys(t), levels).sum(), rel=1e-5) for i, t in enumerate([*texts, texts[0]])}
+    assert found[60] == found[0]
+
+
 def test_quality_of_held_out_texts(spark):
     rows = [(i, phrase(i, 60) if i % 3 else " ".join([phrase(i, 1).upper() + "!!"] * 40), int(i % 3 > 0)) for i in range(300)]
     texts = spark.createDataFrame([r[:2] for r in rows] + [(999, None), (1000, "")], "doc_id long, text string")
