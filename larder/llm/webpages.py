@@ -5,6 +5,7 @@ classes that leads to it. Each node's importance comes from entropies over the s
 text found on all pages alike says nothing about a page, a text found on one page says
 most; a node is as important as its texts are on average. Branches that are unimportant,
 or whose tags and names say that they aren't the article, are removed from every page.
+An article element is evidence for what it holds, which needs less importance to stay.
 """
 
 from __future__ import annotations
@@ -18,8 +19,10 @@ from pyspark.sql import functions as F
 
 from larder.llm.storage import stored
 
-#: Pages that must show a node before its entropy counts, and the importance that it then needs.
-LEAST_PAGES, LEAST_IMPORTANCE = 8, 0.3
+#: Pages that must show a node before its entropy counts, and the importance that it then needs outside and inside an article.
+LEAST_PAGES, LEAST_IMPORTANCE, LEAST_IN_ARTICLE = 8, 0.3, 0.15
+#: On fewer pages, but at least so many, a node goes only if all of them show the same texts there.
+FEW_PAGES = 3
 #: Parts that each site's pages are dealt into when they meet the site's tree, so that no task gets a whole large site.
 PARTS = 32
 
@@ -105,9 +108,11 @@ def main_text(pages: DataFrame) -> DataFrame:
     """``(page_id, url, text)`` with the main text of every row of ``pages`` (``page_id``, ``url``, ``html``).
 
     Blocks of text are joined by an empty line, in page order. A page without main text,
-    or with null html, gets an empty string. Blocks inside an ``article`` or ``main``
-    element need no evidence of the site; where a page has such an element, only blocks
-    inside it count. Pages with a null url form a site of their own.
+    or with null html, gets an empty string. Where a page has an ``article``
+    or ``main`` element, only blocks inside it count, and all of them stay if the site's
+    tree would leave none. Equal pages of a site count once in its tree; a node on fewer
+    than ``FEW_PAGES`` pages is judged by tags and names alone. Pages with a null url
+    form a site of their own.
     """
 
     @F.pandas_udf("array<struct<path:string,article:boolean,text:string>>")
@@ -118,18 +123,25 @@ def main_text(pages: DataFrame) -> DataFrame:
     parsed = stored(
         pages.select("page_id", "url", host.alias("host"), parse("html").alias("blocks"), F.monotonically_increasing_id().alias("row"))
         .withColumn("framed", F.exists("blocks", lambda b: b["article"])), "page_blocks")
-    # Only pages without an article element need the site's evidence.
-    open_pages = parsed.where("not framed").select("host", "row", F.explode("blocks").alias("b")).select("host", "row", "b.path", F.xxhash64("b.text").alias("text"))
-    seen = open_pages.distinct().groupBy("host", "path", "text").agg(F.count("*").alias("n"))
-    shown = open_pages.select("host", "path", "row").distinct().groupBy("host", "path").agg(F.count("*").alias("pages"))
+    shown = (
+        parsed.select("host", F.xxhash64("blocks").alias("page"), F.explode("blocks").alias("b"))
+        .select("host", "page", F.xxhash64("b.path").alias("path"), "b.article", F.xxhash64("b.text").alias("text")).distinct()
+    )
+    pages = shown.select("host", "path", "page").distinct().groupBy("host", "path").agg(F.count("*").alias("pages"))
+    texts = (
+        shown.groupBy("host", "path", "article", "text").agg(F.count("*").alias("n"))
+        .groupBy("host", "path", "article").agg(F.avg(F.log("n")).alias("spread"), F.min("n").alias("least"))
+    )
     # A text on n of m pages has the entropy log(n) / log(m).
+    needed = F.when(F.col("article"), LEAST_IN_ARTICLE).otherwise(LEAST_IMPORTANCE)
     weak = (
-        seen.join(shown, ["host", "path"]).where(F.col("pages") >= LEAST_PAGES)
-        .groupBy("host", "path").agg((1 - F.avg(F.log("n") / F.log("pages"))).alias("importance"))
-        .where(F.col("importance") < LEAST_IMPORTANCE)
+        texts.join(pages, ["host", "path"]).where(F.col("pages") >= FEW_PAGES)
+        .where(F.when(F.col("pages") >= LEAST_PAGES, 1 - F.col("spread") / F.log("pages") < needed).otherwise(F.col("least") == F.col("pages")))
         .groupBy("host").agg(F.collect_set("path").alias("weak"))
         .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
     )
-    kept = F.filter("blocks", lambda b: F.when(F.col("framed"), b["article"]).otherwise(~F.coalesce(F.array_contains("weak", b["path"]), F.lit(False))))
+    inside = F.filter("blocks", lambda b: b["article"] | ~F.col("framed"))
+    strong = F.filter(inside, lambda b: ~F.coalesce(F.array_contains("weak", F.xxhash64(b["path"])), F.lit(False)))
+    kept = F.when(F.col("framed") & (F.size(strong) == 0), inside).otherwise(strong)
     return parsed.withColumn("part", F.pmod(F.hash("row"), F.lit(PARTS))).join(weak, ["host", "part"], "left").select(
         "page_id", "url", F.array_join(F.transform(kept, lambda b: b["text"]), "\n\n").alias("text"))

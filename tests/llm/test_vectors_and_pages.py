@@ -59,3 +59,17 @@ def test_article_without_the_other_parts(spark):
     rows = spark.createDataFrame([(1, "http://a.example/1", page), *plain, (90, None, None), (91, "x", "")], "page_id long, url string, html string")
     found = {r.page_id: r.text for r in main_text(rows).collect()}
     assert found == {1: "A & B\n\nOne two three\n\nfour\n\nx\n\ny", 90: "", 91: ""} | {i: f"Story number {i}" for i in range(2, 22)}
+
+
+def test_texts_that_a_site_repeats_inside_its_articles_go(spark):
+    def page(story, top="Our readers pay for this."):
+        return f"<body><article><h1>Title {story}</h1><div class='box'>{top}</div><p>Story {story}</p></article>"
+
+    large = [(i, f"http://a.example/{i}", page(i)) for i in range(20)]
+    small = [(i, f"http://b.example/{i}", page(i)) for i in range(20, 24)]
+    single = [(30, "http://c.example/", page(30))]
+    # The same page at many addresses says nothing about its parts.
+    copies = [(i, f"http://d.example/?ref={i}", page("same")) for i in range(40, 60)]
+    found = {r.page_id: r.text for r in main_text(spark.createDataFrame(large + small + single + copies, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"Title {i}\n\nStory {i}" for i in range(24)} | {30: "Title 30\n\nOur readers pay for this.\n\nStory 30"} | {
+        i: "Title same\n\nOur readers pay for this.\n\nStory same" for i in range(40, 60)}
