@@ -35,11 +35,11 @@ INLINE = ("a abbr acronym b bdi bdo big br cite code data del dfn em font i img
           "strong sub sup time tt u var wbr input").split()
 #: Tags that stand alone.
 VOID = "area base br col embed hr img input link meta source track wbr".split()
-#: Words in a class, id or role that name other parts than the article.
+#: Whole classes, ids and roles that name other parts than the article; longer names, such as has-sidebar, may stand for a layout.
 NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|footer|gdpr|masthead|menu|modal|nav\w*|"
+    r"(?:^|\s)(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|footer|gdpr|masthead|menu|modal|nav\w*|"
     r"newsletter|notices?|pagination|popup|promo\w*|related|replies|reply|search|share|sharing|sidebar|social|sponsor\w*|subscribe|"
-    r"toolbar|widget|contentinfo|complementary|navigation)(?=$|[\s_-])", re.I)
+    r"toolbar|widget|contentinfo|complementary|navigation)(?=$|\s)", re.I)
 
 TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|([^<]+|<)", re.S)
 NAMED = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -50,12 +50,12 @@ def blocks(page: str | None) -> list[tuple[str, bool, str]]:
 
     References are decoded and white space is one blank. Missing end tags are closed as
     a browser does: an end tag closes everything opened inside, a new paragraph or list
-    item the one before.
+    item the one before. An article in a form or in a branch removed for its name stays.
     """
     out: list[tuple[str, bool, str]] = []
     text: list[str] = []
-    #: Open elements that aren't inline: tag, path, whether removed, whether in an article.
-    open_: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
+    #: Open elements that aren't inline: tag, path, whether removed (2 if even with an article inside), whether in an article.
+    open_: list[tuple[str, str, int, bool]] = [("", "", 0, False)]
     page, at = page or "", 0
 
     def flush() -> None:
@@ -96,10 +96,14 @@ def blocks(page: str | None) -> list[tuple[str, bool, str]]:
             if tag in ("p", "li", "dt", "dd", "tr", "td", "th", "option") and open_[-1][0] == tag or open_[-1][0] == "p":
                 open_.pop()
             _, path, removed, article = open_[-1]
-            article = article or tag in ("article", "main")
-            # The header of an article holds its title.
-            aside = tag in ASIDE and not (tag == "header" and article) or bool(names and NAMES.search(names) and tag not in ("html", "body", "article", "main"))
-            open_.append((tag, f"{path}/{tag}{'.' + names if names else ''}", removed or aside, article))
+            if tag in ("article", "main"):
+                removed = removed if article or removed == 2 else 0
+                article = True
+            elif tag in ASIDE and not (tag == "header" and article):  # The header of an article holds its title.
+                removed = max(removed, 1 if tag == "form" else 2)
+            elif names and NAMES.search(names) and tag not in ("html", "body"):
+                removed = max(removed, 1)
+            open_.append((tag, f"{path}/{tag}{'.' + names if names else ''}", removed, article))
     flush()
     return out
 

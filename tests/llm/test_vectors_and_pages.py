@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from larder.llm.cosine import near_vectors
 from larder.llm.topk import quantized, top_k
-from larder.llm.webpages import main_text
+from larder.llm.webpages import blocks, main_text
 
 
 @pytest.fixture(scope="module")
@@ -73,3 +73,11 @@ def test_texts_that_a_site_repeats_inside_its_articles_go(spark):
     found = {r.page_id: r.text for r in main_text(spark.createDataFrame(large + small + single + copies, "page_id long, url string, html string")).collect()}
     assert found == {i: f"Title {i}\n\nStory {i}" for i in range(24)} | {30: "Title 30\n\nOur readers pay for this.\n\nStory 30"} | {
         i: "Title same\n\nOur readers pay for this.\n\nStory same" for i in range(40, 60)}
+
+
+@pytest.mark.parametrize("wrapper", ["div class='has-sidebar'", "div class='no-sidebar wide'", "div id='search-results'", "div class='widget'", "form"])
+def test_layout_around_an_article_keeps_it(wrapper):
+    page = f"<body><{wrapper}><div class='sidebar'>no</div><article><p>Story</p><div class='comments'><article>no</article></div></article></{wrapper.split()[0]}>"
+    assert [text for _, article, text in blocks(page) if article] == ["Story"]
+    if "-" in wrapper:
+        assert [text for _, _, text in blocks(f"<body><{wrapper}><p>Story</p></div>")] == ["Story"]
