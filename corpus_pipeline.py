@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from larder.llm.bpe import ByteBpe, rank_file
 from larder.llm.jaccard import near_documents
-from larder.llm.lines import without_repeated_lines
+from larder.llm.lines import SHORTEST, without_repeated_lines
 from larder.llm.mixing import mixed
 from larder.llm.quality import quality_score, train_quality
 from larder.llm.storage import stored
@@ -28,8 +28,14 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without lines that an earlier one has; those left without any text go."""
-    cleaned = without_repeated_lines(docs, count="_removed").where("_removed = 0 or trim(text) <> ''")
+    """Documents without lines that an earlier one has; those left without any text go.
+
+    So do those of which less than a tenth is left, in short lines only: scraps of a copied text.
+    """
+    cleaned = without_repeated_lines(docs.withColumn("_before", F.length("text")), count="_removed").where("_removed = 0 or trim(text) <> ''")
+    short = ~F.exists(F.split("text", "\n"), lambda line: F.length(F.trim(line)) >= SHORTEST)
+    scraps = (F.col("_removed") > 0) & short & (F.length("text") * 10 < F.col("_before"))
+    cleaned = cleaned.where(~F.coalesce(scraps, F.lit(False)))
     size = F.when(F.col("_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return cleaned.withColumn("n_chars", size.cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 

@@ -1,11 +1,12 @@
 """Removal of repeated lines, small edits included.
 
-Lines within ``edits`` insertions, deletions or replacements of characters are the
-same. A line is cut into ``edits + 1`` segments; after so few edits, one segment must
-be found unchanged in the other line, near its own place. So each line is indexed by
-its segments, for its length, and probes the substrings where segments of lines as
-long or shorter could stand. Lines that meet are verified by a bit-parallel edit
-distance on a band around the diagonal.
+Equal lines of any length are the same. So are lines of ``SHORTEST`` characters or more
+within ``edits`` insertions, deletions or replacements of characters. Such a line is cut
+into ``edits + 1`` segments; after so few edits, one segment must be found unchanged in
+the other line, near its own place. So each line is indexed by its segments, for its
+length, and probes the substrings where segments of lines as long or shorter could
+stand. Lines that meet are verified by a bit-parallel edit distance on a band around the
+diagonal.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from larder.llm.components import connected_components
 from larder.llm.groups import candidate_groups, verified_links
 from larder.llm.storage import stored
 
-#: Lines with fewer characters, such as headings and list marks, always stay.
+#: Lines with fewer characters repeat only equal ones: one edit may change all that they say.
 SHORTEST = 30
 #: Edits between lines that count as the same.
 EDITS = 1
@@ -128,10 +129,10 @@ def close_lines(left: list[str], right: list[str], edits: int = EDITS) -> np.nda
 
 
 def _occurrences(documents: DataFrame) -> DataFrame:
-    """``(doc_id, line_no, line, node)`` of every line that is long enough."""
+    """``(doc_id, line_no, line, node)`` of every line that isn't blank."""
     lines = documents.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     line = F.btrim("line", F.lit(" \t\r"))
-    return lines.withColumn("line", line).where(F.length("line") >= SHORTEST).withColumn("node", F.xxhash64("line"))
+    return lines.withColumn("line", line).where("line <> ''").withColumn("node", F.xxhash64("line"))
 
 
 def repeated_lines(documents: DataFrame, edits: int = EDITS) -> DataFrame:
@@ -151,10 +152,11 @@ def repeated_lines(documents: DataFrame, edits: int = EDITS) -> DataFrame:
                                 "node": np.repeat(frame["node"].to_numpy(np.int64), sizes)})
 
     lines = _occurrences(documents)
-    keys = stored(lines.select("node", "line").mapInPandas(index, "key long, node long"), "segments")
+    long = lines.where(F.length("line") >= SHORTEST).select("node", "line")
+    keys = stored(long.mapInPandas(index, "key long, node long"), "segments")
     groups = stored(candidate_groups(keys), "line_candidates")
     candidates = (
-        lines.select("node", "line").join(groups, "node").dropDuplicates(["node"])
+        long.join(groups, "node").dropDuplicates(["node"])
         .select("component", "node", F.lit(1).cast("long").alias("copies"), F.col("line").alias("payload"))
     )
     links = verified_links(candidates, lambda left, right: close_lines(left, right, edits))
@@ -177,7 +179,7 @@ def repeated_lines(documents: DataFrame, edits: int = EDITS) -> DataFrame:
 def without_repeated_lines(documents: DataFrame, edits: int = EDITS, count: str = "removed_lines") -> DataFrame:
     """The documents with repeated lines taken out of ``text``, and their number as column ``count``.
 
-    Rows with a null id or text and lines shorter than ``SHORTEST`` stay as they are;
+    Rows with a null id or text and blank lines stay as they are;
     rows that repeat an id lose the same lines. Other columns are passed on; one named
     like ``count`` is replaced.
     """

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from larder.llm.bpe import ByteBpe, BytePairEncoder, rank_file
 from larder.llm.components import connected_components
+from corpus_pipeline import drop_repeated_lines
 from larder.llm import ctw
 from larder.llm.ctw import DEPTH, byte_keys, leaves, log_chances, scored, weigh, words
 from larder.llm.jaccard import near_documents
@@ -66,7 +67,16 @@ def test_repeated_lines_leave_all_but_the_first_place(spark):
     rows = [(1, f"{line}\nown\nown"), (2, f"first\n{line[:-1]}x\nlast"), (3, f"  {line} "), (4, None), (5, ""), (None, line)]
     found = without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {(r.doc_id, r.text, r.removed_lines) for r in found} == {
-        (1, f"{line}\nown\nown", 0), (2, "first\nlast", 1), (3, "", 1), (4, None, 0), (5, "", 0), (None, line, 0)}
+        (1, f"{line}\nown", 1), (2, "first\nlast", 1), (3, "", 1), (4, None, 0), (5, "", 0), (None, line, 0)}
+
+
+def test_short_lines_repeat_only_equal_ones_and_scraps_go(spark):
+    text = "\n".join(phrase(i, 12) for i in range(20, 26))
+    rows = [(1, f"{text}\nAll rights reserved.\n\nPart 1"), (2, f"{text}\nAll rights reserved.\n\nPart 2"), (3, "Own words\n\nAll rights reserved."), (4, "Part 1")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("n_chars", F.length("text"))
+    found = {r.doc_id: (r.text, r.removed_lines) for r in without_repeated_lines(docs).collect()}
+    assert found == {1: (rows[0][1], 0), 2: ("\nPart 2", 7), 3: ("Own words\n", 1), 4: ("", 1)}
+    assert {r.doc_id: r.text for r in drop_repeated_lines(spark, docs, "").collect()} == {1: rows[0][1], 3: "Own words\n"}
 
 
 def test_near_documents(documents):
