@@ -17,8 +17,10 @@ from larder.llm.jaccard import near_documents
 from larder.llm.lines import without_repeated_lines
 from larder.llm.mixing import mixed
 from larder.llm.passages import repeated_passages
+from larder.llm.tokenfiles import read_token_files, word_tokenizer_file, write_token_files
 from larder.llm.topk import quantized, top_k
 from larder.llm.webpages import main_text
+from larder.session import work_path
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -51,6 +53,13 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Place, length and checksum of every document's token ids, as read back from compressed files."""
+    files = work_path(spark, "llm", "token_files", fresh=True)
+    write_token_files(_table(spark, folder, "documents"), files, word_tokenizer_file())
+    return read_token_files(spark, files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and components of all vectors whose cosine is at least 0.9."""
     return near_vectors(_table(spark, folder, "embeddings").select("vec_id", F.col("embedding").alias("vector")))
