@@ -32,8 +32,8 @@ from larder.llm.storage import stored
 BLOCK, LANES, CHECKPOINT = 1 << 20, 1024, 256
 #: Frequencies sum to two to this power; states stay at or above two to the 32nd.
 SCALE, LOWEST = 20, 1 << 32
-#: Words whose ids one Python process remembers at most.
-REMEMBERED = 400_000
+#: Words whose ids one Python process remembers before it starts anew, and words encoded in one call.
+REMEMBERED, AT_ONCE = 400_000, 10_000
 
 BLOCK_COLUMNS = ("part int, position long, n_tokens long, documents array<struct<doc_id {id}, n_tokens long>>, "
                  "checkpoints array<struct<word long, states binary>>, words binary, crc32 long")
@@ -43,7 +43,7 @@ class WordTokenizer(dict):
     """Ids of words, as bytes of 32-bit integers, by a tokenizer that drops white space.
 
     Such a tokenizer never joins letters across a space, so a text's ids are those of its
-    words in a row. New words of a batch are encoded in one call, with a special token
+    words in a row. New words of a text are encoded in one call, with a special token
     between them.
     """
 
@@ -61,21 +61,25 @@ class WordTokenizer(dict):
     def _ids(self, text: str) -> bytes:
         return np.array(self.plain.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        """Ids of each text; none for null or empty."""
-        split = [text.split(" ") if text else [] for text in texts]
+    def encode(self, text: str | None) -> np.ndarray:
+        """Ids of a text; none for null or empty."""
+        words = text.split(" ") if text else []
         if len(self) > REMEMBERED:
             self.clear()
-        new = list({word for words in split for word in words if word not in self})
-        named = [word for word in new if any(name in word for name in self.names)]
+        new = list({word for word in words if word not in self})
+        for at in range(0, len(new), AT_ONCE):
+            self._learn(new[at : at + AT_ONCE])
+        return np.frombuffer(b"".join(map(self.__getitem__, words)), "<u4")
+
+    def _learn(self, words: list[str]) -> None:
+        named = [word for word in words if any(name in word for name in self.names)]
         self.update({word: self._ids(word) for word in named})
-        new = [word for word in new if word not in self]
-        if new:
-            ids = np.array(self.tokenizer.encode(self.between.join(new), add_special_tokens=False).ids, "<u4")
+        words = [word for word in words if word not in self]
+        if words:
+            ids = np.array(self.tokenizer.encode(self.between.join(words), add_special_tokens=False).ids, "<u4")
             ends = np.append(np.flatnonzero(ids == self.separator), len(ids))
             starts = np.append(0, ends[:-1] + 1)
-            self.update({word: ids[a:b].tobytes() for word, a, b in zip(new, starts, ends, strict=True)})
-        return [np.frombuffer(b"".join(map(self.__getitem__, words)), "<u4") for words in split]
+            self.update({word: ids[a:b].tobytes() for word, a, b in zip(words, starts, ends, strict=True)})
 
 
 class IdCoder:
@@ -137,7 +141,7 @@ def _tokens(text: Column, description: str, end_id: int) -> Column:
         if not kept:
             kept.append(WordTokenizer(description))
         kind = _width(kept[0].tokenizer.get_vocab_size())
-        return pa.array([np.append(ids, end_id).astype(kind).tobytes() for ids in kept[0].encode(texts.to_pylist())], pa.binary())
+        return pa.array([np.append(kept[0].encode(text.as_py()), end_id).astype(kind).tobytes() for text in texts], pa.binary())
 
     return encode(text)
 
