@@ -15,6 +15,7 @@ with their lengths, the checkpoints, the compressed words and the checksum.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -33,7 +34,9 @@ BLOCK, LANES, CHECKPOINT = 1 << 20, 1024, 256
 #: Frequencies sum to two to this power; states stay at or above two to the 32nd.
 SCALE, LOWEST = 20, 1 << 32
 #: Words whose ids one Python process remembers before it starts anew, and words encoded in one call.
-REMEMBERED, AT_ONCE = 400_000, 10_000
+REMEMBERED, AT_ONCE = 800_000, 10_000
+#: Letters, which are one run to the tokenizer, and marks after them, which are another.
+PLAIN = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+([.,;:!?]+)?").fullmatch
 
 BLOCK_COLUMNS = ("part int, position long, n_tokens long, documents array<struct<doc_id {id}, n_tokens long>>, "
                  "checkpoints array<struct<word long, states binary>>, words binary, crc32 long")
@@ -43,23 +46,24 @@ class WordTokenizer(dict):
     """Ids of words, as bytes of 32-bit integers, by a tokenizer that drops white space.
 
     Such a tokenizer never joins letters across a space, so a text's ids are those of its
-    words in a row. New words of a text are encoded in one call, with a special token
-    between them.
+    words in a row. Plain words are encoded many in one call: the last id of every run of
+    letters or marks stands for a token that ends in the tokenizer's word end, which shows
+    where the ids of a word stop.
     """
 
     def __init__(self, description: str):
         super().__init__()
-        self.tokenizer, self.plain = Tokenizer.from_str(description), Tokenizer.from_str(description)
+        self.tokenizer = Tokenizer.from_str(description)
         # In a text, the name of a special token is ordinary text.
-        self.plain.encode_special_tokens = True
-        self.separator, token = next((i, t.content) for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special)
-        self.between = f" {token} "
-        self.names = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        if self._ids("a b") != self._ids("a") + self._ids("b"):
+        self.tokenizer.encode_special_tokens = True
+        vocabulary = self.tokenizer.get_vocab()
+        self.is_end = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.is_end[[i for token, i in vocabulary.items() if token.endswith(self.tokenizer.model.end_of_word_suffix or "\n")]] = True
+        if self._ids("a b").tobytes() != self._ids("a").tobytes() + self._ids("b").tobytes():
             raise ValueError("the tokenizer keeps white space, so texts can't be encoded word by word")
 
-    def _ids(self, text: str) -> bytes:
-        return np.array(self.plain.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def encode(self, text: str | None) -> np.ndarray:
         """Ids of a text; none for null or empty."""
@@ -72,14 +76,13 @@ class WordTokenizer(dict):
         return np.frombuffer(b"".join(map(self.__getitem__, words)), "<u4")
 
     def _learn(self, words: list[str]) -> None:
-        named = [word for word in words if any(name in word for name in self.names)]
-        self.update({word: self._ids(word) for word in named})
-        words = [word for word in words if word not in self]
-        if words:
-            ids = np.array(self.tokenizer.encode(self.between.join(words), add_special_tokens=False).ids, "<u4")
-            ends = np.append(np.flatnonzero(ids == self.separator), len(ids))
-            starts = np.append(0, ends[:-1] + 1)
-            self.update({word: ids[a:b].tobytes() for word, a, b in zip(words, starts, ends, strict=True)})
+        plain = [(word, 1 if found[1] is None else 2) for word in words if (found := PLAIN(word))]
+        ids = self._ids(" ".join(word for word, _ in plain))
+        ends, runs = np.flatnonzero(self.is_end[ids]) + 1, np.cumsum([count for _, count in plain], dtype=np.int64)
+        if plain and len(ends) == runs[-1]:
+            ends = ends[runs - 1]
+            self.update({word: ids[a:b].tobytes() for (word, _), a, b in zip(plain, np.append(0, ends[:-1]), ends, strict=True)})
+        self.update({word: self._ids(word).tobytes() for word in words if word not in self})
 
 
 class IdCoder:
