@@ -1,8 +1,9 @@
 """Reading texts that must be one JSON value and nothing else.
 
 Spark's JSON functions stop after the first value and ignore what follows. Here the
-text becomes the first field of an object whose second field is a digest of the text:
-the digest is found only if the text is one complete value, white space around it aside.
+text becomes the first element of an array whose second and last one carries a digest of
+the text. Only a text that is one complete value, white space around it aside, leaves the
+digest in that place.
 """
 
 from __future__ import annotations
@@ -11,19 +12,40 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+_END = "_end"
 
-def whole_json(text: Column, schema: T.DataType) -> Column:
-    """The text's JSON value read by ``schema``; null unless it is one value of that kind."""
+
+def whole_json(text: Column, schema: T.StructType | T.ArrayType) -> Column:
+    """The text's JSON value read by ``schema``, an object or an array; null unless it is one value of that kind.
+
+    Objects, and those in an array, get one more field, which is null. They are parsed once;
+    arrays of plain values are parsed twice.
+    """
     mark = F.md5(text.cast("binary"))
-    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"end":"'), mark, F.lit('"}'))
-    read = F.from_json(wrapped, T.StructType([T.StructField("value", schema), T.StructField("end", T.StringType())]))
-    return F.when(read["end"] == mark, read["value"])
+    marked = T.StructField(_END, T.StringType())
+    if isinstance(schema, T.ArrayType) and not isinstance(schema.elementType, T.StructType):
+        read = F.from_json(F.concat(F.lit('{"value":'), text, F.lit("}")), T.StructType([T.StructField("value", schema)]))
+        return F.when(F.try_variant_get(_with_mark(text, mark), "$[1]", "string") == mark, read["value"])
+    if isinstance(schema, T.ArrayType):
+        kind = T.ArrayType(T.StructType([*schema.elementType.fields, marked]))
+        read = F.from_json(F.concat(F.lit("["), text, F.lit(',[{"_end":"'), mark, F.lit('"}]]')), T.ArrayType(kind))
+        end = F.get(F.get(read, F.lit(1)), F.lit(0))[_END]
+    else:
+        kind = T.StructType([*schema.fields, marked])
+        read = F.from_json(F.concat(F.lit("["), text, F.lit(',{"_end":"'), mark, F.lit('"}]')), T.ArrayType(kind))
+        end = F.get(read, F.lit(1))[_END]
+    return F.when((F.size(read) == 2) & (end == mark), F.get(read, F.lit(0)))
+
+
+def _with_mark(text: Column, mark: Column) -> Column:
+    """An array of the text's value and the digest, if the text is one value."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))
 
 
 def is_json_object(text: Column) -> Column:
     """True when the text is one JSON object and nothing else; false for null."""
     mark = F.md5(text.cast("binary"))
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))
+    parsed = _with_mark(text, mark)
     first = F.schema_of_variant(F.try_variant_get(parsed, "$[0]", "variant"))
     second = F.try_variant_get(parsed, "$[1]", "string")
     return F.coalesce(first.startswith("OBJECT") & (second == mark), F.lit(False))

@@ -173,10 +173,9 @@ def orphan_order_references(fact_orders: DataFrame, restaurants: DataFrame, cust
 
 def late_message_report(records: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
     """Messages, late messages and largest delay per UTC order date."""
-    envelope = F.from_json(message_text(F.col("value")), ORDER_MESSAGE)
-    times = records.select(
-        F.col("timestamp").alias("broker_time"), parse_iso_utc(envelope["timestamp"]).alias("order_time")
-    ).filter(F.col("order_time").isNotNull())
+    envelope = whole_json(message_text(F.col("value")), ORDER_MESSAGE)
+    read = records.select(F.col("timestamp").alias("broker_time"), F.explode(F.array(envelope["timestamp"])).alias("order_time"))
+    times = read.select("broker_time", parse_iso_utc(F.col("order_time")).alias("order_time")).filter(F.col("order_time").isNotNull())
     delay = F.unix_micros("broker_time") - F.unix_micros("order_time")
     micros = 1_000_000
     max_delay = F.max(delay)

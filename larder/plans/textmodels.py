@@ -35,7 +35,7 @@ def held_out(review_id: Column) -> Column:
 
 def _feature_stages() -> list:
     return [
-        RegexTokenizer(inputCol="review_text", outputCol="__tokens", pattern=r"\W+", toLowercase=True, minTokenLength=1),
+        RegexTokenizer(inputCol="review_text", outputCol="__tokens", pattern=r"(?U)\W+", toLowercase=True, minTokenLength=1),
         NGram(n=2, inputCol="__tokens", outputCol="__bigrams"),
         HashingTF(inputCol="__tokens", outputCol="__uni", numFeatures=1 << FEATURE_BITS),
         HashingTF(inputCol="__bigrams", outputCol="__bi", numFeatures=1 << FEATURE_BITS),

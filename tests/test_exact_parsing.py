@@ -8,13 +8,15 @@ from pyspark.sql import types as T
 from larder.functions.jsontext import is_json_object, whole_json
 from larder.functions.money import half_up_mean
 from larder.functions.timeparse import parse_iso_utc
+from larder.plans.facts import parse_lines
 from larder.plans.marts import favorite_restaurant, normalized_city
 from larder.streaming.runner import run_to_table, table_stream
 
 
 def test_only_one_whole_json_object_counts(spark):
     good = ['{"a":"1"}', ' \n{"a":"1"}\n', '{"a":"1","b":{"c":2}}']
-    bad = ['{"a":"1"} note', '{"a":"1"} note {x}', '{"a":"1"}] x', '{"a":"1"},{"a":"2"}', '{"a":"1"}{"a":"2"}', '["a"]', '"a"', "", '{"a":"1"', None]
+    bad = ['{"a":"1"} note', '{"a":"1"} note {x}', '{"a":"1"}] x', '{"a":"1"},{"a":"2"}', '{"a":"1"}{"a":"2"}', '["a"]', '"a"', "", '{"a":"1"', None,
+           '{"a":"1"},"note":"x"', '{"a":"1"},"value":{"a":"1"}', '{"a":"1"}],[{"a":"1"}', '{"a":"1"}],"value":[{"a":"1"}']
     rows = spark.createDataFrame([(t, t in good) for t in good + bad], "text string, good boolean")
     read = whole_json(F.col("text"), T.StructType([T.StructField("a", T.StringType())]))
     for row in rows.select("text", "good", is_json_object(F.col("text")).alias("is"), read.alias("read")).collect():
@@ -28,6 +30,13 @@ def test_json_arrays_may_stand_between_white_space_only(spark):
         assert row.n == row["size"], row.text
 
 
+def test_lines_of_an_order_are_one_array_of_objects(spark):
+    good, bad = ['[{"item_id":"a"}]', ' [{"item_id":"a"}]\n'], ['[{"item_id":"a"}],"note":1', '[{"item_id":"a"}],[{"item_id":"b"}]', '{"item_id":"a"}', '[{"item_id":"a"}']
+    rows = spark.createDataFrame([(t, t in good) for t in good + bad], "text string, good boolean")
+    for row in rows.select("text", "good", parse_lines(F.col("text"))["item_id"].alias("ids")).collect():
+        assert row.ids == (["a"] if row.good else None), row.text
+
+
 def test_a_mean_is_rounded_once(spark):
     rows = spark.range(20_001).select(F.when(F.col("id") < 10_000, "1.01").otherwise("1.00").cast("decimal(10,2)").alias("v"))
     assert str(rows.agg(half_up_mean(F.col("v"))).first()[0]) == "1.00"  # 1.00499975...
