@@ -376,10 +376,10 @@ def upsert_dim_restaurants(spark: SparkSession, root: str, target: str | None =
 def upsert_dim_menu_items(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Menu dimension after upserting each extract in date order, current last."""
     from larder.plans import dimensions
-    from larder.sources.versions import write_next
+    from larder.schemas import MENU_KEY
 
     menu = dimensions.menu_dimension(read_table(spark, root, "menu_snapshots"), read_table(spark, root, "menu_items"))
-    return write_next(menu, f"{warehouse(spark, target)}/dim_menu_items")
+    return dimensions.upsert_dimension(spark, menu, f"{warehouse(spark, target)}/dim_menu_items", MENU_KEY)
 
 
 def diff_menu_snapshots(spark: SparkSession, root: str) -> DataFrame:

@@ -1,8 +1,7 @@
 """Dimensions kept current from landed extracts, and change-log jobs.
 
-A stored dimension is replaced by version: each load writes its result as a new
-version and readers switch to it once it is complete, so a stopped write or a failed
-check (such as a repeated key) leaves the dimension as it was.
+A stored dimension is updated by version: readers switch to a load once it is complete,
+so a stopped write or a failed check (such as a repeated key) leaves it as it was.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ from larder.operators.changes import (
     upsert,
 )
 from larder.schemas import CUSTOMER_COLUMNS, MENU_KEY, MENU_VALUE_COLUMNS
-from larder.sources.versions import newest_path, write_next
+from larder.sources.keyed import KeyedTable
 
 CUSTOMER_KEY = ["customer_id"]
 CHANGE_IDENTITY = ["start_lsn", "seqval", "operation"]
@@ -31,14 +30,19 @@ OP_DELETE, OP_INSERT, OP_BEFORE_UPDATE, OP_AFTER_UPDATE = 1, 2, 3, 4
 
 
 def upsert_dimension(spark: SparkSession, snapshot: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
-    """Upsert a landed snapshot into the dimension stored at ``path``.
+    """Upsert a landed extract into the dimension stored at ``path``.
 
-    Creates the dimension on the first load. Fails, leaving it unchanged,
-    when the snapshot repeats a key. Returns the stored dimension.
+    Creates the dimension on the first load; later loads rewrite only the buckets that
+    hold keys of the extract. Fails, leaving the dimension unchanged, when the extract
+    repeats a key. Returns the stored dimension.
     """
     require_unique(snapshot, keys)
-    current = newest_path(spark, path)
-    return write_next(upsert(spark.read.parquet(current), snapshot, keys) if current else snapshot, path)
+    dimension = KeyedTable(spark, path, keys)
+    if dimension.exists():
+        dimension.update(snapshot, lambda rows, changes: upsert(rows, changes, keys))
+    else:
+        dimension.create(snapshot)
+    return dimension.read()
 
 
 def menu_extracts(snapshots: DataFrame, current: DataFrame) -> DataFrame:

@@ -17,9 +17,10 @@ from pyspark.sql import types as T
 
 from larder.plans import dimensions, facts, landing, marts
 from larder.plans.ingest import conform_order_history
+from larder.schemas import MENU_KEY
 from larder.session import use_utc
+from larder.sources.keyed import read_stored
 from larder.sources.tables import read_table, write_table
-from larder.sources.versions import newest_path, write_next
 from larder.streaming import orders as order_streams
 from larder.streaming.runner import stream_glob, topic_records
 
@@ -46,7 +47,7 @@ class Refresh:
         return f"{self.wh}/{layer}/{table}"
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.written[name])
+        return read_stored(self.spark, self.written[name])
 
     def step(self, outputs: list[str], reads: list[str], run: Callable[[], dict[str, str]]) -> None:
         if any(r in self.failed or r not in self.written for r in reads):
@@ -73,11 +74,10 @@ class Refresh:
             for name, source, key in (("dim_customers", "customers", ["customer_id"]), ("dim_restaurants", "restaurants", ["restaurant_id"])):
                 path = self.path("silver", name)
                 dimensions.upsert_dimension(spark, self.table(source), path, key)
-                out[name] = newest_path(spark, path)
-            path = self.path("silver", "dim_menu_items")
+                out[name] = path
+            out["dim_menu_items"] = self.path("silver", "dim_menu_items")
             menu = dimensions.menu_dimension(read_table(spark, src, "menu_snapshots"), self.table("menu_items"))
-            write_next(menu, path)
-            out["dim_menu_items"] = newest_path(spark, path)
+            dimensions.upsert_dimension(spark, menu, out["dim_menu_items"], MENU_KEY)
             return out
 
         self.step(["dim_customers", "dim_restaurants", "dim_menu_items"], ["customers", "restaurants", "menu_items"], dims)
@@ -143,7 +143,7 @@ class Refresh:
 
         if self.failed:
             raise RefreshError(f"not refreshed: {', '.join(sorted(self.failed))}")
-        counts = [(name, spark.read.parquet(path).count()) for name, path in self.written.items()]
+        counts = [(name, self.table(name).count()) for name in self.written]
         return spark.createDataFrame(counts, REPORT)
 
 

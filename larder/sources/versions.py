@@ -21,6 +21,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in the folder ``path``."""
+    files, location = _filesystem(spark, path)
+    return [status.getPath().getName() for status in files.listStatus(location)]
+
+
 def version_path(root: str, version: int) -> str:
     """Folder of one version of the table at ``root``."""
     return f"{root}/v={version:012d}"
@@ -28,11 +34,9 @@ def version_path(root: str, version: int) -> str:
 
 def complete_versions(spark: SparkSession, root: str) -> list[int]:
     """Versions whose write finished, oldest first."""
-    files, location = _filesystem(spark, root)
-    if not files.exists(location):
+    if not path_exists(spark, root):
         return []
-    names = [status.getPath().getName() for status in files.listStatus(location)]
-    found = sorted(int(name[2:]) for name in names if name.startswith("v="))
+    found = sorted(int(name[2:]) for name in folder_names(spark, root) if name.startswith("v="))
     return [v for v in found if path_exists(spark, f"{version_path(root, v)}/_SUCCESS")]
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from larder.operators.changes import DuplicateKeyError, diff_snapshots, upsert
 from larder.plans import dimensions
 from larder.schemas import MENU_KEY, MENU_VALUE_COLUMNS
-from larder.sources.versions import newest_path
+from larder.sources.keyed import KeyedTable, read_stored
 
 CUST = "customer_id string, name string, email string, phone string, city string, join_date date"
 LOG = ("capture_instance string, start_lsn bigint, seqval bigint, operation int, update_mask int, commit_time timestamp, "
@@ -34,7 +34,7 @@ def test_repeated_snapshot_key_fails_and_leaves_dimension(spark, tmp_path):
     bad = spark.createDataFrame([("B", "x"), ("B", "y")], "customer_id string, city string")
     with pytest.raises(DuplicateKeyError):
         dimensions.upsert_dimension(spark, bad, path, ["customer_id"])
-    assert [tuple(r) for r in spark.read.parquet(newest_path(spark, path)).collect()] == [("A", "Pune")]
+    assert [tuple(r) for r in read_stored(spark, path).collect()] == [("A", "Pune")]
 
 
 def menu(spark, rows):
@@ -99,3 +99,40 @@ def test_merge_logs_carries_missing_rows_once(spark):
     assert twice.count() == 3
     past_cursor = dimensions.merge_customer_change_logs(log, cursor=1)
     assert past_cursor.count() == 2
+
+
+def test_update_rewrites_only_buckets_with_changes_and_survives_a_stop(spark, tmp_path):
+    rows = spark.range(200).select(F.col("id").cast("string").alias("k"), F.lit("old").alias("v"))
+    table = KeyedTable(spark, str(tmp_path), ["k"], buckets=8)
+    table.create(rows)
+    change = spark.createDataFrame([("7", "new"), ("x", "new")], "k string, v string")
+    merge = lambda old, new: upsert(old, new, ["k"])
+
+    def stopped(old, new):
+        upsert(old, new, ["k"]).write.parquet(str(tmp_path / "data" / "v=000000000001" / "_bucket=0"))
+        raise RuntimeError("stopped in the middle")
+
+    with pytest.raises(RuntimeError):
+        table.update(change, stopped)
+    assert table.read().where("v = 'new'").count() == 0
+    table.update(change, merge, version=1)
+    table.update(change, merge, version=1)
+    got = {r.k: r.v for r in table.read().collect()}
+    assert got == {str(i): "old" for i in range(200)} | {"7": "new", "x": "new"}
+    assert len([p for p in (tmp_path / "data" / "v=000000000001").iterdir() if p.name.startswith("_bucket=")]) <= 2
+    emptied = lambda old, new: old.join(new.select("k"), "k", "left_anti")
+    table.update(table.read(), emptied)
+    assert table.read().count() == 0 and table.read().columns == ["k", "v"]
+
+
+def test_items_that_left_the_menu_stay_in_the_dimension(spark, tmp_path):
+    from decimal import Decimal as D
+
+    from larder import jobs
+    for load, item in enumerate(("1", "2")):
+        source = str(tmp_path / f"source{load}")
+        now = menu(spark, [("R", item, f"dish {load}", "Main", D("5.00"), None, True, "None")])
+        now.write.parquet(f"{source}/menu_items.parquet")
+        now.limit(0).withColumn("snapshot_date", F.lit(T0.date())).write.parquet(f"{source}/menu_snapshots.parquet")
+        got = jobs.upsert_dim_menu_items(spark, source, str(tmp_path / "warehouse"))
+    assert sorted(r.item_id for r in got.collect()) == ["1", "2"]
