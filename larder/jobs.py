@@ -475,6 +475,50 @@ def stream_fact_reviews(spark: SparkSession, root: str, target: str | None = Non
     return spark.read.parquet(f"{base}/fact_reviews")
 
 
+def stream_quality_rule_report(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Pass and fail counts of every fact rule, gathered while the three facts are built as streams."""
+    from larder.streaming import quality
+    from larder.streaming.runner import stream_glob, table_stream
+
+    base = f"{warehouse(spark, target)}/streams"
+    bronze_path = _run_bronze(spark, root, base)
+    answers = read_table(spark, root, "review_answers")
+    of_orders = [
+        quality.CheckedFact("fact_orders", facts.order_candidates, facts.fact_order_rules(), f"{base}/checked"),
+        quality.CheckedFact("fact_order_items", facts.order_line_candidates, facts.fact_order_item_rules(), f"{base}/checked"),
+    ]
+    of_reviews = [quality.CheckedFact("fact_reviews", lambda r: facts.review_candidates(r, answers), facts.fact_review_rules(), f"{base}/checked")]
+    orders = table_stream(spark, bronze_path, spark.read.parquet(bronze_path).schema)
+    quality.run_checked(orders, of_orders, f"{base}/_checkpoints/checked_orders", "checked_orders")
+    reviews = table_stream(spark, stream_glob(root, "reviews"), read_table(spark, root, "reviews").schema)
+    quality.run_checked(reviews, of_reviews, f"{base}/_checkpoints/checked_reviews", "checked_reviews")
+    return quality.streamed_rule_report(spark, of_orders + of_reviews)
+
+
+def stream_current_orders(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """One current row per order, from live messages and history as streams."""
+    from larder.streaming import current
+    from larder.streaming.runner import stream_glob, table_stream, topic_records
+
+    base = f"{warehouse(spark, target)}/streams"
+    live = topic_records(spark, files=stream_glob(root, "order_messages"))
+    landed = table_stream(spark, stream_glob(root, "historical_orders"), read_table(spark, root, "historical_orders").schema)
+    return current.run_current_orders(spark, live, landed, f"{base}/current_orders", f"{base}/_checkpoints/current_orders")
+
+
+def stream_restaurant_reviews(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """The review scorecard, from reviews and classifier answers as streams that arrive in any order."""
+    from larder.streaming import current
+    from larder.streaming.runner import stream_glob, table_stream
+
+    base = f"{warehouse(spark, target)}/streams"
+    reviews, answers = (table_stream(spark, stream_glob(root, name), read_table(spark, root, name).schema) for name in ("reviews", "review_answers"))
+    scorecard = current.run_review_scorecard(
+        spark, reviews, answers, read_table(spark, root, "restaurants"), f"{base}/answered_reviews", f"{base}/_checkpoints/answered_reviews"
+    )
+    return store_table(scorecard, base, "restaurant_reviews")
+
+
 def stream_customer_changes(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """The customer dimension after streaming the whole change log into it."""
     from larder.streaming import customers

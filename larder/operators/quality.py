@@ -34,31 +34,19 @@ def enforce(df: DataFrame, rules: Rules) -> DataFrame:
     return df.filter(all_hold(rules))
 
 
+def rule_counts(rules: Rules) -> list[Column]:
+    """Aggregates that count the rows, those each rule passes and those all rules pass."""
+    passed = [F.count_if(holds(rule)).alias(name) for name, rule in rules.items()]
+    return [F.count(F.lit(1)).alias("_rows"), *passed, F.count_if(all_hold(rules)).alias("_all")]
+
+
 def rule_report(df: DataFrame, rules: Rules, dataset: str) -> DataFrame:
     """Rows, passed and failed per rule, plus ``_all`` for kept versus dropped.
 
     One aggregation produces all counts, so the candidates are scanned once;
     the unpivot happens on a single row.
     """
-    names = list(rules) + ["_all"]
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for i, name in enumerate(rules):
-        aggs.append(F.count_if(holds(rules[name])).alias(f"__p{i}"))
-    aggs.append(F.count_if(all_hold(rules)).alias(f"__p{len(rules)}"))
-    totals = df.agg(*aggs)
-    entries = F.array(
-        *[
-            F.struct(F.lit(name).alias("rule"), F.col(f"__p{i}").alias("passed"))
-            for i, name in enumerate(names)
-        ]
-    )
-    return (
-        totals.select(F.col("__rows").alias("rows"), F.inline(entries))
-        .select(
-            F.lit(dataset).alias("dataset"),
-            "rule",
-            "rows",
-            "passed",
-            (F.col("rows") - F.col("passed")).alias("failed"),
-        )
+    entries = F.array(*[F.struct(F.lit(name).alias("rule"), F.col(name).alias("passed")) for name in [*rules, "_all"]])
+    return df.agg(*rule_counts(rules)).select(F.col("_rows").alias("rows"), F.inline(entries)).select(
+        F.lit(dataset).alias("dataset"), "rule", "rows", "passed", (F.col("rows") - F.col("passed")).alias("failed")
     )

@@ -8,6 +8,8 @@ facts stream as well as they batch.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -65,8 +67,8 @@ def fact_review_rules() -> dict[str, Column]:
     }
 
 
-def order_candidates(orders: DataFrame) -> DataFrame:
-    """One candidate fact row per bronze order row, with calendar fields.
+def order_candidates(orders: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One candidate fact row per bronze order row, with calendar fields and the columns to ``keep``.
 
     ``item_count`` is the number of lines (not units); null when ``items``
     does not parse.
@@ -89,6 +91,7 @@ def order_candidates(orders: DataFrame) -> DataFrame:
         F.col("total_amount").cast("decimal(10,2)").alias("total_amount"),
         "payment_method",
         "order_status",
+        *keep,
     )
 
 
@@ -155,9 +158,13 @@ REVIEW_FACT_COLUMNS = (
 
 def label_reviews(reviews: DataFrame, answers: DataFrame) -> DataFrame:
     """Each review with its chosen answer's raw text and typed fields."""
-    joined = reviews.join(chosen_answers(answers), "review_id", "left")
+    return with_answer_fields(reviews.join(chosen_answers(answers), "review_id", "left"))
+
+
+def with_answer_fields(reviews: DataFrame) -> DataFrame:
+    """Typed fields of the answer in ``analysis_json``, next to the review's columns."""
     answer = parse_answer(F.col("analysis_json"))
-    return joined.select(
+    return reviews.select(
         "review_id",
         "order_id",
         "customer_id",

@@ -6,6 +6,8 @@ unchanged on batch DataFrames and on streams.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,15 +59,15 @@ def message_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-def decode_order_messages(records: DataFrame) -> DataFrame:
+def decode_order_messages(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Decode topic records into order rows, one per record.
 
     A value that is not a JSON object yields a row of nulls; a field of the
-    wrong JSON type becomes null by itself. Transport fields are dropped.
+    wrong JSON type becomes null by itself. Transport fields are dropped, except those to ``keep``.
     """
     # The generator keeps filters above it, so the JSON is parsed once per record.
     envelope = whole_json(message_text(F.col("value")), ORDER_MESSAGE)
-    msg = records.select(F.explode(F.array(envelope)).alias("m"))
+    msg = records.select(*keep, F.explode(F.array(envelope)).alias("m"))
     return msg.select(
         F.col("m.order_id").alias("order_id"),
         parse_iso_utc(F.col("m.timestamp")).alias("order_timestamp"),
@@ -76,6 +78,7 @@ def decode_order_messages(records: DataFrame) -> DataFrame:
         to_money(F.col("m.total_amount")).alias("total_amount"),
         F.col("m.payment_method").alias("payment_method"),
         F.col("m.order_status").alias("order_status"),
+        *keep,
     )
 
 

@@ -1,12 +1,11 @@
 """The customer dimension maintained from the change log as a stream.
 
-Each micro-batch is merged into a versioned state table: one row per customer
-with the position ``(start_lsn, seqval, operation)`` of the change that set it
-and a deletion flag, so a change older than one already applied never wins,
-whatever batch it arrives in. Batch ``k`` reads the newest complete version
-before ``k`` and writes version ``k``; re-running a batch after a failure
-rewrites the same version with the same rows, so no change is lost or applied
-twice.
+A base holds the customers as they were before the stream. Each micro-batch then writes
+only the customers it changes: the batch's latest change of each, with its log position,
+in a folder of its own. Readers take the latest position per customer over the base and
+all later batches, so a change older than one already applied never wins, whatever batch
+it arrives in. A batch that comes again after a stop replaces its folder, so no change is
+lost or applied twice. Once many batches have gathered, the next run starts with a new base.
 """
 
 from __future__ import annotations
@@ -16,74 +15,53 @@ from pyspark.sql import functions as F
 
 from larder.plans.dimensions import CUSTOMER_KEY, OP_AFTER_UPDATE, OP_DELETE, OP_INSERT
 from larder.schemas import CUSTOMER_COLUMNS
-from larder.sources.versions import complete_versions, newest_path, version_path
+from larder.sources.versions import complete_versions, version_path
+from larder.streaming.runner import run_batches
 
 VALUES = [c for c in CUSTOMER_COLUMNS if c not in CUSTOMER_KEY]
-POSITION = ["start_lsn", "seqval", "operation"]
-STATE_COLUMNS = CUSTOMER_KEY + POSITION + ["deleted"] + VALUES
+#: Log position of a change, its effect and the customer after it; compared in this order.
+CHANGE = "start_lsn long, seqval long, operation int, deleted boolean".split(", ")
+#: Batches after which a run folds them into a new base.
+FOLDED_AFTER = 100
 
 
-def initial_state(customers: DataFrame) -> DataFrame:
-    """State before any change: every customer, at no log position."""
-    return customers.select(
-        *CUSTOMER_KEY,
-        F.lit(None).cast("long").alias("start_lsn"),
-        F.lit(None).cast("long").alias("seqval"),
-        F.lit(None).cast("int").alias("operation"),
-        F.lit(False).alias("deleted"),
-        *VALUES,
-    )
+def latest_changes(rows: DataFrame) -> DataFrame:
+    """Per customer, the row with the highest log position; null positions are the lowest."""
+    names = [column.split()[0] for column in CHANGE]
+    return rows.groupBy(*CUSTOMER_KEY).agg(F.max(F.struct(*names, *VALUES)).alias("latest")).select(*CUSTOMER_KEY, "latest.*")
 
 
-def merge_changes(state: DataFrame, changes: DataFrame) -> DataFrame:
-    """State after a batch of change rows: the latest position per customer wins."""
+def _stored(spark: SparkSession, root: str) -> tuple[DataFrame, int, list[int]]:
+    """All rows that count, the first batch after the base, and the batches from there on."""
+    first = complete_versions(spark, f"{root}/base")[-1]
+    batches = [b for b in complete_versions(spark, f"{root}/changes") if b >= first]
+    paths = [version_path(f"{root}/base", first), *[version_path(f"{root}/changes", b) for b in batches]]
+    return spark.read.parquet(*paths), first, batches
+
+
+def _prepare_base(spark: SparkSession, customers: DataFrame, root: str) -> None:
+    if not complete_versions(spark, f"{root}/base"):
+        unchanged = [F.lit(None).cast(kind).alias(name) for name, kind in (c.split() for c in CHANGE[:3])]
+        rows = customers.select(*CUSTOMER_KEY, *unchanged, F.lit(False).alias("deleted"), *VALUES)
+        rows.write.mode("overwrite").parquet(version_path(f"{root}/base", 0))
+        return
+    rows, _, batches = _stored(spark, root)
+    if len(batches) > FOLDED_AFTER:
+        latest_changes(rows).write.mode("overwrite").parquet(version_path(f"{root}/base", batches[-1]))
+
+
+def run_customer_changes(spark: SparkSession, customers: DataFrame, changes: DataFrame, root: str, checkpoint: str) -> None:
+    """Apply every available change-log batch to the customers stored at ``root``."""
+    _prepare_base(spark, customers, root)
     op = F.col("operation")
-    relevant = (
-        changes.filter(op.isin(OP_DELETE, OP_INSERT, OP_AFTER_UPDATE))
-        .select(*CUSTOMER_KEY, *POSITION, (op == OP_DELETE).alias("deleted"), *VALUES)
-    )
-    both = state.select(*STATE_COLUMNS).unionByName(relevant)
-    carried = [c for c in STATE_COLUMNS if c not in CUSTOMER_KEY]
-    best = both.groupBy(*CUSTOMER_KEY).agg(F.max(F.struct(*carried)).alias("__best"))
-    return best.select(*CUSTOMER_KEY, *[F.col(f"__best.{c}").alias(c) for c in carried]).select(*STATE_COLUMNS)
-
-
-class CustomerChangeWriter:
-    """``foreachBatch`` function applying change batches to the versioned state."""
-
-    def __init__(self, state_root: str):
-        self.state_root = state_root
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        target = batch_id + 1
-        earlier = [v for v in complete_versions(spark, self.state_root) if v < target]
-        state = spark.read.parquet(version_path(self.state_root, earlier[-1]))
-        merge_changes(state, batch).write.mode("overwrite").parquet(version_path(self.state_root, target))
-
-
-def start_state(spark: SparkSession, customers: DataFrame, state_root: str) -> None:
-    """Write the initial state version unless one exists."""
-    if not complete_versions(spark, state_root):
-        initial_state(customers).write.mode("overwrite").parquet(version_path(state_root, 0))
-
-
-def run_customer_changes(
-    spark: SparkSession, customers: DataFrame, changes: DataFrame, state_root: str, checkpoint: str
-) -> None:
-    """Apply every available change-log batch to the customer state."""
-    start_state(spark, customers, state_root)
-    (
-        changes.writeStream.foreachBatch(CustomerChangeWriter(state_root))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .queryName("customer_changes")
-        .start()
-        .awaitTermination()
-    )
-
-
-def current_dimension(spark: SparkSession, state_root: str) -> DataFrame:
-    """The customer dimension from the newest complete state version."""
-    state = spark.read.parquet(newest_path(spark, state_root))
-    return state.filter(~F.col("deleted")).select(*CUSTOMER_COLUMNS)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        relevant = batch.where(op.isin(OP_DELETE, OP_INSERT, OP_AFTER_UPDATE)).withColumn("deleted", op == OP_DELETE)
+        latest_changes(relevant).write.mode("overwrite").parquet(version_path(f"{root}/changes", batch_id))
+
+    run_batches(changes, write, checkpoint, "customer_changes")
+
+
+def current_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """The customer dimension after all stored batches."""
+    return latest_changes(_stored(spark, root)[0]).where("not deleted").select(*CUSTOMER_COLUMNS)

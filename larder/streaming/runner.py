@@ -8,6 +8,8 @@ checkpoint folder, so a stopped job resumes where it left off. Jobs run with
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.schemas import TOPIC_RECORD
@@ -66,3 +68,12 @@ def run_to_table(stream: DataFrame, target: str, checkpoint: str, name: str | No
     if name:
         writer = writer.queryName(name)
     writer.start(target).awaitTermination()
+
+
+def run_batches(stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, name: str) -> None:
+    """Call ``write`` for each micro-batch until all available input is processed.
+
+    After a stop, the unfinished batch comes again with the same number and rows.
+    """
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer.trigger(availableNow=True).queryName(name).start().awaitTermination()
