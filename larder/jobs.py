@@ -626,4 +626,12 @@ def item_review_scorecard(spark: SparkSession, root: str) -> DataFrame:
 
 def items_bought_together(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of items ordered together, with their lift."""
-    return trends.items_bought_together(fact_order_items(spark, root))
\ No newline at end of file
+    return trends.items_bought_together(fact_order_items(spark, root))
+
+def trailing_sales_activity(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Orders, customers, revenue and median order value over the last 7, 28 and 91 days of every date."""
+    from larder.plans import activity
+
+    target = warehouse(spark, target)
+    activity.add_orders(spark, fact_orders(spark, root, target), f"{target}/activity", version=1)
+    return activity.trailing_activity(spark, f"{target}/activity")
