@@ -27,15 +27,21 @@ def warehouse(spark: SparkSession, target: str | None) -> str:
 
 # ---------------------------------------------------------------- inputs
 
+def _spread(raw: DataFrame) -> DataFrame:
+    """Rows dealt over all cores if they come from fewer files, so that few tasks don't parse all JSON."""
+    cores = raw.sparkSession.sparkContext.defaultParallelism
+    return raw.repartition(cores) if len(raw.inputFiles()) < cores else raw
+
+
 def history(spark: SparkSession, root: str) -> DataFrame:
     """Conformed order history with lineage, as landed in bronze."""
-    raw = read_table(spark, root, "historical_orders")
+    raw = _spread(read_table(spark, root, "historical_orders"))
     return ingest.stamp_lineage(ingest.conform_order_history(raw), "historical_orders")
 
 
 def live_orders(spark: SparkSession, root: str) -> DataFrame:
     """Decoded live order messages."""
-    return ingest.decode_order_messages(read_table(spark, root, "order_messages", ["value"]))
+    return ingest.decode_order_messages(_spread(read_table(spark, root, "order_messages", ["value"])))
 
 
 def bronze(spark: SparkSession, root: str) -> DataFrame:
@@ -44,6 +50,11 @@ def bronze(spark: SparkSession, root: str) -> DataFrame:
     return ingest.union_orders(live_orders(spark, root), history(spark, root))
 
 
+def parsed_orders(spark: SparkSession, root: str, target: str) -> DataFrame:
+    """Stored bronze orders with typed lines, so that jobs on both order facts parse the JSON once."""
+    return store_table(facts.with_lines(bronze(spark, root)), target, "orders_with_lines")
+
+
 def silver_orders(spark: SparkSession, root: str) -> DataFrame:
     return facts.fact_orders(bronze(spark, root))
 
@@ -120,11 +131,12 @@ def restaurant_reviews(spark: SparkSession, root: str, target: str | None = None
 def customer_360(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """One profile per customer."""
     target = warehouse(spark, target)
+    orders = parsed_orders(spark, root, target)
     profiles = marts.customer_360(
         read_table(spark, root, "customers"),
         read_table(spark, root, "restaurants"),
-        fact_orders(spark, root, target),
-        fact_order_items(spark, root, target),
+        store_table(facts.fact_orders(orders), target, "fact_orders"),
+        store_table(facts.fact_order_items(orders), target, "fact_order_items"),
         fact_reviews(spark, root, target),
     )
     return store_table(profiles, target, "customer_360")
@@ -137,8 +149,8 @@ def favorite_restaurant(spark: SparkSession, root: str) -> DataFrame:
 
 def favorite_item(spark: SparkSession, root: str) -> DataFrame:
     """Each ordering customer's item name with the most units."""
-    b = bronze(spark, root)
-    return marts.favorite_item(facts.fact_orders(b), facts.fact_order_items(b))
+    orders = parsed_orders(spark, root, warehouse(spark, None))
+    return marts.favorite_item(facts.fact_orders(orders), facts.fact_order_items(orders))
 
 
 def loyalty_tiers(spark: SparkSession, root: str) -> DataFrame:
@@ -248,7 +260,7 @@ def quality_rule_report(spark: SparkSession, root: str) -> DataFrame:
     from larder.plans import reviews
 
     return reviews.quality_rule_report(
-        bronze(spark, root), read_table(spark, root, "reviews"), read_table(spark, root, "review_answers")
+        parsed_orders(spark, root, warehouse(spark, None)), read_table(spark, root, "reviews"), read_table(spark, root, "review_answers")
     )
 
 

@@ -32,6 +32,15 @@ def parse_lines(items: Column) -> Column:
     return whole_json(items, ORDER_LINES)
 
 
+def with_lines(orders: DataFrame) -> DataFrame:
+    """Bronze orders with their typed ``lines`` in place of the JSON text, for jobs that build both order facts."""
+    return orders.withColumn("lines", F.explode(F.array(parse_lines(F.col("items"))))).drop("items")
+
+
+def _lines(orders: DataFrame) -> Column:
+    return F.col("lines") if "lines" in orders.columns else parse_lines(F.col("items"))
+
+
 def fact_order_rules() -> dict[str, Column]:
     """The eight named rules every fact order must meet."""
     return {
@@ -73,7 +82,7 @@ def order_candidates(orders: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     ``item_count`` is the number of lines (not units); null when ``items``
     does not parse.
     """
-    lines = parse_lines(F.col("items"))
+    lines = _lines(orders)
     cal = calendar_fields(F.col("order_timestamp"))
     # The generator keeps the rules above it, so the lines are parsed once per row.
     counted = orders.withColumn("item_count", F.explode(F.array(F.size(lines))))
@@ -109,7 +118,7 @@ def order_line_candidates(orders: DataFrame) -> DataFrame:
         "order_id",
         "restaurant_id",
         "order_timestamp",
-        F.explode(parse_lines(F.col("items"))).alias("line"),
+        F.explode(_lines(orders)).alias("line"),
     )
     return exploded.select(
         "order_id",
