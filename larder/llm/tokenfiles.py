@@ -18,6 +18,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -85,6 +86,11 @@ class WordTokenizer(dict):
         self.update({word: self._ids(word).tobytes() for word in words if word not in self})
 
 
+@lru_cache(maxsize=1)
+def _word_tokenizer(description: str) -> WordTokenizer:
+    return WordTokenizer(description)
+
+
 class IdCoder:
     """Compression of ids by a table of frequencies, which are positive and sum to ``2 ** SCALE``."""
 
@@ -137,14 +143,13 @@ class IdCoder:
 
 def _tokens(text: Column, description: str, end_id: int) -> Column:
     """Ids of whole texts with ``end_id`` after them, as the bytes of 16-bit integers if these can hold all ids."""
-    kept = []
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        if not kept:
-            kept.append(WordTokenizer(description))
-        kind = _width(kept[0].tokenizer.get_vocab_size())
-        return pa.array([np.append(kept[0].encode(text.as_py()), end_id).astype(kind).tobytes() for text in texts], pa.binary())
+        # One per process, so that the words of earlier tasks are known.
+        tokenizer = _word_tokenizer(description)
+        kind = _width(len(tokenizer.is_end))
+        return pa.array([np.append(tokenizer.encode(text.as_py()), end_id).astype(kind).tobytes() for text in texts], pa.binary())
 
     return encode(text)
 
@@ -191,7 +196,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, en
     """
     with open(tokenizer_file, encoding="utf-8") as lines:
         description = lines.read()
-    kind = _width(Tokenizer.from_str(description).get_vocab_size())
+    kind = _width(max(Tokenizer.from_str(description).get_vocab().values()) + 1)
     tokens = stored(documents.select("doc_id", _tokens(F.col("text"), description, end_id).alias("ids")), "document_ids")
     _frequencies(tokens, kind).write.parquet(f"{folder}/frequencies")
     table = _coder(documents.sparkSession.read.parquet(f"{folder}/frequencies"))
