@@ -1,33 +1,34 @@
 """Main text of web pages by a site style tree.
 
-The pages of one host are merged into a tree of styles: a node is the path of tags and
-classes that leads to it. Each node's importance comes from entropies over the site. A
-text found on all pages alike says nothing about a page, a text found on one page says
-most; a node is as important as its texts are on average. Branches that are unimportant,
-or whose tags and names say that they aren't the article, are removed from every page.
-An article element is evidence for what it holds, which needs less importance to stay.
+The pages of one host are merged into a tree of styles: a node is the path of containers,
+with their classes, that leads to it. Paragraphs, headings, list items and table cells
+belong to the container they stand in. Each node's importance comes from entropies over
+the site. A text found on all pages alike says nothing about a page, a text found on one
+page says most; a node is as important as its texts are on average. Branches that are
+unimportant, or whose tags and names say that they aren't the article, are removed from
+every page. An article element is evidence for what it holds, which needs less importance
+to stay.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from functools import lru_cache
 
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.storage import stored
 
-#: Pages that must show a node before its entropy counts, and the importance that it then needs outside and inside an article.
-LEAST_PAGES, LEAST_IMPORTANCE, LEAST_IN_ARTICLE = 8, 0.3, 0.15
-#: On fewer pages, but at least so many, a node goes only if all of them show the same texts there.
-FEW_PAGES = 3
-#: Parts that each site's pages are dealt into when they meet the site's tree, so that no task gets a whole large site.
-PARTS = 32
+#: Importance that a node needs outside and inside an article.
+LEAST_IMPORTANCE, LEAST_IN_ARTICLE = 0.3, 0.15
 
-#: Tags whose content is never text of the page.
-RAW = ("script", "style", "noscript", "template", "textarea", "title", "svg", "iframe", "object")
+#: Tags whose content is never text of the page; that of the first ones has no tags and lasts to the end of the page if nothing ends it.
+UNPARSED = ("script", "style", "textarea", "title", "iframe")
+RAW = (*UNPARSED, "noscript", "template", "svg", "object")
 #: Tags whose branch isn't the article.
 ASIDE = ("nav", "header", "footer", "aside", "form", "button", "select", "dialog", "menu", "head")
 #: Tags inside a line of text.
@@ -35,14 +36,35 @@ INLINE = ("a abbr acronym b bdi bdo big br cite code data del dfn em font i img
           "strong sub sup time tt u var wbr input").split()
 #: Tags that stand alone.
 VOID = "area base br col embed hr img input link meta source track wbr".split()
-#: Whole classes, ids and roles that name other parts than the article; longer names, such as has-sidebar, may stand for a layout.
-NAMES = re.compile(
-    r"(?:^|\s)(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|footer|gdpr|masthead|menu|modal|nav\w*|"
+#: Tags that are judged with the container around them, whatever their class.
+PARTS = "h1 h2 h3 h4 h5 h6 li dt dd tr td th thead tbody tfoot caption figcaption".split()
+#: Elements without an end tag that a new element ends; any block ends a paragraph.
+ENDED = {"li": ("p", "li"), "dt": ("p", "dt", "dd"), "dd": ("p", "dt", "dd"), "option": ("option",),
+         "tr": ("p", "td", "th", "tr"), "td": ("p", "td", "th"), "th": ("p", "td", "th")}
+#: Words in classes, ids and roles of other parts than the article, and words of names such as has-sidebar that stand for a layout around it.
+OTHER = re.compile(
+    r"ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|footer|gdpr|masthead|menu|modal|nav|navbar|navigation|"
     r"newsletter|notices?|pagination|popup|promo\w*|related|replies|reply|search|share|sharing|sidebar|social|sponsor\w*|subscribe|"
-    r"toolbar|widget|contentinfo|complementary|navigation)(?=$|\s)", re.I)
+    r"toolbar|widget|contentinfo|complementary", re.I)
+LAYOUT = re.compile(r"has|no|with|without|is|layout|page|main|content|article|body|results?|wrap\w*|container|grid|row|open|closed|enabled|disabled", re.I)
+WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
-TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|([^<]+|<)", re.S)
-NAMED = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+#: An attribute as browsers read it: a value without quotes ends at white space, a stray quote is a name.
+NAMED = re.compile(r"([^\s/>][^\s/>=]*+)(?:\s*+=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|([^\s>]*+)))?+")
+TOKEN = re.compile(
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?][^>]*+>?|</(?![a-zA-Z])[^>]*+>?|"
+    r"<(/?)([a-zA-Z][^\s/>]*+)((?:[\s/]++|[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s>]*+))?+)*+)>|"
+    r"</?[a-zA-Z].*+|([^<]++|<)", re.S)
+
+
+@lru_cache(maxsize=100_000)
+def _names(attributes: str) -> tuple[str, bool]:
+    """Style of an element by its class, id and role, numbers left out, and whether they name another part than the article."""
+    found = [(a or b or c) for name, a, b, c in NAMED.findall(attributes) if name.lower() in ("class", "id", "role")]
+    names = " ".join(found).split()
+    words = [WORD.findall(name) for name in names]
+    other = any(any(OTHER.fullmatch(w) for w in ws) and not any(LAYOUT.fullmatch(w) for w in ws) for ws in words)
+    return re.sub(r"\d+", "", " ".join(names)), other
 
 
 def blocks(page: str | None) -> list[tuple[str, bool, str]]:
@@ -50,12 +72,14 @@ def blocks(page: str | None) -> list[tuple[str, bool, str]]:
 
     References are decoded and white space is one blank. Missing end tags are closed as
     a browser does: an end tag closes everything opened inside, a new paragraph or list
-    item the one before. An article in a form or in a branch removed for its name stays.
+    item the one before. An article in a form or in a branch removed for its name stays,
+    unless it stands in another article, as readers' comments do.
     """
     out: list[tuple[str, bool, str]] = []
     text: list[str] = []
     #: Open elements that aren't inline: tag, path, whether removed (2 if even with an article inside), whether in an article.
     open_: list[tuple[str, str, int, bool]] = [("", "", 0, False)]
+    endless: set[str] = set()
     page, at = page or "", 0
 
     def flush() -> None:
@@ -74,18 +98,19 @@ def blocks(page: str | None) -> list[tuple[str, bool, str]]:
             continue
         tag = tag.lower()
         if tag in RAW:
-            if not closing and not attributes.endswith("/"):
-                end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
-                at = end.end() if end else len(page)
+            if not closing and tag not in endless and not (tag == "svg" and attributes.endswith("/")):
+                end = re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.I).search(page, at)
+                if end:
+                    at = end.end()
+                elif tag in UNPARSED:
+                    at = len(page)
+                else:
+                    endless.add(tag)
             continue
-        names = "" if closing or not attributes else " ".join(a or b or c for _, a, b, c in NAMED.findall(attributes))
-        if tag in INLINE and not (names and NAMES.search(names)):
+        style, other = _names(attributes) if attributes and not closing else ("", False)
+        if tag in INLINE and not other and all(tag != o[0] for o in open_):
             if tag == "br":
                 text.append(" ")
-            elif closing and any(tag == o[0] for o in open_):
-                flush()
-                while open_.pop()[0] != tag:
-                    pass
             continue
         flush()
         if closing:
@@ -93,59 +118,75 @@ def blocks(page: str | None) -> list[tuple[str, bool, str]]:
                 while open_.pop()[0] != tag:
                     pass
         elif tag not in VOID:
-            if tag in ("p", "li", "dt", "dd", "tr", "td", "th", "option") and open_[-1][0] == tag or open_[-1][0] == "p":
+            while tag not in INLINE and open_[-1][0] in ENDED.get(tag, ("p",)):
                 open_.pop()
             _, path, removed, article = open_[-1]
             if tag in ("article", "main"):
-                removed = removed if article or removed == 2 else 0
+                if other and re.search(r"\b(?:comment|reply)\b(?!-)", style, re.I):
+                    removed = 2
+                elif not article and removed < 2:
+                    removed = 0
                 article = True
             elif tag in ASIDE and not (tag == "header" and article):  # The header of an article holds its title.
                 removed = max(removed, 1 if tag == "form" else 2)
-            elif names and NAMES.search(names) and tag not in ("html", "body"):
+            elif other and tag not in ("html", "body"):
                 removed = max(removed, 1)
-            open_.append((tag, f"{path}/{tag}{'.' + names if names else ''}", removed, article))
+            if tag not in PARTS and (style or tag != "p"):
+                path = f"{path}/{tag}.{style}"
+            open_.append((tag, path, removed, article))
     flush()
     return out
 
 
+def _node(path: str) -> int:
+    return xxhash.xxh3_64_intdigest(path.encode("utf-8", "replace")) - (1 << 63)
+
+
+def without_branches(found: list[tuple[str, bool, str]], weak: set[int]) -> str:
+    """Text of the blocks outside ``weak`` nodes; on a page with an article, of those inside it."""
+    inside = [b for b in found if b[1]]
+    strong = [b for b in inside or found if _node(b[0]) not in weak]
+    return "\n\n".join(text for _, _, text in strong or inside)
+
+
 def main_text(pages: DataFrame) -> DataFrame:
     """``(page_id, url, text)`` with the main text of every row of ``pages`` (``page_id``, ``url``, ``html``).
 
     Blocks of text are joined by an empty line, in page order. A page without main text,
     or with null html, gets an empty string. Where a page has an ``article``
     or ``main`` element, only blocks inside it count, and all of them stay if the site's
-    tree would leave none. Equal pages of a site count once in its tree; a node on fewer
-    than ``FEW_PAGES`` pages is judged by tags and names alone. Pages with a null url
-    form a site of their own.
+    tree would leave none. Equal pages of a site count once in its tree. Pages with a null
+    url form a site of their own; rows that repeat an id are pages of their own.
     """
 
-    @F.pandas_udf("array<struct<path:string,article:boolean,text:string>>")
-    def parse(column: pd.Series) -> pd.Series:
-        return pd.Series([[{"path": p, "article": a, "text": t} for p, a, t in blocks(page)] for page in column], dtype=object)
+    def shown(frames):
+        """Hashes of each page and of its different blocks; the pages are parsed again for their text, which costs less than storing it."""
+        for frame in frames:
+            rows = []
+            for host, page in zip(frame["host"], frame["html"], strict=True):
+                marks = {(_node(path), article, _node(text)) for path, article, text in blocks(page)}
+                whole = hash(frozenset(marks))
+                rows += [(host, whole, *mark) for mark in marks]
+            yield pd.DataFrame(rows, columns=["host", "page", "path", "article", "text"])
+
+    @F.pandas_udf("string")
+    def extract(column: pd.Series, weak: pd.Series) -> pd.Series:
+        return pd.Series([without_branches(blocks(page), set() if nodes is None else set(nodes)) for page, nodes in zip(column, weak, strict=True)], dtype=object)
 
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
-    parsed = stored(
-        pages.select("page_id", "url", host.alias("host"), parse("html").alias("blocks"), F.monotonically_increasing_id().alias("row"))
-        .withColumn("framed", F.exists("blocks", lambda b: b["article"])), "page_blocks")
-    shown = (
-        parsed.select("host", F.xxhash64("blocks").alias("page"), F.explode("blocks").alias("b"))
-        .select("host", "page", F.xxhash64("b.path").alias("path"), "b.article", F.xxhash64("b.text").alias("text")).distinct()
+    marks = (
+        pages.select(host.alias("host"), "html").mapInPandas(shown, "host string, page long, path long, article boolean, text long")
+        .select(F.xxhash64("host").alias("site"), "page", "path", "article", "text").distinct()
     )
-    pages = shown.select("host", "path", "page").distinct().groupBy("host", "path").agg(F.count("*").alias("pages"))
+    sizes = marks.groupBy("site", "path").agg(F.count_distinct("page").alias("pages"))
     texts = (
-        shown.groupBy("host", "path", "article", "text").agg(F.count("*").alias("n"))
-        .groupBy("host", "path", "article").agg(F.avg(F.log("n")).alias("spread"), F.min("n").alias("least"))
+        marks.groupBy("site", "path", "article", "text").agg(F.count("*").alias("n"))
+        .groupBy("site", "path", "article").agg(F.avg(F.log("n")).alias("spread"))
     )
-    # A text on n of m pages has the entropy log(n) / log(m).
+    # A text on n of m pages has the entropy log(n) / log(m). One page more, without the text, stands for those not seen: few pages prove little.
+    importance = 1 - F.col("spread") / F.log(F.col("pages") + 1)
     needed = F.when(F.col("article"), LEAST_IN_ARTICLE).otherwise(LEAST_IMPORTANCE)
-    weak = (
-        texts.join(pages, ["host", "path"]).where(F.col("pages") >= FEW_PAGES)
-        .where(F.when(F.col("pages") >= LEAST_PAGES, 1 - F.col("spread") / F.log("pages") < needed).otherwise(F.col("least") == F.col("pages")))
-        .groupBy("host").agg(F.collect_set("path").alias("weak"))
-        .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
-    )
-    inside = F.filter("blocks", lambda b: b["article"] | ~F.col("framed"))
-    strong = F.filter(inside, lambda b: ~F.coalesce(F.array_contains("weak", F.xxhash64(b["path"])), F.lit(False)))
-    kept = F.when(F.col("framed") & (F.size(strong) == 0), inside).otherwise(strong)
-    return parsed.withColumn("part", F.pmod(F.hash("row"), F.lit(PARTS))).join(weak, ["host", "part"], "left").select(
-        "page_id", "url", F.array_join(F.transform(kept, lambda b: b["text"]), "\n\n").alias("text"))
+    # Stored, so that its size is known before the join: the pages are only shuffled if it is too large to send to all.
+    weak = stored(texts.join(sizes, ["site", "path"]).where(importance < needed).groupBy("site").agg(F.collect_set("path").alias("weak")), "weak_nodes")
+    return pages.select("page_id", "url", "html", F.xxhash64(host).alias("site")).join(weak, "site", "left").select(
+        "page_id", "url", extract("html", "weak").alias("text"))

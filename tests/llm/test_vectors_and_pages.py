@@ -81,3 +81,35 @@ def test_layout_around_an_article_keeps_it(wrapper):
     assert [text for _, article, text in blocks(page) if article] == ["Story"]
     if "-" in wrapper:
         assert [text for _, _, text in blocks(f"<body><{wrapper}><p>Story</p></div>")] == ["Story"]
+
+
+@pytest.mark.parametrize(("page", "texts"), [
+    ("<p title=don't>one</p><p>it's</p>", ["one", "it's"]),
+    ('<p class="x"">one</p>', ["one"]),
+    ("<p title='a > b'>one</p><p a= >two<br/>three", ["one", "two three"]),
+    ("<article>a<div class='comment-list'>no</div><ul class=related-posts><li>no</ul><p class='shareButtons'>no</p><p>b", ["a", "b"]),
+    ("<main><div class='has-sidebar'><article>a<article class='comment'>no</article></article></div></main>", ["a"]),
+    ("<article><table><tr><td class=ad>no<tr><td>b</table>", ["b"]),
+    ("<p>a <span class='ad'>no <span>no</span> no</span> e</p>", ["a", "e"]),
+    ("<p>a < b<!--> c</p><noscript>d<p", ["a < b c", "d"]),
+    ("<script>var a='<p>'</script ><svg/>a<textarea>no", ["a"]),
+])
+def test_markup_is_read_as_browsers_do(page, texts):
+    assert [text for _, _, text in blocks(page)] == texts
+
+
+def test_headings_and_cells_that_a_site_repeats_stay(spark):
+    def page(i):
+        return (f"<body><article id='post-{i}'><h1>Title {i}</h1><h2 class='part'>Summary</h2><p>Story {i}</p><h2 class='part'>Price</h2>"
+                f"<table><tr><td>In stock</td><td>Yes</td></tr><tr><td>Cost</td><td>{i}</td></tr></table><div class='box'>Read our terms.</div></article>")
+
+    rows = spark.createDataFrame([(1, "http://a.example/", page(i)) for i in range(20)], "page_id long, url string, html string")
+    assert sorted(r.text for r in main_text(rows).collect()) == sorted(
+        "\n\n".join([f"Title {i}", "Summary", f"Story {i}", "Price", "In stock", "Yes", "Cost", str(i)]) for i in range(20))
+    assert main_text(rows.limit(0)).count() == 0
+
+
+def test_very_long_pages_are_read_whole():
+    page = "<article>" + "<div>" * 500 + "<p>word &amp; word" * 50_000
+    assert len(blocks(page)) == 50_000
+    assert blocks("<p a='" * 20_000) == []
