@@ -64,13 +64,22 @@ def chunks(text: str | None) -> tuple[list[int], np.ndarray, np.ndarray, np.ndar
 def repeated_passages(documents: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """``(doc_id, start, end, n_words, first_doc_id)`` of passages that an earlier place has too.
 
-    Earlier is a smaller document id, or the same one and a place nearer its start.
+    Earlier is a smaller document id, or the same text and a place nearer its start.
     ``start`` and ``end`` count characters; ``first_doc_id`` is the smallest document
     that has some of the passage. Null ids and texts without words have no
-    passages; rows that repeat an id count as copies of each other only once.
+    passages; rows that repeat an id aren't compared with each other.
     """
+    texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
+
+    def digests(frames):
+        """Every text's different digests."""
+        for frame in frames:
+            found = [np.unique(np.array(chunks(t)[0], dtype=np.int64)) for t in frame["text"]]
+            yield pd.DataFrame({"digest": np.concatenate([np.empty(0, np.int64), *found]),
+                                "doc_id": np.repeat(frame["doc_id"].to_numpy(np.int64), [len(f) for f in found])})
 
-    def cut(frames):
+    def places(frames):
+        """Every chunk with its place and whether its text has the digest before."""
         for frame in frames:
             found = [chunks(t) for t in frame["text"]]
             sizes = [len(f[0]) for f in found]
@@ -78,21 +87,28 @@ def repeated_passages(documents: DataFrame, least_words: int = LEAST_WORDS) -> D
                        "digest": np.fromiter((x for f in found for x in f[0]), np.int64, sum(sizes))}
             for i, name in enumerate(("end", "start", "last_word", "first_word"), 1):
                 columns[name] = np.concatenate([f[i] for f in found] or [[]]).astype(np.int32)
-            yield pd.DataFrame(columns)
+            again = np.ones(sum(sizes), dtype=bool)
+            for size, until in zip(sizes, np.cumsum(sizes), strict=True):
+                again[until - size + np.unique(columns["digest"][until - size : until], return_index=True)[1]] = False
+            yield pd.DataFrame({**columns, "again": again})
 
-    texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-    pieces = stored(texts.mapInPandas(cut, "doc_id long, digest long, end int, start int, last_word int, first_word int"), "chunks")
-    place = F.struct("doc_id", "start")
-    repeated = pieces.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").select("digest", "first")
+    # Numbers alone tell which digests repeat. The texts are cut a second time for the places, which costs less than storing every chunk.
     # Read from a table, both sides of the join are plain shuffles, which Spark splits where one digest has very many rows.
-    repeated = stored(repeated, "repeated_chunks")
-    copied = pieces.join(repeated, "digest").where(place > F.col("first")).dropDuplicates(["doc_id", "start"])
+    repeated = stored(
+        texts.mapInPandas(digests, "digest long, doc_id long").groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+        .where("n > 1").select("digest", "first"), "repeated_chunks")
+    copied = (
+        texts.mapInPandas(places, "doc_id long, digest long, end int, start int, last_word int, first_word int, again boolean")
+        .join(repeated, "digest", "left").where("again or first < doc_id")
+        .select("doc_id", "start", "end", "first_word", "last_word", F.coalesce("first", "doc_id").alias("first"))
+        .repartition("doc_id").dropDuplicates(["doc_id", "start"])
+    )
     in_order = Window.partitionBy("doc_id").orderBy("start")
     apart = F.coalesce(F.col("start") > F.lag("end").over(in_order), F.lit(True))
     return (
         copied.withColumn("apart", apart.cast("int")).withColumn("passage", F.sum("apart").over(in_order))
         .groupBy("doc_id", "passage")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"), (F.max("last_word") - F.min("first_word")).cast("long").alias("n_words"),
-             F.min("first.doc_id").alias("first_doc_id"))
+             F.min("first").alias("first_doc_id"))
         .where(F.col("n_words") >= least_words).drop("passage")
     )
