@@ -83,13 +83,15 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
     ``vectors`` has ``vec_id`` and ``vector``. Two vectors are linked if their cosine
     in double precision is at least ``threshold``. Vectors that are null, empty, zero
     or not finite have no links and form a component of their own; shorter vectors
-    count as padded with zeros.
+    count as padded with zeros. Rows that repeat an id are vectors of their own.
     """
     rows = vectors.select("vec_id", "vector")
-    good = rows.where(finite(F.col("vector")) & F.exists("vector", lambda x: x != 0) & F.col("vec_id").isNotNull())
+    takes_part = F.coalesce(finite(F.col("vector")) & F.exists("vector", lambda x: x != 0) & F.col("vec_id").isNotNull(), F.lit(False))
+    good = rows.where(takes_part)
     good, width = padded(good.withColumn("vector", F.col("vector").cast("array<double>")), "vector")
     good = stored(good, "vectors")
-    classes = stored(good.groupBy("vector").agg(F.min("vec_id").alias("class"), F.count("*").alias("copies")), "vector_classes")
+    classes = stored(good.groupBy("vector").agg(F.min("vec_id").alias("least"), F.count("*").alias("copies"))
+                     .withColumn("class", F.xxhash64("vector")), "vector_classes")
     axes = _principal_axes(classes, width)
     tiles = max(1, math.ceil(classes.count() / TILE))
 
@@ -108,14 +110,15 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
         .applyInPandas(compare, LINKS),
         "vector_links",
     )
-    parts = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
+    parts = stored(connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b"))).withColumnRenamed("node", "class"),
+                   "vector_parts")
+    least = parts.join(classes, "class").groupBy("component").agg(F.min("least").alias("component_id"))
     result = (
         classes.join(found.groupBy(F.col("node").alias("class")).agg(F.sum("links").alias("links")), "class", "left")
-        .join(parts.withColumnRenamed("node", "class"), "class", "left")
+        .join(parts.join(least, "component"), "class", "left")
         .select("vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-                F.coalesce("component", "class").alias("component_id"))
+                F.coalesce("component_id", "least").alias("component_id"))
     )
     of_good = good.join(result, "vector").select("vec_id", "n_links", "component_id")
-    rest = rows.join(good.select("vec_id"), "vec_id", "left_anti").select(
-        "vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    rest = rows.where(~takes_part).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     return of_good.union(rest).withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))

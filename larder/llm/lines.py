@@ -155,8 +155,9 @@ def repeated_lines(documents: DataFrame, edits: int = EDITS) -> DataFrame:
     long = lines.where(F.length("line") >= SHORTEST).select("node", "line")
     keys = stored(long.mapInPandas(index, "key long, node long"), "segments")
     groups = stored(candidate_groups(keys), "line_candidates")
+    # Each different line is shuffled once, then meets its group where it is.
     candidates = (
-        long.join(groups, "node").dropDuplicates(["node"])
+        long.dropDuplicates(["node"]).join(groups, "node")
         .select("component", "node", F.lit(1).cast("long").alias("copies"), F.col("line").alias("payload"))
     )
     links = verified_links(candidates, lambda left, right: close_lines(left, right, edits))

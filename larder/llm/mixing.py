@@ -4,8 +4,9 @@ A source's weight is its share of all tokens raised to an exponent between 0 (al
 sources alike) and 1 (shares as they are), then normalised. The exponent is bisected
 until the mixture meets a target entropy or a limit on how much more often one source
 is repeated than another. Weights become token budgets, and budgets whole passes over
-a source plus part of one more: its documents are dealt at random to blocks, and as
-many blocks join the last pass as the budget holds.
+a source plus part of one more: its documents are dealt at random to blocks, every pass
+permutes them anew, and the last one ends where the budget does. The passes of each
+source are spread evenly over the training, so that the weights hold at any point of it.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from larder.llm.storage import stored
 BLOCKS = 1024
 #: Bisection steps answered by one aggregation, and such aggregations.
 LEVELS, ROUNDS = 5, 4
+#: Steps that a random place in a pass, or in a block, is one of.
+PLACES = 1 << 26
 
 
 def _spread(exponent: float) -> Column:
@@ -62,18 +65,23 @@ def bisect_exponent(shares: DataFrame, most_repeats: float | None = None, entrop
     return high if entropy is None else low
 
 
+def _place(seed: int, *of: Column | str) -> Column:
+    """Random place from 0 to 1, the same for the same values."""
+    return F.pmod(F.xxhash64(F.lit(seed), *of), F.lit(PLACES)) / PLACES
+
+
 def mixed(documents: DataFrame, most_repeats: float | None = 2.0, entropy: float | None = None,
           total_tokens: float | None = None, seed: int = 0) -> DataFrame:
-    """The documents as often as the mixture takes them, with ``epoch``, ``block`` and ``weight``.
+    """The documents as often as the mixture takes them, with ``epoch``, ``block``, ``weight`` and ``position``.
 
     ``documents`` has ``doc_id``, ``text`` and ``source``; tokens are words. Without
     ``total_tokens`` the budget is the least that uses every source whole, so that
     each document is there at least once. A null source is a source of its own; a
-    source without any word is taken once. Sorting by ``epoch`` and a hash of ``block``
-    and ``doc_id`` gives the training order. Other columns are passed on; ones with
-    these names are replaced.
+    source without any word is taken once. Sorting by ``position``, from 0 to about 1,
+    gives the training order. Other columns are passed on; ones with these names are
+    replaced.
     """
-    documents = documents.drop("epoch", "block", "weight")
+    documents = documents.drop("epoch", "block", "weight", "position")
     block = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(BLOCKS))
     tokens = F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0))
     blocks = stored(documents.groupBy("source", block.alias("block")).agg(F.sum(tokens).alias("tokens")), "source_blocks")
@@ -87,19 +95,20 @@ def mixed(documents: DataFrame, most_repeats: float | None = 2.0, entropy: float
     passes = F.col("weight") * total / F.col("size")
     # A budget that falls short of a whole pass by rounding only counts as that pass.
     plan = shares.withColumn("weight", power / F.lit(scale)).select(
-        F.col("source").alias("of"), "weight", F.floor(passes + 1e-9).alias("whole"),
+        F.col("source").alias("of"), "weight", passes.alias("passes"), F.floor(passes + 1e-9).alias("whole"),
         (F.greatest(passes - F.floor(passes + 1e-9), F.lit(0.0)) * F.col("size")).alias("left"))
-    running = F.sum("tokens").over(Window.partitionBy("source").orderBy("block"))
-    cuts = (
-        blocks.withColumn("until", running).join(plan, F.col("source").eqNullSafe(F.col("of")), "left")
-        .groupBy("source").agg(F.coalesce(F.first("weight"), F.lit(0.0)).alias("weight"),
-                               F.coalesce(F.first("whole"), F.lit(1)).alias("whole"),
-                               F.coalesce(F.max(F.when(F.col("until") <= F.col("left"), F.col("block"))), F.lit(-1)).alias("cut"))
-        .select(F.struct("*").alias("_mix"))
-    )
-    rows = documents.withColumn("block", block).join(cuts, F.col("source").eqNullSafe(F.col("_mix.source")))
-    last = F.when(F.col("block") <= F.col("_mix.cut"), F.col("_mix.whole")).otherwise(F.col("_mix.whole") - 1)
-    return (
-        rows.where(last >= 0)
-        .select(*documents.columns, F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("epoch"), "block", "_mix.weight")
-    )
+    planned = blocks.join(plan, F.col("source").eqNullSafe(F.col("of")), "left").select(
+        "source", "block", "tokens", F.coalesce("weight", F.lit(0.0)).alias("weight"), F.coalesce("passes", F.lit(1.0)).alias("passes"),
+        F.coalesce("whole", F.lit(1)).alias("whole"), F.coalesce("left", F.lit(0.0)).alias("left"))
+    in_turn = Window.partitionBy("source").orderBy(_place(seed, "whole", "source", "block"), "block")
+    joins_last = (F.col("left") > 0) & (F.sum("tokens").over(in_turn) <= F.col("left"))
+    name = "_mix"
+    while name in documents.columns:
+        name += "_"
+    cuts = planned.select(F.struct("source", "block", "weight", "passes", (F.col("whole") - F.when(joins_last, 0).otherwise(1)).alias("last")).alias(name))
+    rows = documents.withColumn("block", block).join(
+        cuts, F.col("source").eqNullSafe(F.col(f"{name}.source")) & (F.col("block") == F.col(f"{name}.block")))
+    taken = rows.where(F.col(f"{name}.last") >= 0).withColumn("epoch", F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{name}.last"))))
+    place = _place(seed, "epoch", "source", "block") + _place(seed, "epoch", "doc_id") / PLACES
+    return taken.select(*documents.columns, "epoch", "block", F.col(f"{name}.weight").alias("weight"),
+                        ((F.col("epoch") + place) / F.col(f"{name}.passes")).alias("position"))

@@ -83,7 +83,7 @@ def document_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents as the source mixture takes them: each at least once, none of a source over twice as often."""
-    return mixed(_table(spark, folder, "documents"), most_repeats=2.0).select("doc_id", "source", "epoch", "block", "weight")
+    return mixed(_table(spark, folder, "documents"), most_repeats=2.0).select("doc_id", "source", "epoch", "block", "weight", "position")
 
 
 def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:

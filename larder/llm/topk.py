@@ -72,11 +72,13 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
 
     ``vectors`` has ``vec_id`` and ``vector``, an array of integers; shorter arrays
     count as padded with zeros. Rows with a null id or vector take no part; a query
-    with fewer than ``k`` other vectors gets them all.
+    with fewer than ``k`` other vectors gets them all. Rows that repeat an id are
+    vectors of their own: each is found, and each query row gets its own ranks; none
+    of them is found for a query of that id.
     """
     rows, width = padded(vectors.where("vec_id is not null and size(vector) > 0").select("vec_id", "vector"), "vector")
     slices = max(1, math.ceil(rows.count() / SLICE))
-    asked = rows.where(is_query)
+    asked = rows.where(is_query).withColumn("row", F.monotonically_increasing_id())
     batches = max(1, math.ceil(asked.count() / BATCH))
 
     def number(n: int, name: str) -> Column:
@@ -89,14 +91,14 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
         ids = asking["vec_id"].to_numpy(np.int64)
         q, r, s = search_slice(ids, matrix(asking["vector"], width, np.int64),
                                held["vec_id"].to_numpy(np.int64), matrix(held["vector"], width, np.int64), k)
-        return pd.DataFrame({"query_id": ids[q], "vec_id": r, "score": s})
+        return pd.DataFrame({"query_id": ids[q], "row": asking["row"].to_numpy(np.int64)[q], "vec_id": r, "score": s})
 
     found = (
         asked.select("*", number(batches, "batch"), every(slices, "slice")).groupBy("batch", "slice")
         .cogroup(rows.select("*", number(slices, "slice"), every(batches, "batch")).groupBy("batch", "slice"))
-        .applyInPandas(search, "query_id long, vec_id long, score long")
+        .applyInPandas(search, "query_id long, row long, vec_id long, score long")
     )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    rank = F.row_number().over(Window.partitionBy("query_id", "row").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 

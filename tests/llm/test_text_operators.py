@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from larder.llm.bpe import ByteBpe, BytePairEncoder, rank_file
 from larder.llm.components import connected_components
-from corpus_pipeline import drop_repeated_lines
+from corpus_pipeline import drop_repeated_lines, keep_one_of_each_class
 from larder.llm import ctw
 from larder.llm.ctw import DEPTH, byte_keys, leaves, log_chances, scored, weigh, words
 from larder.llm.jaccard import near_documents
@@ -176,7 +176,8 @@ def test_quality_of_held_out_texts(spark):
     labels = spark.createDataFrame([(r[0], r[2]) for r in rows if r[0] % 5] + [(None, 1), (3, None)], "doc_id long, quality int")
     scores = {r.doc_id: r.score for r in texts.select("doc_id", quality_score(F.col("text"), train_quality(texts, labels)).alias("score")).collect()}
     assert all((scores[i] >= 0.3) == bool(good) for i, _, good in rows) and 0 < scores[999] == scores[1000] < 1
-    assert quality_score(F.col("text"), train_quality(texts, labels.limit(0))) is not None
+    unlabelled = texts.select(quality_score(F.col("text"), train_quality(texts, labels.limit(0))).alias("score")).collect()
+    assert all(0 <= r.score <= 1 for r in unlabelled)
 
 
 def test_mixture_meets_its_limits(documents, spark):
@@ -189,3 +190,29 @@ def test_mixture_meets_its_limits(documents, spark):
     found = mixed(documents).groupBy("doc_id", "epoch").count().collect()
     assert {r.doc_id for r in found} == {r.doc_id for r in documents.collect()}
     assert mixed(documents.limit(0)).count() == 0
+
+
+def test_every_pass_permutes_its_blocks_and_weights_hold_throughout(spark):
+    sizes = {"large": 6000, "middle": 1500, "small": 500}
+    rows = [(i, "one two three", name, "own") for name, n in sizes.items() for i in range(n)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _mix string")
+    found = mixed(docs, most_repeats=2.5).orderBy("position").toPandas()
+    assert set(found["_mix"]) == {"own"} and found["position"].between(0, 1.02).all()
+    small = found[found["source"] == "small"]
+    turns = [small[small["epoch"] == e]["block"].drop_duplicates().tolist() for e in (0, 1)]
+    assert turns[0] != turns[1] and set(turns[0]) == set(turns[1]) and turns[0] != sorted(turns[0])
+    assert len(small) == pytest.approx(2.5 * 500, rel=0.02)
+    # A partial pass takes the first blocks of its own order, not the lowest numbers.
+    assert max(small[small["epoch"] == 2]["block"]) > 900
+    for part in np.array_split(found["source"].to_numpy(), 4):
+        assert (part == "small").mean() == pytest.approx((found["source"] == "small").mean(), abs=0.04)
+
+
+def test_copies_without_an_id_or_with_a_shared_one_go(spark, tmp_path):
+    texts = [phrase(i, 30) for i in (31, 32, 33)]
+    rows = [(1, texts[0]), (1, texts[0]), (None, texts[0]), (None, texts[1]), (1, texts[2])]
+    spark.createDataFrame(rows, "doc_id long, text string").withColumn("n_chars", F.length("text")).write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    for stage in (drop_repeated_lines, keep_one_of_each_class):
+        left = stage(spark, docs, "")
+        assert left.columns == docs.columns and sorted(r.text for r in left.collect()) == sorted(texts)

@@ -50,6 +50,16 @@ def test_top_k(vectors):
     assert top_k(vectors.limit(0).select("vec_id", quantized(F.col("vector")).alias("vector")), F.lit(True)).count() == 0
 
 
+def test_rows_that_repeat_an_id_are_vectors_of_their_own(spark):
+    rows = [(50, [1.0, 0.0]), (50, None), (50, [1.0, 0.0]), (50, [0.0, 1.0]), (7, [0.0, 2.0]), (8, [3.0, 0.1]), (9, [3.0, 0.0]), (None, [1.0, 0.0])]
+    given = spark.createDataFrame(rows, "vec_id long, vector array<double>")
+    found = sorted((r.vec_id or 0, r.n_links, r.component_id or 0) for r in near_vectors(given).collect())
+    assert found == [(0, 0, 0), (7, 1, 7), (8, 3, 8), (9, 3, 8), (50, 0, 50), (50, 1, 7), (50, 3, 8), (50, 3, 8)]
+    best = top_k(given.select("vec_id", quantized(F.col("vector")).alias("vector")), F.col("vec_id") == 50, k=2).collect()
+    assert sorted((r["rank"], r.vec_id, r.score) for r in best) == sorted(
+        [(1, 8, 768 * 256), (2, 9, 768 * 256)] * 2 + [(1, 7, 512 * 256), (2, 8, 25 * 256)])
+
+
 def test_article_without_the_other_parts(spark):
     page = ("<html><head><title>T</title><style>p{}</style></head><body><header>Site</header><div class='cookie-notice'>We use</div><article>"
             "<h1>A &amp; B</h1><p>One <b>two</b><br>three<p>four<aside>no</aside><div class='comments'><p>bad</div><script>var t='</p>'</script>"
