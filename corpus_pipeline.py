@@ -27,27 +27,37 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return docs.where(quality_score(F.col("text"), model) >= LEAST_QUALITY)
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Rows under numbers of their own as ``doc_id``, with their id as ``_id``, so that rows without an id or with a repeated one take part too.
+
+    The numbers follow the files and rows of a stored table, so they are the same each time it is read.
+    """
+    return docs.withColumnRenamed("doc_id", "_id").withColumn("doc_id", F.monotonically_increasing_id())
+
+
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without lines that an earlier one has; those left without any text go.
 
     So do those of which less than a tenth is left, in short lines only: scraps of a copied text.
     """
-    cleaned = without_repeated_lines(docs.withColumn("_before", F.length("text")), count="_removed").where("_removed = 0 or trim(text) <> ''")
+    cleaned = without_repeated_lines(_numbered(docs).withColumn("_before", F.length("text")), count="_removed").where("_removed = 0 or trim(text) <> ''")
     short = ~F.exists(F.split("text", "\n"), lambda line: F.length(F.trim(line)) >= SHORTEST)
     scraps = (F.col("_removed") > 0) & short & (F.length("text") * 10 < F.col("_before"))
     cleaned = cleaned.where(~F.coalesce(scraps, F.lit(False)))
     size = F.when(F.col("_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return cleaned.withColumn("n_chars", size.cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    return cleaned.withColumn("n_chars", size.cast(docs.schema["n_chars"].dataType)).withColumn("doc_id", F.col("_id")).select(*docs.columns)
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of every group of near duplicates; rows without an id stay."""
-    return docs.join(near_documents(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """One document of every group of near duplicates."""
+    rows = _numbered(docs)
+    copies = near_documents(rows).where("not kept").select("doc_id")
+    return rows.join(copies, "doc_id", "left_anti").withColumn("doc_id", F.col("_id")).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document at least once, those of small sources up to twice."""
-    return mixed(docs, most_repeats=2.0).select(*docs.columns)
+    """Every document at least once, those of small sources up to twice, written in training order."""
+    return mixed(docs, most_repeats=2.0).orderBy("position").select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
