@@ -210,7 +210,7 @@ def restaurant_reviews_by_day(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_city_sales(spark: SparkSession, root: str) -> DataFrame:
     """Revenue, orders and customers per normalised city."""
-    return marts.customer_city_sales(silver_orders(spark, root), read_table(spark, root, "customers"))
+    return marts.customer_city_sales(fact_orders(spark, root), read_table(spark, root, "customers"))
 
 
 def approx_daily_distinct_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -316,7 +316,7 @@ def orphan_order_references(spark: SparkSession, root: str) -> DataFrame:
     from larder.plans import monitor
 
     return monitor.orphan_order_references(
-        silver_orders(spark, root), read_table(spark, root, "restaurants"), read_table(spark, root, "customers")
+        fact_orders(spark, root), read_table(spark, root, "restaurants"), read_table(spark, root, "customers")
     )
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.money import half_up_ratio, mean_as_double, mean_money, money_sum
 from larder.operators.ranking import favorite, top_n
+from larder.operators.skew import join_dimension
 from larder.schemas import BIG_MONEY, ISSUES, MONEY
 
 # Order types reported as their own distinct-order columns.
@@ -346,13 +347,11 @@ def normalized_city(city: Column) -> Column:
 def customer_city_sales(fact_orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Revenue, orders and ordering customers per normalised customer city.
 
-    Orders are reduced per ``(customer_id, order_id)`` before joining the
-    customers, so the join carries one row per customer order.
+    A house account may hold a large share of all orders; its orders meet the
+    customer's city where they are.
     """
-    per_order = fact_orders.groupBy("customer_id", "order_id").agg(
-        F.sum(F.col("total_amount").cast(BIG_MONEY)).alias("amount")
-    )
-    joined = per_order.join(customers.select("customer_id", normalized_city(F.col("city")).alias("city")), "customer_id")
+    cities = customers.select("customer_id", normalized_city(F.col("city")).alias("city"))
+    joined = join_dimension(fact_orders.select("customer_id", "order_id", F.col("total_amount").cast(BIG_MONEY).alias("amount")), cities, "customer_id")
     return joined.groupBy("city").agg(
         F.count_distinct("customer_id").alias("customers"),
         F.count_distinct("order_id").alias("orders"),

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from larder.functions.jsontext import whole_json
 from larder.functions.money import money_sum
 from larder.functions.timeparse import parse_iso_utc
+from larder.operators.skew import join_dimension
 from larder.plans.ingest import message_text
 from larder.schemas import BIG_MONEY, ORDER_MESSAGE
 
@@ -140,15 +141,16 @@ def repeated_orders(orders: DataFrame) -> DataFrame:
 def orphan_order_references(fact_orders: DataFrame, restaurants: DataFrame, customers: DataFrame) -> DataFrame:
     """Valid orders whose restaurant or customer is missing from the dimensions.
 
-    Fact rows are first reduced per ``(order_id, restaurant_id, customer_id)``;
-    only those reduced rows are checked against the dimensions.
+    Orders of a house account are checked where they are. Fact rows are then reduced per
+    ``(order_id, restaurant_id, customer_id)`` before they meet the restaurants.
     """
-    per_ref = fact_orders.groupBy("order_id", "restaurant_id", "customer_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.col("total_amount").cast(BIG_MONEY)).alias("amount")
-    )
     known_r = restaurants.select("restaurant_id", F.lit(True).alias("r_known")).dropDuplicates(["restaurant_id"])
     known_c = customers.select("customer_id", F.lit(True).alias("c_known")).dropDuplicates(["customer_id"])
-    flagged = per_ref.join(known_r, "restaurant_id", "left").join(known_c, "customer_id", "left")
+    orders = fact_orders.select("order_id", "restaurant_id", "customer_id", "total_amount")
+    per_ref = join_dimension(orders, known_c, "customer_id", "left").groupBy("order_id", "restaurant_id", "customer_id", "c_known").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("total_amount").cast(BIG_MONEY)).alias("amount")
+    )
+    flagged = per_ref.join(known_r, "restaurant_id", "left")
     r_missing = F.col("r_known").isNull()
     c_missing = F.col("c_known").isNull()
     missing = (
