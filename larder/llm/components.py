@@ -3,8 +3,8 @@
 Every round replaces the links of a node by links to its smallest neighbour, first
 for the larger neighbours and then for the smaller ones, until the links form
 stars around the smallest node of each component. Rounds are joins and minima, so
-a node with very many links is combined before it is shuffled, and no component is
-ever gathered in one task.
+the minimum of a node with very many links is combined before it is shuffled. No
+component is ever gathered in one task, but the links of one node may be.
 """
 
 from __future__ import annotations
