@@ -38,6 +38,10 @@ class KeyedTable:
     def exists(self) -> bool:
         return self._list() is not None
 
+    def version(self) -> int:
+        """Number of the newest complete version."""
+        return self._list()[0]
+
     def _rows(self, written: dict[int, int | None], schema: T.StructType) -> DataFrame:
         paths = [f"{version_path(f'{self.root}/data', v)}/_bucket={b}" for b, v in sorted(written.items()) if v is not None]
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)

@@ -1,8 +1,10 @@
 """Tables with one current row per order or review, kept while their sources stream in.
 
-Both are keyed tables: a micro-batch rewrites the buckets of the orders or reviews it
-brings. What wins does not depend on when it arrives, so batch sizes and the order of
-arrival change nothing, and a batch that comes again after a stop has no further effect.
+Both are keyed tables. Each micro-batch stores its rows in a folder of its own, and at the
+end of a run one update merges all that arrived, so the table is rewritten once however many
+batches there were. What wins does not depend on when it arrives, so batch sizes and the
+order of arrival change nothing. A batch that comes again after a stop replaces its folder,
+and rows that a stopped run left unmerged are merged by the next one.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 from larder.operators.quality import enforce
 from larder.plans import facts, ingest, marts
 from larder.sources.keyed import KeyedTable
+from larder.sources.versions import complete_versions, version_path
 from larder.streaming.runner import run_batches
 
 #: Where a live message stands in the order topic; history rows have no place.
@@ -22,7 +25,13 @@ PLACE = ["broker_time", "topic", "partition", "offset"]
 def _run(stream: DataFrame, table: KeyedTable, empty: DataFrame, merge, checkpoint: str, name: str) -> None:
     if not table.exists():
         table.create(empty)
-    run_batches(stream, lambda batch, batch_id: table.update(batch, merge, version=batch_id + 1), checkpoint, name)
+    arrived = f"{table.root}/arrived"
+    run_batches(stream, lambda batch, batch_id: batch.write.mode("overwrite").parquet(version_path(arrived, batch_id)), checkpoint, name)
+    # Version n of the table holds the batches before n.
+    waiting = [batch_id for batch_id in complete_versions(table.spark, arrived) if batch_id >= table.version()]
+    if waiting:
+        rows = table.spark.read.schema(stream.schema).parquet(*[version_path(arrived, batch_id) for batch_id in waiting])
+        table.update(rows, merge, version=waiting[-1] + 1)
 
 
 def order_versions(records: DataFrame, history: DataFrame) -> DataFrame:

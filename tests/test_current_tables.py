@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from larder import jobs
 from larder.plans import facts
+from larder.sources.versions import complete_versions
 from larder.streaming import current, quality
 from larder.streaming.runner import table_stream
 from tests.test_orders import LINE, bronze_of, history_rows, order
@@ -47,6 +48,19 @@ def test_an_order_counts_once_whatever_arrives_first(spark, tmp_path):
     assert got == {"L1": ("delivered", "live", 3), "L2": ("completed", "history", 2)}
 
 
+def test_many_batches_rewrite_the_table_once(spark, tmp_path):
+    base = str(tmp_path)
+    for minute in range(4):
+        add(spark.createDataFrame([message("L1", minute, minute, "pending"), message(f"L2{minute}", 9, 9, "ready")], RECORD), f"{base}/live")
+    add(history_rows(spark, [order("H1")]), f"{base}/history")
+    live = table_stream(spark, f"{base}/live", spark.createDataFrame([], RECORD).schema, 1)
+    landed = table_stream(spark, f"{base}/history", history_rows(spark, []).schema, 1)
+    got = current.run_current_orders(spark, live, landed, f"{base}/orders", f"{base}/cp")
+    assert got.count() == 6
+    assert len(complete_versions(spark, f"{base}/orders/arrived")) == 4
+    assert len(complete_versions(spark, f"{base}/orders/versions")) == 2
+
+
 def test_reviews_and_answers_find_each_other(spark, sample_dir, tmp_path):
     base = str(tmp_path)
     tables = {name: spark.read.parquet(f"{sample_dir}/{name}.parquet") for name in ("reviews", "review_answers", "restaurants")}
