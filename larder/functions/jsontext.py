@@ -29,12 +29,14 @@ def whole_json(text: Column, schema: T.StructType | T.ArrayType) -> Column:
     if isinstance(schema, T.ArrayType):
         kind = T.ArrayType(T.StructType([*schema.elementType.fields, marked]))
         read = F.from_json(F.concat(F.lit("["), text, F.lit(',[{"_end":"'), mark, F.lit('"}]]')), T.ArrayType(kind))
-        end = F.get(F.get(read, F.lit(1)), F.lit(0))[_END]
+        end = lambda parts: F.get(F.get(parts, F.lit(1)), F.lit(0))[_END]
     else:
         kind = T.StructType([*schema.fields, marked])
         read = F.from_json(F.concat(F.lit("["), text, F.lit(',{"_end":"'), mark, F.lit('"}]')), T.ArrayType(kind))
-        end = F.get(read, F.lit(1))[_END]
-    return F.when((F.size(read) == 2) & (end == mark), F.get(read, F.lit(0)))
+        end = lambda parts: F.get(parts, F.lit(1))[_END]
+    # An expression that is used several times may be evaluated as often; a lambda's argument is evaluated once.
+    value = lambda parts: F.when((F.size(parts) == 2) & (end(parts) == mark), F.get(parts, F.lit(0)))
+    return F.get(F.transform(F.array(read), value), F.lit(0))
 
 
 def _with_mark(text: Column, mark: Column) -> Column:

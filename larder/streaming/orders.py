@@ -13,26 +13,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.plans import facts, ingest
-from larder.session import shared_root
-from larder.sources.versions import path_exists
+from larder.sources.versions import folder_names, path_exists
 from larder.streaming.runner import run_to_table, table_stream
 
 
 def land_unseen_history(spark: SparkSession, snapshot: DataFrame, folder: str) -> DataFrame:
     """Append snapshot rows whose ``order_id`` the folder does not hold; return them.
 
-    The rows to append are materialized with ``checkpoint()`` first, so the
-    returned rows are exactly those written even though the folder changes.
-    Files already in the folder are never rewritten.
+    The returned rows are read from the files that were added, so they are exactly
+    those written. Files already in the folder are never rewritten.
     """
+    before = _data_files(spark, folder)
     candidates = snapshot.filter(F.col("order_id").isNotNull())
-    if path_exists(spark, folder):
+    if before:
         held = spark.read.parquet(folder).select("order_id")
         candidates = candidates.join(held, "order_id", "left_anti").select(*snapshot.columns)
-    shared_root(spark)
-    appended = candidates.checkpoint(eager=True)
-    appended.write.mode("append").parquet(folder)
-    return appended
+    candidates.write.mode("append").parquet(folder)
+    added = [f"{folder}/{name}" for name in sorted(_data_files(spark, folder) - before)]
+    return spark.read.schema(snapshot.schema).parquet(*added) if added else spark.createDataFrame([], snapshot.schema)
+
+
+def _data_files(spark: SparkSession, folder: str) -> set[str]:
+    names = folder_names(spark, folder) if path_exists(spark, folder) else []
+    return {name for name in names if not name.startswith(("_", "."))}
 
 
 def bronze_order_stream(live_records: DataFrame, history_rows: DataFrame) -> DataFrame:

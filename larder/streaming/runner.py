@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from larder.schemas import TOPIC_RECORD
 
@@ -19,6 +20,8 @@ from larder.schemas import TOPIC_RECORD
 MAX_FILE_AGE = "36500d"
 # Records read from the order topic per micro-batch.
 MAX_RECORDS_PER_BATCH = 50_000
+# Records that one task decodes, as far as there are cores.
+RECORDS_PER_TASK = 50_000
 
 
 def stream_glob(root: str, name: str) -> str:
@@ -37,7 +40,9 @@ def topic_records(
     With ``kafka_options`` (bootstrap servers, topic, security settings) the
     records come from the broker, starting at the earliest offset, at most
     ``max_per_batch`` per micro-batch, failing when offsets were lost. With
-    ``files`` they come from Parquet files holding the same record columns.
+    ``files`` they come from Parquet files holding the same record columns. A
+    micro-batch then takes as many files as stay within ``max_per_batch``, at least
+    one, and the records of larger files are dealt over the cores.
     """
     if kafka_options is not None:
         return (
@@ -48,7 +53,11 @@ def topic_records(
             .options(**kafka_options)
             .load()
         )
-    return spark.readStream.schema(TOPIC_RECORD).option("maxFilesPerTrigger", 1).option("maxFileAge", MAX_FILE_AGE).parquet(files)
+    per_file = spark.read.schema(TOPIC_RECORD).parquet(files).groupBy("_metadata.file_path").count()
+    largest = per_file.agg(F.max("count")).first()[0] or 1
+    records = table_stream(spark, files, TOPIC_RECORD, max(1, max_per_batch // largest))
+    tasks = min(spark.sparkContext.defaultParallelism, -(-largest // RECORDS_PER_TASK))
+    return records.repartition(tasks) if tasks > 1 else records
 
 
 def table_stream(spark: SparkSession, path: str, schema, files_per_batch: int = 16) -> DataFrame:

@@ -8,9 +8,11 @@ from pyspark.sql import types as T
 from larder.functions.jsontext import is_json_object, whole_json
 from larder.functions.money import half_up_mean
 from larder.functions.timeparse import parse_iso_utc
+from larder.plans import facts
 from larder.plans.facts import parse_lines
 from larder.plans.marts import favorite_restaurant, normalized_city
 from larder.streaming.runner import run_to_table, table_stream
+from tests.test_orders import bronze_of, order
 
 
 def test_only_one_whole_json_object_counts(spark):
@@ -67,3 +69,9 @@ def test_streams_read_files_however_old(spark, tmp_path):
             os.utime(path, (stamp, stamp))
         run_to_table(table_stream(spark, source, "id long", 1), target, str(tmp_path / "progress"))
     assert sorted(r.id for r in spark.read.parquet(target).collect()) == [1, 2]
+
+
+def test_a_text_is_parsed_once_per_row(spark):
+    orders = bronze_of(spark, [order("O1")])
+    plan = facts.fact_orders(orders)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from larder.plans import facts, incremental, ingest, marts
 from larder.streaming import customers as customer_stream
 from larder.streaming import orders as order_streams
-from larder.streaming.runner import topic_records
+from larder.streaming.runner import run_batches, topic_records
 from tests.test_changes import CUST, LOG, T0
 from tests.test_orders import LINE, bronze_of, history_rows, order
 
@@ -71,3 +71,12 @@ def test_incremental_daily_sales_equals_full_refresh(spark, tmp_path):
     got = incremental.read_daily_sales(spark, f"{base}/daily")
     want = marts.daily_sales_summary(all_facts).select(*incremental.DAILY_COLUMNS)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_topic_files_share_a_batch_up_to_the_record_limit(spark, tmp_path):
+    base = str(tmp_path)
+    for i in range(5):
+        write_messages(spark, f"{base}/topic", [(f"L{i}", "2024-06-20T10:00:00Z"), (f"M{i}", "2024-06-20T10:00:00Z")])
+    sizes = []
+    run_batches(topic_records(spark, files=f"{base}/topic", max_per_batch=5), lambda batch, _: sizes.append(batch.count()), f"{base}/cp", "sizes")
+    assert sizes == [4, 4, 2]
