@@ -24,7 +24,8 @@ DAILY_COLUMNS = [
 def refresh_daily_sales(spark: SparkSession, new_rows: DataFrame, batch_id: int, fact_path: str, daily_path: str) -> None:
     """Store ``new_rows`` as batch ``batch_id`` of the order fact and recompute their dates' sales."""
     batch_path = f"{fact_path}/batch={batch_id}"
-    new_rows.write.mode("overwrite").partitionBy("order_date").parquet(batch_path)
+    # Without the hint every task would write a file for each date.
+    new_rows.hint("rebalance", F.col("order_date")).write.mode("overwrite").partitionBy("order_date").parquet(batch_path)
     # At most one value per calendar day.
     batch = spark.read.schema(new_rows.schema).parquet(batch_path)
     touched = [row.order_date for row in batch.select("order_date").distinct().collect()]

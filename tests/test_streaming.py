@@ -80,3 +80,9 @@ def test_topic_files_share_a_batch_up_to_the_record_limit(spark, tmp_path):
     sizes = []
     run_batches(topic_records(spark, files=f"{base}/topic", max_per_batch=5), lambda batch, _: sizes.append(batch.count()), f"{base}/cp", "sizes")
     assert sizes == [4, 4, 2]
+
+
+def test_a_batch_stores_each_date_in_one_file(spark, tmp_path):
+    rows = [order(f"O{i}", ts=f"2024-01-0{1 + i % 2}T10:00:00") for i in range(40)]
+    incremental.refresh_daily_sales(spark, facts.fact_orders(bronze_of(spark, rows).repartition(4)), 0, f"{tmp_path}/fo", f"{tmp_path}/daily")
+    assert len(list(tmp_path.glob("fo/batch=0/order_date=*/*.parquet"))) == 2
