@@ -3,7 +3,8 @@
 Cells holding commas, quotes or line breaks are quoted with inner quotes
 doubled, so JSON and free text read back whole. Writers keep leading and
 trailing blanks (Spark's CSV writer trims them unless told otherwise) and write
-UTF-8. Readers take every column as text and read multi-line records.
+UTF-8. Readers take every column as text and read multi-line records. Large files are
+split over tasks when every record takes one line; Spark can't split them otherwise.
 """
 
 from __future__ import annotations
@@ -31,11 +32,19 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     )
 
 
+def _has_broken_records(spark: SparkSession, path: str) -> bool:
+    """Whether some cell holds a line break: then a line has an odd number of quotes, or a carriage return before its end."""
+    line = F.col("value")
+    quotes = F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
+    lines = spark.read.option("lineSep", "\n").text(path)
+    return not lines.where((quotes % 2 == 1) | line.rlike(r"\r(?!\z)")).isEmpty()
+
+
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV data set with every column as text; empty fields read as null."""
     return (
         spark.read.options(**CSV_OPTIONS)
-        .option("multiLine", "true")
+        .option("multiLine", _has_broken_records(spark, path))
         .option("inferSchema", "false")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")

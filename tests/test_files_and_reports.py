@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from larder import jobs
 from larder.plans import facts, landing, marts
-from larder.sources.csvfiles import read_csv_text
+from larder.sources.csvfiles import read_csv_text, write_csv
 from tests.test_orders import LINE, bronze_of, order
 from tests.test_reviews import review_rows
 
@@ -36,6 +36,23 @@ def test_review_csv_keeps_multiline_text(spark, tmp_path):
     assert back == {f"R{i}": t for i, t in enumerate(texts)}
 
 
+def test_large_csv_file_is_split_unless_cells_hold_line_breaks(spark, tmp_path):
+    # Texts below are made up for the test.
+    rows = [(str(i), f'{{"name": "Dal, {i}"}}', " x ") for i in range(2000)]
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "16k")
+    try:
+        for name, more in (("plain", []), ("broken", [("n", "two\nlines", "y")]), ("returns", [("r", "two\rlines", "y")])):
+            path = str(tmp_path / name)
+            write_csv(spark.createDataFrame(rows + more, "id string, items string, note string").coalesce(1), path)
+            back = read_csv_text(spark, path)
+            assert sorted(map(tuple, back.collect())) == sorted(rows + more)
+            assert (back.rdd.getNumPartitions() > 1) == (not more)
+    finally:
+        spark.conf.set(size, before)
+
+
 def test_approximate_counts_and_quantiles_within_bounds(spark, sample_dir):
     fo = jobs.silver_orders(spark, sample_dir)
     exact = {r.order_date: r for r in fo.groupBy("order_date").agg(
