@@ -500,7 +500,7 @@ def stream_quality_rule_report(spark: SparkSession, root: str, target: str | Non
         quality.CheckedFact("fact_order_items", facts.order_line_candidates, facts.fact_order_item_rules(), f"{base}/checked"),
     ]
     of_reviews = [quality.CheckedFact("fact_reviews", lambda r: facts.review_candidates(r, answers), facts.fact_review_rules(), f"{base}/checked")]
-    orders = table_stream(spark, bronze_path, spark.read.parquet(bronze_path).schema)
+    orders = facts.with_lines(table_stream(spark, bronze_path, spark.read.parquet(bronze_path).schema))
     quality.run_checked(orders, of_orders, f"{base}/_checkpoints/checked_orders", "checked_orders")
     reviews = table_stream(spark, stream_glob(root, "reviews"), read_table(spark, root, "reviews").schema)
     quality.run_checked(reviews, of_reviews, f"{base}/_checkpoints/checked_reviews", "checked_reviews")

@@ -37,11 +37,16 @@ class CheckedFact:
 
 
 def run_checked(stream: DataFrame, checked: list[CheckedFact], checkpoint: str, name: str) -> None:
-    """Build facts from every new row of ``stream``."""
+    """Build facts from every new row of ``stream``; a batch is kept while several facts read it."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        for fact in checked:
-            fact.write(batch, batch_id)
+        rows = batch.persist() if len(checked) > 1 else batch
+        try:
+            for fact in checked:
+                fact.write(rows, batch_id)
+        finally:
+            if len(checked) > 1:
+                rows.unpersist()
 
     run_batches(stream, write, checkpoint, name)
 

@@ -106,5 +106,15 @@ def test_rule_counts_of_a_stream_survive_a_stopped_batch(spark, tmp_path):
     assert spark.read.parquet(fact.rows).count() == 2
 
 
+def test_a_batch_is_kept_while_several_facts_read_it(spark, tmp_path):
+    bronze = bronze_of(spark, [order("O1")])
+    add(bronze, f"{tmp_path}/bronze")
+    kept = []
+    candidates = lambda rows: kept.append(rows.storageLevel.useMemory) or facts.order_candidates(rows)
+    checked = [quality.CheckedFact(name, candidates, facts.fact_order_rules(), f"{tmp_path}/out") for name in ("a", "b")]
+    quality.run_checked(table_stream(spark, f"{tmp_path}/bronze", bronze.schema, 1), checked, f"{tmp_path}/cp", "kept")
+    assert kept == [True, True]
+
+
 def test_streamed_rule_report_equals_the_batch_report(spark, sample_dir):
     assert rows(jobs.stream_quality_rule_report(spark, sample_dir)) == rows(jobs.quality_rule_report(spark, sample_dir))
