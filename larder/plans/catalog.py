@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from larder.plans import facts, marts
 from larder.plans.ingest import conform_order_history, decode_order_messages, stamp_lineage, union_orders
 from larder.plans.landing import SOURCE_TABLES
-from larder.sources.tables import read_table
+from larder.sources.tables import read_table, store_table
 
 SCHEMAS = {"bronze": "01_bronze", "silver": "02_silver", "gold": "03_gold"}
 PUBLISHED = "schema_name string, table_name string, quality string, partition_columns array<string>, rows long"
@@ -62,7 +62,7 @@ def publish_catalog_tables(spark: SparkSession, source_root: str, folder: str) -
 
     for name in ("customers", "restaurants", "menu_items"):
         catalog.publish("silver", f"dim_{name}", catalog.table("bronze", name))
-    orders = catalog.table("bronze", "orders")
+    orders = store_table(facts.with_lines(catalog.table("bronze", "orders")), folder, "_parsed/orders_with_lines")
     catalog.publish("silver", "fact_orders", facts.fact_orders(orders))
     catalog.publish("silver", "fact_order_items", facts.fact_order_items(orders))
     answers = read_table(spark, source_root, "review_answers")
