@@ -20,7 +20,7 @@ from larder.plans.ingest import conform_order_history
 from larder.schemas import MENU_KEY
 from larder.session import use_utc
 from larder.sources.keyed import read_stored
-from larder.sources.tables import read_table, write_table
+from larder.sources.tables import read_table, store_table, write_table
 from larder.streaming import orders as order_streams
 from larder.streaming.runner import stream_glob, topic_records
 
@@ -94,9 +94,10 @@ class Refresh:
 
         def silver() -> dict[str, str]:
             out = {}
+            orders = store_table(facts.with_lines(self.table("orders")), self.wh, "_parsed/orders_with_lines")
             for name, build in (("fact_orders", facts.fact_orders), ("fact_order_items", facts.fact_order_items)):
                 path = self.path("silver", name)
-                write_table(build(self.table("orders")), path)
+                write_table(build(orders), path)
                 out[name] = path
             return out
 

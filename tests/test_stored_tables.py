@@ -3,7 +3,7 @@
 import pytest
 
 from larder import jobs
-from larder.plans import landing, refresh
+from larder.plans import facts, landing, refresh
 
 
 def rows(df):
@@ -33,10 +33,21 @@ def test_published_tables_carry_layer_and_rows(spark, sample_dir, tmp_path):
     assert len(report) == 15
     assert report["daily_sales_summary"].partition_columns == ["order_date"] and report["daily_sales_summary"].quality == "gold"
     assert report["fact_orders"].rows == jobs.silver_orders(spark, sample_dir).count()
+    assert "lines" in spark.read.parquet(str(tmp_path / "a/_parsed/orders_with_lines")).columns
     again = jobs.publish_catalog_tables(spark, sample_dir, str(tmp_path / "b")).collect()
     assert rows(spark.createDataFrame(again)) == rows(spark.createDataFrame(list(report.values())))
 
 
+def test_refresh_builds_both_order_facts_from_lines_parsed_once(spark, sample_dir, tmp_path, monkeypatch):
+    seen = []
+    for name in ("fact_orders", "fact_order_items"):
+        build = getattr(facts, name)
+        monkeypatch.setattr(facts, name, lambda orders, build=build: seen.append("lines" in orders.columns) or build(orders))
+    report = {r.table_name: r.rows for r in refresh.refresh_all(spark, sample_dir, str(tmp_path)).collect()}
+    assert seen == [True, True]
+    assert report["fact_orders"] == jobs.silver_orders(spark, sample_dir).count()
+
+
 def test_failed_table_is_reported_and_stops_only_what_needs_it(spark, tmp_path):
     source = str(tmp_path / "source")
     spark.createDataFrame([], "restaurant_id string, name string").write.parquet(f"{source}/restaurants.parquet")
