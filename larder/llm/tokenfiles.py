@@ -15,7 +15,6 @@ with their lengths, the checkpoints, the compressed words and the checksum.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -34,56 +33,100 @@ from larder.llm.storage import stored
 BLOCK, LANES, CHECKPOINT = 1 << 20, 1024, 256
 #: Frequencies sum to two to this power; states stay at or above two to the 32nd.
 SCALE, LOWEST = 20, 1 << 32
-#: Words whose ids one Python process remembers before it starts anew, and words encoded in one call.
-REMEMBERED, AT_ONCE = 800_000, 10_000
-#: Letters, which are one run to the tokenizer, and marks after them, which are another.
-PLAIN = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+([.,;:!?]+)?").fullmatch
+#: Runs whose ids one Python process remembers before it starts anew, and runs and characters encoded in one call.
+REMEMBERED, AT_ONCE, CHARACTERS = 1_000_000, 10_000, 8_000_000
+SPACE, LETTER, DIGIT, MARK, ODD = range(5)
 
 BLOCK_COLUMNS = ("part int, position long, n_tokens long, documents array<struct<doc_id {id}, n_tokens long>>, "
                  "checkpoints array<struct<word long, states binary>>, words binary, crc32 long")
 
 
-class WordTokenizer(dict):
-    """Ids of words, as bytes of 32-bit integers, by a tokenizer that drops white space.
+def _kinds() -> np.ndarray:
+    """Kind of each byte of UTF-8 text. Of letters beyond ASCII, only those of Latin-1 aren't odd."""
+    out = np.full(256, ODD, np.uint8)
+    out[33:127] = MARK
+    out[[9, 10, 11, 12, 13, 32]], out[48:58], out[65:91], out[97:123] = SPACE, DIGIT, LETTER, LETTER
+    # The byte 0xC3 starts a Latin-1 letter, unless a multiplication or division sign follows.
+    out[0xC3], out[0x80:0xC0] = LETTER, LETTER
+    # Apostrophes start contractions, which are cut in another way.
+    out[[0x97, 0xB7, ord("'")]] = ODD
+    return out
+
+
+KINDS = _kinds()
+
+
+class WordTokenizer:
+    """Ids of texts by a tokenizer that drops white space.
 
     Such a tokenizer never joins letters across a space, so a text's ids are those of its
-    words in a row. Plain words are encoded many in one call: the last id of every run of
-    letters or marks stands for a token that ends in the tokenizer's word end, which shows
-    where the ids of a word stop.
+    words in a row. Most words are made of runs of letters, single digits and runs of marks,
+    which the tokenizer takes one by one. Far fewer runs than words differ, so each run is
+    encoded once, many in one call: the last id of each stands for a token that ends in the
+    tokenizer's word end, which shows where its ids stop. Words with odd bytes stay whole.
     """
 
     def __init__(self, description: str):
-        super().__init__()
+        self.known: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_str(description)
         # In a text, the name of a special token is ordinary text.
         self.tokenizer.encode_special_tokens = True
         vocabulary = self.tokenizer.get_vocab()
         self.is_end = np.zeros(max(vocabulary.values()) + 1, bool)
         self.is_end[[i for token, i in vocabulary.items() if token.endswith(self.tokenizer.model.end_of_word_suffix or "\n")]] = True
-        if self._ids("a b").tobytes() != self._ids("a").tobytes() + self._ids("b").tobytes():
+        if self._ids(["a b\n\tc"]) != [b"".join(self._ids(["a", "b", "c"]))]:
             raise ValueError("the tokenizer keeps white space, so texts can't be encoded word by word")
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-
-    def encode(self, text: str | None) -> np.ndarray:
-        """Ids of a text; none for null or empty."""
-        words = text.split(" ") if text else []
-        if len(self) > REMEMBERED:
-            self.clear()
-        new = list({word for word in words if word not in self})
+        runs = ["the", ".", "the", ",;", "1", "2", "the", "3", "!", "thé"]
+        self.cuts = self._ids(["".join(runs)]) == [b"".join(self._ids(runs))]
+        self.same_case = self._ids(["THE"]) == self._ids(["the"])
+
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        return [np.array(found.ids, "<u4").tobytes() for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+        """Ids of each text; none for null or empty."""
+        if not texts:
+            return []
+        data = [(text or "").encode() + b"\n" for text in texts]
+        ends, data = np.cumsum([len(text) for text in data]), b"".join(data)
+        starts = self._starts(KINDS[np.frombuffer(data, np.uint8)])
+        offsets = pa.py_buffer(np.append(starts, len(data)).astype(np.int32))
+        runs = pa.Array.from_buffers(pa.string(), len(starts), [None, offsets, pa.py_buffer(data)]).dictionary_encode()
+        ids = self._known_ids(runs.dictionary.to_numpy(zero_copy_only=False).tolist())
+        sizes = np.array([len(x) // 4 for x in ids])
+        row = runs.indices.to_numpy()
+        until = np.cumsum(sizes[row])
+        # The place of every id among those of the different runs.
+        place = np.repeat((np.cumsum(sizes) - sizes)[row] - until + sizes[row], sizes[row]) + np.arange(until[-1])
+        return np.split(np.frombuffer(b"".join(ids), "<u4")[place], until[np.searchsorted(starts, ends[:-1]) - 1])
+
+    def _starts(self, kind: np.ndarray) -> np.ndarray:
+        """Where runs, odd words and white space start."""
+        space = kind == SPACE
+        words = np.append(0, np.flatnonzero(space[1:] != space[:-1]) + 1)
+        whole = np.logical_or.reduceat(kind == ODD, words) if self.cuts else np.ones(len(words), bool)
+        starts = np.append(0, np.flatnonzero((kind[1:] != kind[:-1]) | (kind[1:] == DIGIT)) + 1)
+        word = np.searchsorted(words, starts, "right") - 1
+        return starts[~whole[word] | (starts == words[word])]
+
+    def _known_ids(self, runs: list[str]) -> list[bytes]:
+        if self.same_case:
+            runs = [run.lower() if run.isascii() else run for run in runs]
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        new = list(set(runs).difference(self.known))
         for at in range(0, len(new), AT_ONCE):
             self._learn(new[at : at + AT_ONCE])
-        return np.frombuffer(b"".join(map(self.__getitem__, words)), "<u4")
+        return list(map(self.known.__getitem__, runs))
 
-    def _learn(self, words: list[str]) -> None:
-        plain = [(word, 1 if found[1] is None else 2) for word in words if (found := PLAIN(word))]
-        ids = self._ids(" ".join(word for word, _ in plain))
-        ends, runs = np.flatnonzero(self.is_end[ids]) + 1, np.cumsum([count for _, count in plain], dtype=np.int64)
-        if plain and len(ends) == runs[-1]:
-            ends = ends[runs - 1]
-            self.update({word: ids[a:b].tobytes() for (word, _), a, b in zip(plain, np.append(0, ends[:-1]), ends, strict=True)})
-        self.update({word: self._ids(word).tobytes() for word in words if word not in self})
+    def _learn(self, runs: list[str]) -> None:
+        letters = [run for run in runs if run.isalpha()] if self.cuts else []
+        ids = self._ids([" ".join(letters)])[0]
+        ends = ((np.flatnonzero(self.is_end[np.frombuffer(ids, "<u4")]) + 1) * 4).tolist()
+        if len(ends) == len(letters):
+            self.known.update((run, ids[a:b]) for run, a, b in zip(letters, [0, *ends], ends, strict=False))
+        rest = [run for run in runs if run not in self.known]
+        self.known.update(zip(rest, self._ids(rest), strict=True))
 
 
 @lru_cache(maxsize=1)
@@ -146,10 +189,21 @@ def _tokens(text: Column, description: str, end_id: int) -> Column:
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        # One per process, so that the words of earlier tasks are known.
+        # One per process, so that the runs of earlier tasks are known.
         tokenizer = _word_tokenizer(description)
-        kind = _width(len(tokenizer.is_end))
-        return pa.array([np.append(tokenizer.encode(text.as_py()), end_id).astype(kind).tobytes() for text in texts], pa.binary())
+        kind, out, waiting, size = _width(len(tokenizer.is_end)), [], [], 0
+
+        def add() -> None:
+            out.extend(np.append(ids, end_id).astype(kind).tobytes() for ids in tokenizer.encode(waiting))
+
+        for text in texts:
+            waiting.append(text.as_py())
+            size += len(waiting[-1] or "")
+            if size >= CHARACTERS:
+                add()
+                waiting, size = [], 0
+        add()
+        return pa.array(out, pa.binary())
 
     return encode(text)
 

@@ -52,6 +52,18 @@ def test_token_files_hold_all_ids_in_document_order(spark, tmp_path):
         start += r.n_tokens
 
 
+def test_words_of_known_runs_are_not_encoded_again(monkeypatch):
+    plain = tokenizer()
+    words, marks = ["gate", "Été", "river", "x2y"], ["", ".", "***", "!\n", "'s", ";;", "\u00d7", "\u0301"]
+    texts = [*TEXTS, " ".join(a + b + mark for a in words for b in words for mark in marks), *(a.upper() + mark for a in words for mark in marks)]
+    found = tokenfiles.WordTokenizer(plain.to_str())
+    assert [ids.tolist() for ids in found.encode(texts)] == [plain.encode(text or "", add_special_tokens=False).ids for text in texts]
+    seen = []
+    monkeypatch.setattr(found, "_ids", lambda texts, encode=found._ids: seen.extend(texts) or encode(texts))
+    assert [ids.tolist() for ids in found.encode(["GATE*** river.\nriver;; gate!"])] == [plain.encode("GATE*** river.\nriver;; gate!").ids]
+    assert "".join(seen).strip() in ("", "!")
+
+
 def test_token_files_of_no_documents_and_damaged_blocks(spark, tmp_path):
     none = spark.createDataFrame([], "doc_id long, text string")
     tokenfiles.write_token_files(none, str(tmp_path / "none"), tokenfiles.word_tokenizer_file())
