@@ -7,26 +7,30 @@ Contexts are told apart by 64 classes of bytes. Every context that the training
 hold is a node, so the tree grows with them. It is a stored table: contexts that share
 their nearest ``SHARED`` bytes are weighted in one task, and only sums over shorter
 contexts, whose number is bounded by the classes, meet in one place. Texts are scored
-in chunks, each joined with the probabilities of the bytes and contexts that it holds.
+in chunks, each joined with the probabilities of the bytes and contexts that it holds and
+with the counts of its words. What a chunk asks for and gets is listed once for all its
+texts, and compressed.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
+import zlib
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from larder.llm.storage import stored
 
-#: Longest context in bytes, nearest bytes that one task's contexts share, and words sent to every task at most.
-DEPTH, SHARED, WORDS = 5, 3, 100_000
-#: Bytes of text for each part of the tree, and parts at most: every chunk has a row for each.
-PART, MOST_PARTS = 4_000_000, 4096
+#: Longest context in bytes, and nearest bytes that one task's contexts share.
+DEPTH, SHARED = 5, 3
+#: Bytes of text for each part of the tree and of the words, and parts at most: every chunk has a row for each.
+PART, WORD_PART, MOST_PARTS = 4_000_000, 32_000_000, 4096
 #: Bytes of text that are scored together, and such chunks that look up a part of the tree together.
 CHUNK, TOGETHER = 8_000_000, 64
 #: End of a text: it can't occur inside a word.
@@ -51,6 +55,11 @@ def words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").lower().split()
 
 
+def line(text: str | None) -> bytes:
+    """The words of a text joined by single spaces, and its end."""
+    return b" ".join(words(text)) + END
+
+
 def contexts(data: np.ndarray) -> np.ndarray:
     """The classes of the ``DEPTH`` bytes before each byte, the nearest in the lowest six bits."""
     codes = np.concatenate([np.full(DEPTH, CLASSES[END[0]]), CLASSES[data]])
@@ -133,17 +142,29 @@ def log_chances(keys: np.ndarray, levels: list) -> np.ndarray:
 
 def byte_keys(text: str | None) -> np.ndarray:
     """Context and byte, in the lowest eight bits, of every byte of a text's words and its end."""
-    data = np.frombuffer(b" ".join(words(text)) + END, dtype=np.uint8)
+    return _line_keys(line(text))
+
+
+def _line_keys(line: bytes) -> np.ndarray:
+    data = np.frombuffer(line, dtype=np.uint8)
     return (contexts(data) << np.uint64(8) | data).astype(np.int64)
 
 
-def _packed(keys: np.ndarray) -> bytes:
-    """Sorted numbers as their differences, which compress well."""
-    return np.diff(keys, prepend=0).tobytes()
+def _packed(numbers: np.ndarray) -> bytes:
+    return zlib.compress(numbers.astype(np.int64).tobytes(), 1)
 
 
 def _unpacked(data: bytes) -> np.ndarray:
-    return np.cumsum(np.frombuffer(data, np.int64))
+    return np.frombuffer(zlib.decompress(data), np.int64)
+
+
+def _packed_keys(keys: np.ndarray) -> bytes:
+    """Sorted numbers as their differences, which compress well."""
+    return _packed(np.diff(keys, prepend=0))
+
+
+def _unpacked_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpacked(data))
 
 
 def _part(keys: np.ndarray, parts: int) -> np.ndarray:
@@ -158,62 +179,92 @@ def _merged(keys: list[np.ndarray], n: list[np.ndarray]) -> tuple[np.ndarray, np
     return found, np.bincount(row, np.concatenate(n), len(found)).astype(np.int64)
 
 
-def _count_words(frames):
-    """Occurrences of every word and of the end, one row each for a partition or a million words."""
-    counts: Counter = Counter()
+def _chunks(frames: Iterable[pd.DataFrame]) -> Iterator[tuple[int, pd.DataFrame]]:
+    """Each chunk with its rows, which follow one another."""
+    waiting, held = None, []
     for frame in frames:
-        for text in frame["text"]:
-            counts.update(words(text))
-            counts[END] += 1
-        if len(counts) > 1_000_000:
-            yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
-            counts = Counter()
-    yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
+        for chunk, rows in frame.groupby("chunk", sort=False):
+            if chunk != waiting and held:
+                yield waiting, pd.concat(held)
+                held = []
+            waiting = chunk
+            held.append(rows)
+    if held:
+        yield waiting, pd.concat(held)
+
+
+def _by_part(part: np.ndarray) -> list[np.ndarray]:
+    """Places of the equal numbers in ``part``, in order."""
+    order = np.argsort(part, kind="stable")
+    return np.split(order, np.flatnonzero(np.diff(part[order])) + 1)
 
 
-def tree_scores(texts: DataFrame) -> DataFrame:
-    """``(id, score)``: log10 probability of every text by the tree of those with ``training``.
+def _tokens(data: bytes) -> pa.Array:
+    """Tokens that each end in a space, which stays with them."""
+    offsets = np.append(0, np.flatnonzero(np.frombuffer(data, np.uint8) == ord(" ")) + 1).astype(np.int64)
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
 
-    ``texts`` is a stored table of ``id``, ``chunk``, ``text`` and ``training``.
+
+def _line_tokens(lines: list[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Words and ends of all lines in a row, and their number in each line."""
+    spaced = [(line[:-1] + b" " if len(line) > 1 else b"") + END + b" " for line in lines]
+    return _tokens(b"".join(spaced)).dictionary_encode(), np.array([x.count(b" ") for x in spaced])
+
+
+def word_counts(texts: DataFrame, size: int) -> DataFrame:
+    """How often training texts have the different tokens of each chunk, as lists: ``(chunk, keys, found)``.
+
+    ``total`` and ``different`` sum to the number of training tokens and of different ones.
     """
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = min(size // WORD_PART + 1, MOST_PARTS)
+
+    def count(frames):
+        for chunk, rows in _chunks(frames):
+            tokens, sizes = _line_tokens([line(text) for text in rows["text"]])
+            names = tokens.dictionary.to_pylist()
+            n = np.bincount(tokens.indices.to_numpy(), np.repeat(rows["training"].to_numpy(bool), sizes), len(names))
+            part = np.fromiter(map(zlib.crc32, names), np.int64, len(names)) % parts
+            yield pd.DataFrame([(chunk, part[at[0]], zlib.compress(b"".join([names[i] for i in at]), 1), _packed(n[at])) for at in _by_part(part)],
+                               columns=["chunk", "part", "keys", "n"])
+
+    def add_up(rows: pd.DataFrame) -> pd.DataFrame:
+        lists = [zlib.decompress(keys) for keys in rows["keys"]]
+        tokens = _tokens(b"".join(lists)).dictionary_encode()
+        row = tokens.indices.to_numpy()
+        n = np.bincount(row, np.concatenate([_unpacked(x) for x in rows["n"]]), len(tokens.dictionary)).astype(np.int64)
+        found = np.split(n[row], np.cumsum([x.count(b" ") for x in lists])[:-1])
+        first = np.arange(len(rows)) == 0
+        return pd.DataFrame({"chunk": rows["chunk"], "keys": rows["keys"], "found": [_packed(x) for x in found],
+                             "total": first * n.sum(), "different": first * np.count_nonzero(n)})
+
+    lists = texts.select("chunk", "text", "training").mapInPandas(count, "chunk long, part long, keys binary, n binary")
+    return lists.groupBy("part").applyInPandas(add_up, "chunk long, keys binary, found binary, total long, different long")
+
+
+def context_logs(texts: DataFrame, size: int) -> DataFrame:
+    """Log10 probability of the different bytes and contexts of each chunk, as lists: ``(chunk, keys, found)``."""
     parts = min(size // PART + 1, MOST_PARTS)
 
     def count(frames):
         """Contexts with a next byte of each chunk by part, and how often training texts have them."""
-
-        def counted(chunk, texts, training):
-            keys = [byte_keys(text) for text in texts]
-            learned = np.repeat(np.array(training, dtype=bool), [len(k) for k in keys])
+        for chunk, rows in _chunks(frames):
+            keys = [byte_keys(text) for text in rows["text"]]
+            learned = np.repeat(rows["training"].to_numpy(bool), [len(k) for k in keys])
             # The lowest bit tells training texts, so that one sort does for both.
             both = np.sort(np.concatenate(keys) << 1 | learned)
             starts = np.flatnonzero(np.concatenate([[True], both[1:] >> 1 != both[:-1] >> 1]))
             keys, n = both[starts] >> 1, np.add.reduceat(both & 1, starts)
             part = _part(keys, parts)
-            order = np.argsort(part, kind="stable")
-            cuts = np.flatnonzero(np.diff(part[order])) + 1
-            return pd.DataFrame([(chunk, part[rows[0]], _packed(keys[rows]), n[rows].tobytes()) for rows in np.split(order, cuts)],
-                                columns=["chunk", "part", "keys", "n"])
-
-        waiting, held, training = None, [], []
-        for frame in frames:
-            for chunk, text, learn in zip(frame["chunk"], frame["text"], frame["training"], strict=True):
-                if chunk != waiting and held:
-                    yield counted(waiting, held, training)
-                    held, training = [], []
-                waiting = chunk
-                held.append(text)
-                training.append(learn)
-        if held:
-            yield counted(waiting, held, training)
+            yield pd.DataFrame([(chunk, part[at[0]], _packed_keys(keys[at]), _packed(n[at])) for at in _by_part(part)],
+                               columns=["chunk", "part", "keys", "n"])
 
     def merge(rows: pd.DataFrame) -> pd.DataFrame:
-        keys, n = [_unpacked(k) for k in rows["keys"]], [np.frombuffer(x, np.int64) for x in rows["n"]]
+        keys, n = [_unpacked_keys(k) for k in rows["keys"]], [_unpacked(x) for x in rows["n"]]
         keys, n = _merged([k[m > 0] for k, m in zip(keys, n, strict=True)], [m[m > 0] for m in n])
-        return pd.DataFrame({"part": rows["part"].iloc[:1], "keys": [_packed(keys)], "n": [n.tobytes()]})
+        return pd.DataFrame({"part": rows["part"].iloc[:1], "keys": [_packed_keys(keys)], "n": [_packed(n)]})
 
     def subtree(rows: pd.DataFrame):
-        return weigh(*leaves(_unpacked(rows["keys"].iloc[0]), np.frombuffer(rows["n"].iloc[0], np.int64)), None, DEPTH, SHARED)
+        return weigh(*leaves(_unpacked_keys(rows["keys"].iloc[0]), _unpacked(rows["n"].iloc[0])), None, DEPTH, SHARED)
 
     def sums(frames):
         for frame in frames:
@@ -237,26 +288,45 @@ def tree_scores(texts: DataFrame) -> DataFrame:
 
     def look_up(nodes: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
         if not len(wanted):
-            return pd.DataFrame({"chunk": [], "keys": [], "logs": []})
+            return pd.DataFrame({"chunk": [], "keys": [], "found": []})
         levels = sent.value + subtree(nodes)[0]
-        lists = [_unpacked(k) for k in wanted["keys"]]
+        lists = [_unpacked_keys(k) for k in wanted["keys"]]
         different, row = np.unique(np.concatenate(lists), return_inverse=True)
         logs = np.split(log_chances(different, levels).astype(np.float32)[row], np.cumsum([len(k) for k in lists])[:-1])
-        return pd.DataFrame({"chunk": wanted["chunk"], "keys": wanted["keys"], "logs": [x.tobytes() for x in logs]})
-
-    def add(rows: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        key = np.concatenate([_unpacked(k) for k in known["keys"]])
-        log = np.concatenate([np.frombuffer(x, np.float32) for x in known["logs"]])
-        order = np.argsort(key, kind="stable")
-        key, log = key[order], log[order]
-        return pd.DataFrame({"id": rows["id"], "score": [log[np.searchsorted(key, byte_keys(text))].sum(dtype=np.float64) for text in rows["text"]]})
+        return pd.DataFrame({"chunk": wanted["chunk"], "keys": wanted["keys"], "found": [x.tobytes() for x in logs]})
 
     spread = tree.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
-    logs = (
+    return (
         spread.groupBy("part", "group").cogroup(keys.select("part", "group", "chunk", "keys").groupBy("part", "group"))
-        .applyInPandas(look_up, "chunk long, keys binary, logs binary")
+        .applyInPandas(look_up, "chunk long, keys binary, found binary")
     )
-    return texts.select("chunk", "id", "text").groupBy("chunk").cogroup(logs.groupBy("chunk")).applyInPandas(add, "id long, score double")
+
+
+def _pack_lines(frames):
+    """One row for all texts of a chunk."""
+    for chunk, rows in _chunks(frames):
+        yield pd.DataFrame({"chunk": [chunk], "ids": [_packed(rows["id"].to_numpy())], "lines": [zlib.compress(b"".join(map(line, rows["text"])), 1)]})
+
+
+def _score_lines(chunk: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+    """Scores of a chunk's texts from the counts of its words and the probabilities of its contexts."""
+    counts, contexts = known[known["of_words"]], known[~known["of_words"]]
+    names, n = _tokens(b"".join(map(zlib.decompress, counts["keys"]))), np.concatenate([_unpacked(x) for x in counts["found"]])
+    key = np.concatenate([_unpacked_keys(k) for k in contexts["keys"]])
+    log = np.concatenate([np.frombuffer(x, np.float32) for x in contexts["found"]])
+    order = np.argsort(key, kind="stable")
+    key, log, out = key[order], log[order], []
+    for ids, data in zip(chunk["ids"], chunk["lines"], strict=True):
+        lines = zlib.decompress(data).splitlines(keepends=True)
+        tokens, sizes = _line_tokens(lines)
+        row, starts = tokens.indices.to_numpy(), np.cumsum(sizes) - sizes
+        met = n[pc.index_in(tokens.dictionary, value_set=names).to_numpy()]
+        out.append(pd.DataFrame({
+            "id": _unpacked(ids), "n_tokens": sizes, "n_known": np.add.reduceat((met > 0).astype(np.int64)[row], starts),
+            "logs": np.add.reduceat(np.log10(met + 0.5)[row], starts),
+            "score": [log[np.searchsorted(key, _line_keys(x))].sum(dtype=np.float64) for x in lines],
+        }))
+    return pd.concat(out)
 
 
 @F.pandas_udf(LongType())
@@ -279,46 +349,22 @@ def scored(documents: DataFrame, training: str = "training") -> DataFrame:
     joined by single spaces. Null texts count as empty; columns with these names are
     replaced.
     """
-    spark = documents.sparkSession
     others = [c for c in documents.columns if c not in ("text", "n_tokens", "n_known", "train_tokens", "base_score", "score")]
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     texts = stored(
         documents.select(F.struct(*others).alias("row"), "text", F.coalesce(F.col(training), F.lit(False)).alias("training"),
                          F.monotonically_increasing_id().alias("id"), (F.shiftleft(F.spark_partition_id().cast("long"), 32) + _chunk(size)).alias("chunk")),
-        "texts")
-    learn = texts.where("training")
-    counts = stored(learn.select("text").mapInPandas(_count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")), "word_counts")
-    total, different = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = counts.where(F.col("n") * WORDS >= total).toArrow()
-    common = dict(zip(frequent.column(0).to_pylist(), np.log10(frequent.column(1).to_numpy() + 0.5).tolist(), strict=True))
-    sent = spark.sparkContext.broadcast(common)
-
-    @F.pandas_udf("n_tokens long, common long, logs double, rare array<binary>, times array<int>")
-    def measure(texts: pd.Series) -> pd.DataFrame:
-        known, out = sent.value, []
-        for text in texts:
-            tokens = words(text)
-            sure, value, rare, times = 0, 0.0, [], []
-            for word, n in (Counter(tokens) + Counter([END])).items():
-                log = known.get(word)
-                if log is None:
-                    rare.append(word)
-                    times.append(n)
-                else:
-                    sure += n
-                    value += n * log
-            out.append((len(tokens) + 1, sure, value, rare, times))
-        return pd.DataFrame(out, columns=["n_tokens", "common", "logs", "rare", "times"])
-
-    rows = stored(texts.select("row", measure("text").alias("m"), "id"), "measured")
-    rare = (
-        rows.select("id", F.explode(F.arrays_zip("m.rare", "m.times")).alias("w")).select("id", F.col("w.rare").alias("word"), "w.times")
-        .join(counts, "word", "left")
-        .groupBy("id").agg(F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("logs"),
-                           F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("known"))
+        "texts", compression="zstd")
+    bytes_of_text = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    counts = stored(word_counts(texts, bytes_of_text), "word_counts")
+    total, different = counts.agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("different"), F.lit(0))).first()
+    known = counts.select("chunk", "keys", "found", F.lit(True).alias("of_words")).union(
+        context_logs(texts, bytes_of_text).withColumn("of_words", F.lit(False)))
+    scores = (
+        texts.select("chunk", "id", "text").mapInPandas(_pack_lines, "chunk long, ids binary, lines binary").groupBy("chunk")
+        .cogroup(known.groupBy("chunk")).applyInPandas(_score_lines, "id long, n_tokens long, n_known long, logs double, score double")
     )
     scale = float(np.log10(total + 0.5 * (different + 1)))
-    return rows.join(tree_scores(texts), "id").join(rare, "id", "left").select(
-        "row.*", "m.n_tokens", (F.col("m.common") + F.coalesce("known", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("m.logs") + F.coalesce(rare["logs"], F.lit(0.0)) - F.col("m.n_tokens") * scale).alias("base_score"), "score")
+    return texts.select("id", "row").join(scores, "id").select(
+        "row.*", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
+        (F.col("logs") - F.col("n_tokens") * scale).alias("base_score"), "score")

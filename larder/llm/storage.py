@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from larder.session import work_path
 
 
-def stored(frame: DataFrame, name: str) -> DataFrame:
+def stored(frame: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``frame`` as Parquet under the shared folder and return the stored table."""
     spark = frame.sparkSession
     path = work_path(spark, "llm", name, fresh=True)
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression=compression)
     return spark.read.schema(frame.schema).parquet(path)

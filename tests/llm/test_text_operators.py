@@ -4,6 +4,7 @@ import os
 import random
 from collections import Counter
 from math import log10
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -20,6 +21,7 @@ from larder.llm.lines import SHORTEST, segment_keys, within, without_repeated_li
 from larder.llm.mixing import bisect_exponent, mixed
 from larder.llm.passages import chunks, repeated_passages
 from larder.llm.quality import quality_score, train_quality
+from larder.session import work_path
 
 SCHEMA = "doc_id long, text string, node string, source string"
 
@@ -170,6 +172,19 @@ def test_every_context_of_the_training_texts_counts(spark, monkeypatch):
     assert found[60] == found[0]
 
 
+def test_scoring_texts_of_rare_words_stores_at_most_twice_their_size(spark):
+    # Random made-up words, most of them met once.
+    texts = [phrase(i, 2000) for i in range(200)]
+    folder = Path(work_path(spark, "llm"))
+
+    def size():
+        return sum(file.stat().st_size for file in folder.rglob("*.parquet"))
+
+    before = size()
+    assert scored(spark.createDataFrame([(i, t, i % 5 != 1) for i, t in enumerate(texts)], "doc_id long, text string, training boolean")).count() == 200
+    assert size() - before < 2 * sum(map(len, texts))
+
+
 def test_quality_of_held_out_texts(spark):
     rows = [(i, phrase(i, 60) if i % 3 else " ".join([phrase(i, 1).upper() + "!!"] * 40), int(i % 3 > 0)) for i in range(300)]
     texts = spark.createDataFrame([r[:2] for r in rows] + [(999, None), (1000, "")], "doc_id long, text string")
