@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -33,8 +33,8 @@ from larder.llm.storage import stored
 BLOCK, LANES, CHECKPOINT = 1 << 20, 1024, 256
 #: Frequencies sum to two to this power; states stay at or above two to the 32nd.
 SCALE, LOWEST = 20, 1 << 32
-#: Runs whose ids one Python process remembers before it starts anew, and runs and characters encoded in one call.
-REMEMBERED, AT_ONCE, CHARACTERS = 1_000_000, 10_000, 8_000_000
+#: Runs whose ids one Python process remembers before it starts anew, runs encoded in one call, and characters of texts taken together.
+REMEMBERED, AT_ONCE, CHARACTERS = 1_000_000, 10_000, 2_000_000
 SPACE, LETTER, DIGIT, MARK, ODD = range(5)
 
 BLOCK_COLUMNS = ("part int, position long, n_tokens long, documents array<struct<doc_id {id}, n_tokens long>>, "
@@ -83,10 +83,19 @@ class WordTokenizer:
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(found.ids, "<u4").tobytes() for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        """Ids of each text; none for null or empty."""
-        if not texts:
-            return []
+    def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+        """Ids of each text; none for null or empty. Few texts are worked on at a time."""
+        waiting, size = [], 0
+        for text in texts:
+            waiting.append(text)
+            size += len(text or "")
+            if size >= CHARACTERS:
+                yield from self._encode(waiting)
+                waiting, size = [], 0
+        if waiting:
+            yield from self._encode(waiting)
+
+    def _encode(self, texts: list[str | None]) -> list[np.ndarray]:
         data = [(text or "").encode() + b"\n" for text in texts]
         ends, data = np.cumsum([len(text) for text in data]), b"".join(data)
         starts = self._starts(KINDS[np.frombuffer(data, np.uint8)])
@@ -131,6 +140,7 @@ class WordTokenizer:
 
 @lru_cache(maxsize=1)
 def _word_tokenizer(description: str) -> WordTokenizer:
+    """The tokenizer of this process. Later steps clear it, as the runs it knows take much memory."""
     return WordTokenizer(description)
 
 
@@ -191,19 +201,9 @@ def _tokens(text: Column, description: str, end_id: int) -> Column:
     def encode(texts: pa.Array) -> pa.Array:
         # One per process, so that the runs of earlier tasks are known.
         tokenizer = _word_tokenizer(description)
-        kind, out, waiting, size = _width(len(tokenizer.is_end)), [], [], 0
-
-        def add() -> None:
-            out.extend(np.append(ids, end_id).astype(kind).tobytes() for ids in tokenizer.encode(waiting))
-
-        for text in texts:
-            waiting.append(text.as_py())
-            size += len(waiting[-1] or "")
-            if size >= CHARACTERS:
-                add()
-                waiting, size = [], 0
-        add()
-        return pa.array(out, pa.binary())
+        kind = _width(len(tokenizer.is_end))
+        found = tokenizer.encode(text.as_py() for text in texts)
+        return pa.array([np.append(ids, end_id).astype(kind).tobytes() for ids in found], pa.binary())
 
     return encode(text)
 
@@ -216,6 +216,7 @@ def _frequencies(tokens: DataFrame, kind: str) -> DataFrame:
     """How often each id occurs, scaled to a sum of ``2 ** SCALE`` with at least one for every id seen."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _word_tokenizer.cache_clear()
         found = np.zeros(0, np.int64)
         for batch in batches:
             for value in batch.column(0):
@@ -258,6 +259,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, en
     schema = T._parse_datatype_string(BLOCK_COLUMNS.format(id=id_type.simpleString()))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _word_tokenizer.cache_clear()
         coder, part, position = IdCoder(*table), TaskContext.get().partitionId(), 0
         names, texts, size = [], [], 0
 
@@ -313,6 +315,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     id_type = blocks.schema["documents"].dataType.elementType["doc_id"].dataType.simpleString()
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _word_tokenizer.cache_clear()
         coder = IdCoder(*table)
         for batch in batches:
             documents = batch.column("documents")

@@ -1,6 +1,7 @@
 """Token files, spelling variants and conversation repair against plain versions; all texts are made up for the tests."""
 
 import heapq
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -64,6 +65,15 @@ def test_words_of_known_runs_are_not_encoded_again(monkeypatch):
     assert "".join(seen).strip() in ("", "!")
 
 
+def test_many_texts_are_encoded_in_little_memory():
+    found, texts = tokenfiles.WordTokenizer(tokenizer().to_str()), ["a few short words. " * 1000] * 420
+    tracemalloc.start()
+    assert len({len(ids) for ids in found.encode(texts)}) == 1
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 10 * sum(map(len, texts))
+
+
 def test_token_files_of_no_documents_and_damaged_blocks(spark, tmp_path):
     none = spark.createDataFrame([], "doc_id long, text string")
     tokenfiles.write_token_files(none, str(tmp_path / "none"), tokenfiles.word_tokenizer_file())
