@@ -11,8 +11,11 @@ from pyspark.sql import DataFrame
 from larder.session import work_path
 
 
-def stored(frame: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
-    """Write ``frame`` as Parquet under the shared folder and return the stored table."""
+def stored(frame: DataFrame, name: str, compression: str | None = None) -> DataFrame:
+    """Write ``frame`` as Parquet under the shared folder and return the stored table.
+
+    Without ``compression`` the session's setting holds.
+    """
     spark = frame.sparkSession
     path = work_path(spark, "llm", name, fresh=True)
     frame.write.parquet(path, compression=compression)
