@@ -2,9 +2,10 @@
 
 Steps run in a fixed order; each writes its tables under one warehouse folder
 and later steps read what earlier ones stored, so gold never recomputes silver
-from raw JSON. A step whose inputs failed is skipped; once all others have run, the
-refresh fails and names the tables that are missing. Otherwise it reports the rows of
-every table.
+from raw JSON. The order facts grow by the orders that arrived since the last
+refresh; those already in them are not parsed again. A step whose inputs failed is
+skipped; once all others have run, the refresh fails and names the tables that are
+missing. Otherwise it reports the rows of every table.
 """
 
 from __future__ import annotations
@@ -20,9 +21,9 @@ from larder.plans.ingest import conform_order_history
 from larder.schemas import MENU_KEY
 from larder.session import use_utc
 from larder.sources.keyed import read_stored
-from larder.sources.tables import read_table, store_table, write_table
+from larder.sources.tables import read_table, write_table
 from larder.streaming import orders as order_streams
-from larder.streaming.runner import stream_glob, topic_records
+from larder.streaming.runner import RECORDS_PER_TASK, stream_glob, topic_records
 
 log = logging.getLogger(__name__)
 
@@ -85,7 +86,8 @@ class Refresh:
         def bronze_orders() -> dict[str, str]:
             history_folder = self.path("bronze", "history_stream")
             order_streams.land_unseen_history(spark, conform_order_history(self.table("historical_orders")), history_folder)
-            live = topic_records(spark, files=stream_glob(src, "order_messages"))
+            every_core = RECORDS_PER_TASK * spark.sparkContext.defaultParallelism
+            live = topic_records(spark, files=stream_glob(src, "order_messages"), max_per_batch=every_core)
             target = self.path("bronze", "orders")
             order_streams.run_bronze_orders(spark, live, history_folder, target, self.path("_checkpoints", "orders"))
             return {"orders": target}
@@ -93,12 +95,12 @@ class Refresh:
         self.step(["orders"], ["historical_orders"], bronze_orders)
 
         def silver() -> dict[str, str]:
+            lines = self.path("_parsed", "orders_with_lines")
+            order_streams.run_order_lines(spark, self.written["orders"], lines, self.path("_checkpoints", "orders_with_lines"))
             out = {}
-            orders = store_table(facts.with_lines(self.table("orders")), self.wh, "_parsed/orders_with_lines")
-            for name, build in (("fact_orders", facts.fact_orders), ("fact_order_items", facts.fact_order_items)):
-                path = self.path("silver", name)
-                write_table(build(orders), path)
-                out[name] = path
+            for name, run in (("fact_orders", order_streams.run_fact_orders), ("fact_order_items", order_streams.run_fact_order_items)):
+                out[name] = self.path("silver", name)
+                run(spark, lines, out[name], self.path("_checkpoints", name))
             return out
 
         self.step(["fact_orders", "fact_order_items"], ["orders"], silver)

@@ -16,6 +16,10 @@ from larder.plans import facts, ingest
 from larder.sources.versions import folder_names, path_exists
 from larder.streaming.runner import run_to_table, table_stream
 
+# Files of stored orders per micro-batch. Rows are handled one by one, so a large batch needs no
+# more memory, and it keeps all cores busy.
+ORDER_FILES_PER_BATCH = 1000
+
 
 def land_unseen_history(spark: SparkSession, snapshot: DataFrame, folder: str) -> DataFrame:
     """Append snapshot rows whose ``order_id`` the folder does not hold; return them.
@@ -43,25 +47,30 @@ def bronze_order_stream(live_records: DataFrame, history_rows: DataFrame) -> Dat
     return ingest.union_orders(ingest.decode_order_messages(live_records), history_rows)
 
 
+def _order_rows(spark: SparkSession, path: str) -> DataFrame:
+    return table_stream(spark, path, spark.read.parquet(path).schema, ORDER_FILES_PER_BATCH)
+
+
 def run_bronze_orders(
     spark: SparkSession, live_records: DataFrame, history_folder: str, target: str, checkpoint: str
 ) -> None:
     """Append every new live record and landed history row to the bronze orders."""
-    schema = spark.read.parquet(history_folder).schema
-    history_rows = table_stream(spark, history_folder, schema)
-    run_to_table(bronze_order_stream(live_records, history_rows), target, checkpoint, "bronze_orders")
+    run_to_table(bronze_order_stream(live_records, _order_rows(spark, history_folder)), target, checkpoint, "bronze_orders")
+
+
+def run_order_lines(spark: SparkSession, bronze_path: str, target: str, checkpoint: str) -> None:
+    """Append newly arrived bronze rows with their parsed lines, from which both order facts can then be built."""
+    run_to_table(facts.with_lines(_order_rows(spark, bronze_path)), target, checkpoint, "orders_with_lines")
 
 
-def run_fact_orders(spark: SparkSession, bronze_path: str, target: str, checkpoint: str) -> None:
-    """Append valid orders of newly arrived bronze rows to the order fact."""
-    rows = table_stream(spark, bronze_path, spark.read.parquet(bronze_path).schema)
-    run_to_table(facts.fact_orders(rows), target, checkpoint, "fact_orders")
+def run_fact_orders(spark: SparkSession, orders_path: str, target: str, checkpoint: str) -> None:
+    """Append valid orders of newly arrived bronze rows, with or without parsed lines, to the order fact."""
+    run_to_table(facts.fact_orders(_order_rows(spark, orders_path)), target, checkpoint, "fact_orders")
 
 
-def run_fact_order_items(spark: SparkSession, bronze_path: str, target: str, checkpoint: str) -> None:
-    """Append valid lines of newly arrived bronze rows to the order-line fact."""
-    rows = table_stream(spark, bronze_path, spark.read.parquet(bronze_path).schema)
-    run_to_table(facts.fact_order_items(rows), target, checkpoint, "fact_order_items")
+def run_fact_order_items(spark: SparkSession, orders_path: str, target: str, checkpoint: str) -> None:
+    """Append valid lines of newly arrived bronze rows, with or without parsed lines, to the order-line fact."""
+    run_to_table(facts.fact_order_items(_order_rows(spark, orders_path)), target, checkpoint, "fact_order_items")
 
 
 def run_fact_reviews(

@@ -42,7 +42,7 @@ def topic_records(
     ``max_per_batch`` per micro-batch, failing when offsets were lost. With
     ``files`` they come from Parquet files holding the same record columns. A
     micro-batch then takes as many files as stay within ``max_per_batch``, at least
-    one, and the records of larger files are dealt over the cores.
+    one, and the records of large batches are dealt over the cores.
     """
     if kafka_options is not None:
         return (
@@ -55,8 +55,9 @@ def topic_records(
         )
     per_file = spark.read.schema(TOPIC_RECORD).parquet(files).groupBy("_metadata.file_path").count()
     largest = per_file.agg(F.max("count")).first()[0] or 1
-    records = table_stream(spark, files, TOPIC_RECORD, max(1, max_per_batch // largest))
-    tasks = min(spark.sparkContext.defaultParallelism, -(-largest // RECORDS_PER_TASK))
+    files_per_batch = max(1, max_per_batch // largest)
+    records = table_stream(spark, files, TOPIC_RECORD, files_per_batch)
+    tasks = min(spark.sparkContext.defaultParallelism, -(-largest * files_per_batch // RECORDS_PER_TASK))
     return records.repartition(tasks) if tasks > 1 else records
 
 

@@ -4,6 +4,7 @@ import pytest
 
 from larder import jobs
 from larder.plans import facts, landing, refresh
+from larder.sources.tables import read_table, table_path, write_table
 
 
 def rows(df):
@@ -48,6 +49,22 @@ def test_refresh_builds_both_order_facts_from_lines_parsed_once(spark, sample_di
     assert report["fact_orders"] == jobs.silver_orders(spark, sample_dir).count()
 
 
+def test_second_refresh_adds_new_orders_to_the_facts_and_keeps_the_rest(spark, sample_dir, tmp_path):
+    source, warehouse = str(tmp_path / "source"), tmp_path / "warehouse"
+    for name in ("restaurants", "menu_items", "menu_snapshots", "customers", "historical_orders", "order_messages", "reviews", "review_answers"):
+        write_table(read_table(spark, sample_dir, name), table_path(source, name))
+    builds = {"fact_orders": jobs.silver_orders, "fact_order_items": jobs.silver_order_items}
+    files = lambda: {name: {p.name for p in (warehouse / "silver" / name).glob("*.parquet")} for name in builds}
+    refresh.refresh_all(spark, source, str(warehouse))
+    first = files()
+    late = read_table(spark, sample_dir, "historical_orders").limit(3).selectExpr("* except (order_id)", "concat('LATE-', order_id) order_id")
+    write_table(late, table_path(source, "historical_orders"), mode="append")
+    refresh.refresh_all(spark, source, str(warehouse))
+    for name, build in builds.items():
+        assert first[name] and first[name] < files()[name]
+        assert rows(spark.read.parquet(str(warehouse / "silver" / name))) == rows(build(spark, source))
+
+
 def test_failed_table_is_reported_and_stops_only_what_needs_it(spark, tmp_path):
     source = str(tmp_path / "source")
     spark.createDataFrame([], "restaurant_id string, name string").write.parquet(f"{source}/restaurants.parquet")
